@@ -60,14 +60,16 @@ def normalize_times(df: DataFrame, text_col: str, instant_col: str = "created_ut
 
 
 def audit_time_ranges(df: DataFrame, start_col: str, end_col: str, as_of: dt.datetime,
-                      id_col: str) -> DataFrame:
+                      id_col: str, keep: list[str] | None = None) -> DataFrame:
     """Flag each (start, end) pair against the window rules, one row per input row.
 
     ``parse_ok`` needs both ends to parse; the other flags are NULL unless it holds.
     ``valid`` is parse_ok, whole_hour, not_future and ordered; ``utc`` is informative.
+    ``keep`` columns of the input pass through after the id.
     """
+    keep = [c for c in (keep or []) if c != id_col]
     s, e = parse_iso_instant(start_col), parse_iso_instant(end_col)
-    parsed = df.select(F.col(id_col), F.col(start_col).alias("_s_text"),
+    parsed = df.select(F.col(id_col), *keep, F.col(start_col).alias("_s_text"),
                        F.col(end_col).alias("_e_text"), s.alias("_s"), e.alias("_e"))
     ok = F.col("_s").isNotNull() & F.col("_e").isNotNull()
     limit = F.lit(as_of.astimezone(dt.timezone.utc))
@@ -77,7 +79,7 @@ def audit_time_ranges(df: DataFrame, start_col: str, end_col: str, as_of: dt.dat
         "ordered": F.col("_s") <= F.col("_e"),
         "utc": is_utc_text(F.col("_s_text")) & is_utc_text(F.col("_e_text")),
     }
-    out = parsed.select(F.col(id_col), ok.alias("parse_ok"),
+    out = parsed.select(F.col(id_col), *keep, ok.alias("parse_ok"),
                         *[F.when(ok, v).alias(k) for k, v in flags.items()])
     valid = (F.col("parse_ok") & F.coalesce(F.col("whole_hour") & F.col("not_future")
                                             & F.col("ordered"), F.lit(False)))

@@ -11,10 +11,10 @@ so ``report_date=20240110`` stays ``"20240110"``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+
 from urllib.parse import unquote, urlparse
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,18 +29,30 @@ def _local_path(uri: str) -> str:
     return uri
 
 
-def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Arrow schema of each Parquet file, as Spark JSON type text (runs on executors)."""
-    import pyarrow.parquet as pq
-    from pyspark.sql.pandas.types import from_arrow_schema
+def _footer_reader():
+    """A self-contained function for ``mapInPandas`` that reads Parquet footers.
+
+    It imports what it needs inside, so executors do not need this package installed.
+    """
+
+    def read_footers(batches):
+        from urllib.parse import unquote as _unquote
+        from urllib.parse import urlparse as _urlparse
+
+        import pandas as _pd
+        import pyarrow.parquet as pq
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            out = []
+            for uri in batch["file"]:
+                parsed = _urlparse(uri)
+                path = _unquote(parsed.path) if parsed.scheme in ("", "file") else uri
+                schema = from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=False)
+                out.append((uri, schema.json()))
+            yield _pd.DataFrame(out, columns=["file", "schema_json"])
 
-    for batch in batches:
-        out = []
-        for uri in batch["file"]:
-            arrow_schema = pq.read_schema(_local_path(uri))
-            spark_schema = from_arrow_schema(arrow_schema, prefer_timestamp_ntz=False)
-            out.append((uri, spark_schema.json()))
-        yield pd.DataFrame(out, columns=["file", "schema_json"])
+    return read_footers
 
 
 def _partition_fields(files: list[str], root: str) -> list[str]:
@@ -66,7 +78,7 @@ def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str],
         return spark.read.parquet(path)
     file_df = spark.createDataFrame([(f,) for f in files], "file string")
     parallel = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    footers = file_df.repartition(parallel).mapInPandas(_footers, _FOOTER_SCHEMA)
+    footers = file_df.repartition(parallel).mapInPandas(_footer_reader(), _FOOTER_SCHEMA)
     groups: dict[str, list[str]] = {}
     for row in footers.collect():
         groups.setdefault(row["schema_json"], []).append(row["file"])
@@ -75,7 +87,7 @@ def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str],
     part_types = {n: (partition_types or {}).get(n, "string") for n in part_names}
     parts = []
     for schema_json, group_files in sorted(groups.items()):
-        file_schema = T.StructType.fromJson(__import__("json").loads(schema_json))
+        file_schema = T.StructType.fromJson(json.loads(schema_json))
         fields = [f for f in file_schema.fields if f.name not in part_types]
         fields += [T.StructField(n, T._parse_datatype_string(t)) for n, t in part_types.items()]
         reader = spark.read.schema(T.StructType(fields))

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import catalog
 from ..catalog import DatasetSpec
@@ -31,9 +32,18 @@ def scan_all(spark: SparkSession, path: str, merge_schema: bool = False,
     return reader.parquet(path)
 
 
-def scan_merged(spark: SparkSession, path: str) -> DataFrame:
-    """A whole dataset under the union of all its file schemas (missing values NULL)."""
-    return scan_all(spark, path, merge_schema=True)
+def scan_merged(spark: SparkSession, path: str, partition_types: dict[str, str] | None = None) -> DataFrame:
+    """A whole dataset under the union of all its file schemas (missing values NULL).
+
+    ``partition_types`` fixes the type of ``key=value`` folder columns, which Spark
+    would otherwise infer (``20240110`` would become an integer).
+    """
+    if not partition_types:
+        return scan_all(spark, path, merge_schema=True)
+    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    fields = [T.StructField(f.name, T._parse_datatype_string(partition_types[f.name]), True)
+              if f.name in partition_types else f for f in merged.fields]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 def scan_declared(spark: SparkSession, path: str, schema) -> DataFrame:
