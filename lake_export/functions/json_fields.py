@@ -39,11 +39,22 @@ def node_kind(node: Column) -> Column:
              .otherwise(F.lit("scalar")))
 
 
+def _plain_double(node: Column) -> Column:
+    """A JSON double as plain decimal text without trailing zeros (1e3 gives 1000)."""
+    fixed = F.try_variant_get(node, "$", "decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), "\\.$", "")
+    return F.coalesce(trimmed, F.try_variant_get(node, "$", "string"))
+
+
 def scalar_text(doc: Column, path: str) -> Column:
-    """Text of the scalar at ``path``: strings as they are, numbers in shortest form,
-    booleans ``true``/``false``; NULL for containers, JSON null and missing paths."""
+    """Text of the scalar at ``path``: strings as they are, numbers in shortest decimal
+    form (12.50 gives 12.5), booleans ``true``/``false``; NULL for containers, JSON
+    null and missing paths."""
     node = node_at(doc, path)
-    return F.when(node_kind(node) == "scalar", F.try_variant_get(node, "$", "string"))
+    kind = F.schema_of_variant(node)
+    text = F.when(kind.isin("DOUBLE", "FLOAT"), _plain_double(node)) \
+            .otherwise(F.try_variant_get(node, "$", "string"))
+    return F.when(node_kind(node) == "scalar", text)
 
 
 def typed_value(doc: Column, path: str, type_name: str) -> Column:

@@ -28,7 +28,9 @@ def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "re
     and ``depth`` counts the steps. Attempts on or leading into a cycle get NULL root
     and depth and ``broken`` true.
     """
-    nodes = edges.select(F.col(node).alias("u"), F.col(parent).alias("p")).distinct()
+    # One parent per attempt: rows that lost the parent (NULL) defer to rows that have it.
+    nodes = (edges.where(F.col(node).isNotNull())
+             .groupBy(F.col(node).alias("u")).agg(F.max(parent).alias("p")))
     known = nodes.select(F.col("u").alias("k")).distinct()
     classified = nodes.join(known, nodes["p"] == known["k"], "left")
     total = nodes.count()
@@ -65,7 +67,7 @@ def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "re
                       F.col("depth").cast("int").alias("depth"), F.col("broken"))
     # Attempts never resolved took more steps than there are attempts, or point at
     # such an attempt: their walks revisit an attempt.
-    cycles = nodes.select("u").distinct().join(done.select("u"), "u", "left_anti")
+    cycles = nodes.select("u").join(done.select("u"), "u", "left_anti")
     out = out.unionByName(cycles.select(
         F.col("u").alias(node), F.lit(None).cast(edges.schema[node].dataType).alias(f"root_{node}"),
         F.lit(None).cast("int").alias("depth"), F.lit(True).alias("broken")))
