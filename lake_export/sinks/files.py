@@ -33,7 +33,6 @@ DEFAULT = CsvDialect("default", {"header": "true"}, {"header": "true", "multiLin
 _LOSSLESS = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

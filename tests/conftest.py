@@ -27,6 +27,7 @@ def spark():
                .appName("lake-export-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.maxMetadataStringLength", "10000")
                .config("spark.sql.session.timeZone", "Asia/Jakarta"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
