@@ -19,23 +19,19 @@ from .days import COMPACT, DASHED, MICROS_PER_DAY, utc_date
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, ISO_PATTERN, i)
+# Spark datetime pattern of the accepted shape: 1 to 9 fraction digits, "Z" or an offset.
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def parse_iso_instant(text: Column | str) -> Column:
-    """The instant a strict ISO zoned text names, as ``timestamp``; NULL if it names none."""
+    """The instant a strict ISO zoned text names, as ``timestamp``; NULL if it names none.
+
+    The regular expression fixes the exact shape (no padding, bare dates or other
+    separators); the pattern parse then rejects impossible dates, hour 24 and second 60,
+    and applies the offset, so the session time zone plays no part.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    zone = _part(c, 8)
-    tz = F.when(zone == "Z", F.lit("UTC")).otherwise(zone)
-    seconds = F.concat(_part(c, 6), F.substring(_part(c, 7), 1, 7)).cast("decimal(8,6)")
-    offset_ok = (zone == "Z") | ((F.substring(zone, 2, 2).cast("int") <= 18)
-                                 & (F.substring(zone, 5, 2).cast("int") <= 59))
-    made = F.try_make_timestamp(_part(c, 1).cast("int"), _part(c, 2).cast("int"),
-                                _part(c, 3).cast("int"), _part(c, 4).cast("int"),
-                                _part(c, 5).cast("int"), seconds, tz)
-    # make_timestamp rolls second 60 into the next minute; a real instant has 0-59.
-    return F.when(c.rlike(ISO_PATTERN) & (_part(c, 6).cast("int") < 60) & offset_ok, made)
+    return F.when(c.rlike(ISO_PATTERN), F.try_to_timestamp(c, F.lit(ISO_FORMAT)))
 
 
 def is_utc_text(text: Column | str) -> Column:

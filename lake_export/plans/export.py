@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -110,14 +111,19 @@ def export_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow
 
 
 def export_presets(spark: SparkSession, root: str, names: list[str], window: TimeWindow,
-                   target_root: str, run_id: str | None = None,
-                   csv_dialect: str = "default") -> list[tuple[str, ExportResult]]:
+                   target_root: str, run_id: str | None = None, csv_dialect: str = "default",
+                   parallel: int = 4) -> list[tuple[str, ExportResult]]:
     """Export several presets for one window; any unknown name raises before any write."""
     for n in names:
         catalog.preset(n)
     run_id = run_id or uuid.uuid4().hex[:12]
-    return [(n, export_dataset(spark, root, n, window, target_root, run_id=run_id,
-                               csv_dialect=csv_dialect)) for n in names]
+
+    def one(n: str) -> ExportResult:
+        return export_dataset(spark, root, n, window, target_root, run_id=run_id, csv_dialect=csv_dialect)
+
+    # Independent exports are submitted from several threads so their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        return list(zip(names, pool.map(one, names)))
 
 
 def exported_rows(spark: SparkSession, result: ExportResult, schema, csv_dialect: str) -> DataFrame:
