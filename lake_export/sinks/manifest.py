@@ -7,6 +7,7 @@ is appended only once its data is on storage, so a failed write records nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,17 +42,23 @@ def manifest_row(job_id: str, source_path: str, range_start: dt.datetime | None,
             replace_key, destination_path, int(row_count), min_key, max_key, request_id)
 
 
+def _entry_path(ledger_path: str) -> str:
+    # Each append lands in its own sub-folder, so concurrent appenders (threads or
+    # processes) never share a commit folder.
+    return f"{ledger_path.rstrip('/')}/entry-{uuid.uuid4().hex}"
+
+
 def append_manifest(spark: SparkSession, ledger_path: str, rows: list[tuple]) -> DataFrame:
     """Append hand-off rows to the ledger (a Parquet folder) and return them as a frame."""
     df = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    df.coalesce(1).write.mode("append").parquet(ledger_path)
+    df.coalesce(1).write.parquet(_entry_path(ledger_path))
     return df
 
 
 def append_manifest_frame(df: DataFrame, ledger_path: str) -> None:
     """Append hand-off rows computed by Spark (already in the manifest schema)."""
     df.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST_SCHEMA.fields]) \
-      .coalesce(1).write.mode("append").parquet(ledger_path)
+      .coalesce(1).write.parquet(_entry_path(ledger_path))
 
 
 def read_manifest(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -61,7 +68,7 @@ def read_manifest(spark: SparkSession, ledger_path: str) -> DataFrame:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(ledger_path)
+    return spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger_path)
 
 
 def summarize_export(df: DataFrame, key: str | None, key_text, **fields) -> DataFrame:
