@@ -93,6 +93,16 @@ def csv_files(spark: SparkSession, path: str) -> list[str]:
                   if s.getPath().getName().endswith(".csv"))
 
 
+def copy_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one file through Hadoop's file system (a server-side copy on object stores)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src_path, dst_path = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    src_fs, dst_fs = src_path.getFileSystem(conf), dst_path.getFileSystem(conf)
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, dst_path, False, True, conf):
+        raise RuntimeError(f"could not copy {src} to {dst}")
+
+
 def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "default") -> str:
     """Write exactly one headed CSV file into ``path`` and return that file's path.
 
