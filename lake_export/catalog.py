@@ -109,6 +109,7 @@ PRESETS: dict[str, DatasetSpec] = {
                      key_format="yyyy-MM-dd", pad_days=1, schema_mode=MERGED,
                      export_name="pout.rwcv2"),
     "aging_a": _spec("aging_a", "receivable_aging.parquet", scan_key="report_date", pad_days=1,
+                     schema_mode=DECLARED, schema=RECEIVABLE_AGING_SCHEMA,
                      export_name="csf_receivable_aging"),
     "aging_b": _spec("aging_b", "platform_aging.parquet", scan_key="report_date",
                      key_format="yyyyMMdd", pad_days=1, schema_mode=DRIFTING,

@@ -82,16 +82,21 @@ def audit_time_ranges(df: DataFrame, start_col: str, end_col: str, as_of: dt.dat
     return out.withColumn("valid", valid)
 
 
-def rule_failure_counts(audit: DataFrame) -> DataFrame:
-    """One row with the number of rows failing each rule of :func:`audit_time_ranges`."""
-    return audit.agg(
+def rule_failure_aggregates() -> list[Column]:
+    """Aggregates counting the rows that fail each rule of :func:`audit_time_ranges`."""
+    return [
         F.count_if(~F.col("parse_ok")).alias("bad_parse"),
         F.count_if(F.col("whole_hour") == F.lit(False)).alias("not_whole_hour"),
         F.count_if(F.col("not_future") == F.lit(False)).alias("future"),
         F.count_if(F.col("ordered") == F.lit(False)).alias("reversed"),
         F.count_if(F.col("utc") == F.lit(False)).alias("non_utc"),
         F.count_if(~F.col("valid")).alias("invalid"),
-    )
+    ]
+
+
+def rule_failure_counts(audit: DataFrame) -> DataFrame:
+    """One row with the number of rows failing each rule of :func:`audit_time_ranges`."""
+    return audit.agg(*rule_failure_aggregates())
 
 
 def unix_micros_day(ts: Column) -> Column:

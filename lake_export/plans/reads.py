@@ -78,3 +78,25 @@ def padded_payment_counts(spark: SparkSession, root: str) -> DataFrame:
 def delivery_items_deduped(spark: SparkSession, root: str) -> DataFrame:
     """Delivery items with replayed copies removed, each distinct row once."""
     return dedupe_rows(scans.scan_all(spark, _path(root, "delivery_items")))
+
+
+def receivable_aging_declared(spark: SparkSession, root: str) -> DataFrame:
+    """Receivable aging under its declared 23-column schema, with the report day appended.
+
+    Stored columns outside the declaration (such as ``loaded_by``) are dropped.
+    """
+    spec = catalog.preset("aging_a")
+    return scans.scan_declared(spark, catalog.dataset_path(root, spec), spec.schema, keep=[spec.scan_key])
+
+
+def preset_scan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each preset resolved by name to its configured scan for the window, with rows read.
+
+    Dated presets are scanned with their own padding; snapshots are read whole.
+    """
+    window = standard_window()
+    parts = [scans.load_dataset(spark, root, name, window)
+             .agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("preset"), F.lit(catalog.TABLE_NAMES[name]).alias("dataset"), "row_count")
+             for name in catalog.PRESETS]
+    return reduce(DataFrame.unionByName, parts)

@@ -46,8 +46,20 @@ def scan_merged(spark: SparkSession, path: str, partition_types: dict[str, str]
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
-def scan_declared(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A whole dataset under a declared schema; an empty schema means "infer"."""
+def scan_declared(spark: SparkSession, path: str, schema, keep: list[str] | None = None) -> DataFrame:
+    """A whole dataset under a declared schema; an empty schema means "infer".
+
+    File columns outside the schema are dropped and declared columns absent from the
+    files are NULL. Columns named in ``keep`` (typically the day key) are added with
+    their stored type when the declaration omits them, whether they are stored in
+    the files or as ``key=value`` folders.
+    """
+    if schema is None or len(schema.fields) == 0:
+        return scan_all(spark, path)
+    missing = [k for k in (keep or []) if k not in schema.fieldNames()]
+    if missing:
+        stored = spark.read.parquet(path).schema
+        schema = T.StructType(list(schema.fields) + [stored[k] for k in missing if k in stored.fieldNames()])
     return scan_all(spark, path, schema=schema)
 
 
@@ -103,8 +115,9 @@ def read_spec(spark: SparkSession, root: str, spec: DatasetSpec) -> DataFrame:
     if spec.schema_mode == catalog.DRIFTING:
         from .drift import scan_drift_tolerant
         return scan_drift_tolerant(spark, path, spec.drift_targets)
-    return scan_all(spark, path, merge_schema=spec.schema_mode == catalog.MERGED,
-                    schema=spec.schema if spec.schema_mode == catalog.DECLARED else None)
+    if spec.schema_mode == catalog.DECLARED:
+        return scan_declared(spark, path, spec.schema, keep=[spec.scan_key] if spec.scan_key else None)
+    return scan_all(spark, path, merge_schema=spec.schema_mode == catalog.MERGED)
 
 
 def scan_by_policy(spark: SparkSession, root: str, spec: DatasetSpec, window: TimeWindow,
