@@ -117,6 +117,24 @@ PRESETS: dict[str, DatasetSpec] = {
                      drift_targets={"outstanding_principal_amount_customer": "bigint"}),
 }
 
+# Daily report datasets the export job also knows. Their folders are deployment
+# settings; they are resolved only through ``preset(name, include_reports=True)``
+# because a lake need not hold them.
+REPORT_PRESETS: dict[str, DatasetSpec] = {
+    "report_a01": _spec("report_a01", "report_a01.parquet", scan_key="report_date",
+                        export_name="SLP_CSF01"),
+    "report_a03": _spec("report_a03", "report_a03.parquet", tier="warehouse",
+                        scan_key="report_date_date", export_name="SLP_CSF03"),
+    "report_a07": _spec("report_a07", "report_a07.parquet", tier="warehouse",
+                        scan_key="report_date_date", export_name="SLP_CSF07"),
+    "report_b01": _spec("report_b01", "report_b01.parquet", scan_key="report_date",
+                        export_name="SLP_PLUTUS_PLT01"),
+    "report_b03": _spec("report_b03", "report_b03.parquet", scan_key="report_date",
+                        export_name="SLP_PLUTUS_PLT03"),
+    "report_b07": _spec("report_b07", "report_b07.parquet", scan_key="report_date",
+                        export_name="SLP_PLUTUS_PLT07"),
+}
+
 # Table names of the presets' datasets, as reports label them.
 TABLE_NAMES = {
     "exchange_rates": "exchange_rates", "invoices": "invoices", "payments": "payments",
@@ -126,12 +144,13 @@ TABLE_NAMES = {
 }
 
 
-def preset(name: str) -> DatasetSpec:
+def preset(name: str, include_reports: bool = False) -> DatasetSpec:
     """The preset of that exact name; an unknown name raises ``KeyError``."""
+    known = {**PRESETS, **REPORT_PRESETS} if include_reports else PRESETS
     try:
-        return PRESETS[name]
+        return known[name]
     except KeyError:
-        raise KeyError(f"unknown dataset preset {name!r}; known: {sorted(PRESETS)}") from None
+        raise KeyError(f"unknown dataset preset {name!r}; known: {sorted(known)}") from None
 
 
 def dataset_path(root: str, spec: DatasetSpec) -> str:

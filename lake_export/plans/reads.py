@@ -100,3 +100,8 @@ def preset_scan_counts(spark: SparkSession, root: str) -> DataFrame:
              .select(F.lit(name).alias("preset"), F.lit(catalog.TABLE_NAMES[name]).alias("dataset"), "row_count")
              for name in catalog.PRESETS]
     return reduce(DataFrame.unionByName, parts)
+
+
+def refunds_all_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every refunds column in stored order, as a dataset constructor hands it to an export."""
+    return scans.project_all(scans.scan_all(spark, _path(root, "refunds")))

@@ -152,6 +152,11 @@ def load_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow |
     return filter_window(df, window, spec.scan_key, pad=spec.pad_days, key_format=spec.key_format)
 
 
+def project_all(df: DataFrame) -> DataFrame:
+    """Every column, in stored order (what each dataset's constructor hands to an export)."""
+    return df.select("*")
+
+
 def project_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Exactly ``names``, in that order, no casts (names are back-quoted)."""
     return df.select(*[F.col(f"`{n}`") for n in names])
