@@ -95,3 +95,25 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
                   else "same" if ta == tb else "drift")
         rows.append((name, ta, tb, status))
     return spark.createDataFrame(rows, "column string, type_a string, type_b string, status string")
+
+
+def dpd_bucket(dpd: Column) -> Column:
+    """The aging bucket that days past due fall in: Current, 1-30, 31-60, 61-90, >90."""
+    return (F.when(dpd.isNull(), F.lit(None).cast("string"))
+             .when(dpd <= 0, F.lit("Current"))
+             .when(dpd <= 30, F.lit("1-30"))
+             .when(dpd <= 60, F.lit("31-60"))
+             .when(dpd <= 90, F.lit("61-90"))
+             .otherwise(F.lit(">90")))
+
+
+def aging_bucket_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows whose stored bucket disagrees with the bucket their dpd falls in.
+
+    Replayed copies count once; rows without dpd are not judged.
+    """
+    snaps = (table(spark, root, "receivable_aging")
+             .select("loan_id", "report_date", "dpd", "loan_bucket").distinct())
+    expected = dpd_bucket(F.col("dpd"))
+    return (snaps.where(F.col("dpd").isNotNull() & ~expected.eqNullSafe(F.col("loan_bucket")))
+                 .select("loan_id", "report_date", "dpd", "loan_bucket", expected.alias("expected_bucket")))

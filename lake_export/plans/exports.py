@@ -156,3 +156,20 @@ def verify_invoices_export(spark: SparkSession, root: str) -> DataFrame:
                            source_path=catalog.dataset_path(root, spec), csv_dialect="lossless")
     return verify_export(spark, result.folder, target.ledger_path, source.schema, spec.scan_key,
                          window)
+
+
+def export_refunds_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds of the window on their refund instant, scanned with one padded day on the day key.
+
+    The replace key (``refund_time``) differs from the scan key (``refund_time_date``):
+    the padded scan prunes by day key, and the exact filter keeps rows whose UTC
+    refund day lies in the window, so rows filed under a neighbouring day key stay in.
+    """
+    spec = catalog.preset("refunds")
+    window = standard_window()
+    source = scans.read_spec(spark, root, spec)
+    padded = scans.filter_window(source, window, spec.scan_key, pad=spec.pad_days, key_format=spec.key_format)
+    target = ExportTarget(run_dir(spark, "export_refunds_by_time"), "finance", "refunds")
+    result = export_window(padded, window, "refund_time", target, file_name=spec.export_name,
+                           source_path=catalog.dataset_path(root, spec), csv_dialect="lossless")
+    return exported_rows(spark, result, source.schema, "lossless")
