@@ -110,7 +110,7 @@ def dpd_bucket(dpd: Column) -> Column:
 def aging_bucket_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows whose stored bucket disagrees with the bucket their dpd falls in.
 
-    Replayed copies count once; rows without dpd are not judged.
+    Replayed copies count once; rows without dpd are not checked.
     """
     snaps = (table(spark, root, "receivable_aging")
              .select("loan_id", "report_date", "dpd", "loan_bucket").distinct())

@@ -1,8 +1,8 @@
 """Window exports: scan, count, filter, write one CSV, record the hand-off.
 
 One export is one pass over the source. The row counts before and after the
-window filter are gathered by ``DataFrame.observe`` during the CSV write, so the
-reference's repeated counting actions become metrics of the single write job.
+window filter are gathered by ``DataFrame.observe`` during the CSV write, so no
+separate counting action reads the source again.
 The "before" observation sits after the dataset's own (padded) range filter so
 that the filter still reaches the Parquet scan.
 """

@@ -81,8 +81,8 @@ def test_text_keys_that_name_no_day_drop_out(spark):
     assert sorted(r[0] for r in df.where(p).collect()) == ["20240130", "20240201"]
 
 
-def test_covering_days_reference_lists(spark):
-    # The two day lists stated by the job's own unit tests, from epoch seconds in UTC.
+def test_covering_days_known_lists(spark):
+    # Two known day lists, from epoch seconds in UTC.
     def keys(seconds, span, unit):
         df = spark.createDataFrame([(s,) for s in seconds], "s long").select(
             F.timestamp_seconds("s").alias("timestamp"))
