@@ -35,7 +35,7 @@ def _export_preset(spark: SparkSession, root: str, name: str, purpose: str,
                    csv_dialect: str = "lossless") -> DataFrame:
     spec = catalog.preset(name)
     window = standard_window()
-    source = scans.read_spec(spark, root, spec)
+    source = scans.read_spec(spark, root, spec, window.days(pad=spec.pad_days))
     padded = scans.filter_window(source, window, spec.scan_key, pad=spec.pad_days,
                                  key_format=spec.key_format)
     target = ExportTarget(run_dir(spark, purpose), "finance", catalog.TABLE_NAMES[name])

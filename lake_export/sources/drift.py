@@ -66,28 +66,45 @@ def _partition_fields(files: list[str], root: str) -> list[str]:
 
 
 def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str],
-                        partition_types: dict[str, str] | None = None,
-                        strict: bool = False) -> DataFrame:
+                        partition_types: dict[str, str] | None = None, strict: bool = False,
+                        partition_days: tuple | None = None) -> DataFrame:
     """Read ``path`` returning each column of ``targets`` under its target type.
 
     A stored value that does not convert gives NULL, or an error when ``strict``.
-    Columns missing from some files are NULL there.
+    Columns missing from some files are NULL there. ``partition_days`` =
+    ``(key, first_day, last_day, key_format)`` keeps only files under ``key=value``
+    folders naming a day in that range, before any footer is read.
     """
+    from ..functions.days import day_range_predicate
+
     files = sorted(spark.read.parquet(path).inputFiles())
     if not files:
         return spark.read.parquet(path)
+    part_names = _partition_fields(files, path)
+    part_types = {n: (partition_types or {}).get(n, "string") for n in part_names}
     file_df = spark.createDataFrame([(f,) for f in files], "file string")
+    if partition_days is not None and partition_days[0] in part_names:
+        key, lo, hi, key_format = partition_days
+        # Folder values are percent-encoded in file URIs; day keys never need encoding.
+        file_df = (file_df.withColumn(key, F.regexp_extract("file", f"/{key}=([^/]*)/", 1))
+                          .where(day_range_predicate(key, T.StringType(), lo, hi, key_format))
+                          .select("file"))
     parallel = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    footers = file_df.repartition(parallel).mapInPandas(_footer_reader(), _FOOTER_SCHEMA)
-    groups: dict[str, list[str]] = {}
-    for row in footers.collect():
-        groups.setdefault(row["schema_json"], []).append(row["file"])
+    footers = (file_df.repartition(parallel).mapInPandas(_footer_reader(), _FOOTER_SCHEMA)
+               .withColumn("fingerprint", F.xxhash64("schema_json")).cache())
+    # Each distinct file schema once, then the files as (path, fingerprint) pairs.
+    schemas = {r["fingerprint"]: r["schema_json"]
+               for r in footers.select("fingerprint", "schema_json").distinct().collect()}
+    groups: dict[int, list[str]] = {}
+    for r in footers.select("file", "fingerprint").collect():
+        groups.setdefault(r["fingerprint"], []).append(r["file"])
+    footers.unpersist()
+    if not groups:
+        return spark.read.parquet(path).limit(0)
 
-    part_names = _partition_fields(files, path)
-    part_types = {n: (partition_types or {}).get(n, "string") for n in part_names}
     parts = []
-    for schema_json, group_files in sorted(groups.items()):
-        file_schema = T.StructType.fromJson(json.loads(schema_json))
+    for fingerprint, group_files in sorted(groups.items()):
+        file_schema = T.StructType.fromJson(json.loads(schemas[fingerprint]))
         fields = [f for f in file_schema.fields if f.name not in part_types]
         fields += [T.StructField(n, T._parse_datatype_string(t)) for n, t in part_types.items()]
         reader = spark.read.schema(T.StructType(fields))

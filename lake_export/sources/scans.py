@@ -109,12 +109,18 @@ def filter_tenant(df: DataFrame, tenant: str, column: str = "tenant_id") -> Data
     return df.where(tenant_predicate(df, tenant, column))
 
 
-def read_spec(spark: SparkSession, root: str, spec: DatasetSpec) -> DataFrame:
-    """The whole dataset of a preset, with the preset's schema mode."""
+def read_spec(spark: SparkSession, root: str, spec: DatasetSpec,
+              days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """The dataset of a preset, with the preset's schema mode.
+
+    ``days`` lets the type-drift reader skip folders outside the range before it reads
+    any footer; other modes leave pruning to Spark's own partition filters.
+    """
     path = catalog.dataset_path(root, spec)
     if spec.schema_mode == catalog.DRIFTING:
         from .drift import scan_drift_tolerant
-        return scan_drift_tolerant(spark, path, spec.drift_targets)
+        window = (spec.scan_key, days[0], days[1], spec.key_format) if days and spec.scan_key else None
+        return scan_drift_tolerant(spark, path, spec.drift_targets, partition_days=window)
     if spec.schema_mode == catalog.DECLARED:
         return scan_declared(spark, path, spec.schema, keep=[spec.scan_key] if spec.scan_key else None)
     return scan_all(spark, path, merge_schema=spec.schema_mode == catalog.MERGED)
@@ -127,10 +133,10 @@ def scan_by_policy(spark: SparkSession, root: str, spec: DatasetSpec, window: Ti
     Snapshots are read whole; multi-tenant data by window and tenant; other dated
     data by window. ``pad`` defaults to the preset's own padding.
     """
-    df = read_spec(spark, root, spec)
     if spec.policy == catalog.SNAPSHOT or not spec.dated:
-        return df
+        return read_spec(spark, root, spec)
     days_pad = spec.pad_days if pad is None else pad
+    df = read_spec(spark, root, spec, window.days(pad=days_pad))
     df = filter_window(df, window, spec.scan_key, pad=days_pad, key_format=spec.key_format)
     if spec.policy == catalog.TENANT:
         df = filter_tenant(df, tenant)
@@ -144,11 +150,11 @@ def load_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow |
     read whole. Unknown names raise ``KeyError``.
     """
     spec = catalog.preset(name)
-    df = read_spec(spark, root, spec)
     if not spec.dated:
-        return df
+        return read_spec(spark, root, spec)
     if window is None:
         raise ValueError(f"dataset {name!r} is dated and needs a window")
+    df = read_spec(spark, root, spec, window.days(pad=spec.pad_days))
     return filter_window(df, window, spec.scan_key, pad=spec.pad_days, key_format=spec.key_format)
 
 
