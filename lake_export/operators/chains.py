@@ -11,6 +11,8 @@ the shared folder to keep lineage short.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,25 +31,27 @@ def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "re
     and depth and ``broken`` true.
     """
     # One parent per attempt: rows that lost the parent (NULL) defer to rows that have it.
-    nodes = (edges.where(F.col(node).isNotNull())
-             .groupBy(F.col(node).alias("u")).agg(F.max(parent).alias("p")))
-    known = nodes.select(F.col("u").alias("k")).distinct()
-    classified = nodes.join(known, nodes["p"] == known["k"], "left")
+    nodes = cut_lineage(edges.where(F.col(node).isNotNull())
+                        .groupBy(F.col(node).alias("u")).agg(F.max(parent).alias("p")))
     total = nodes.count()
+    known = nodes.select(F.col("u").alias("k"))
+    classified = nodes.join(known, nodes["p"] == known["k"], "left")
 
-    done = cut_lineage(classified.where(F.col("p").isNull() | F.col("k").isNull()).select(
+    # Resolved attempts accumulate as checkpointed pieces, one per round.
+    done_parts = [cut_lineage(classified.where(F.col("p").isNull() | F.col("k").isNull()).select(
         "u", F.col("u").alias("root"), F.lit(0).alias("depth"),
-        F.col("p").isNotNull().alias("broken")))
+        F.col("p").isNotNull().alias("broken")))]
     active = cut_lineage(classified.where(F.col("p").isNotNull() & F.col("k").isNotNull())
                          .select("u", F.col("p").alias("ptr"), F.lit(1).cast("long").alias("dist")))
     rounds = 0
-    while rounds < max_rounds:
-        n_active = active.count()
-        if n_active == 0:
-            break
+    n_active = active.count()
+    while n_active > 0:
+        if rounds == max_rounds:
+            raise RuntimeError(f"retry chains did not resolve within {max_rounds} rounds")
         rounds += 1
-        finished = done.select(F.col("u").alias("ptr"), F.col("root").alias("r"),
-                               F.col("depth").alias("d"), F.col("broken").alias("b"))
+        finished = reduce(DataFrame.unionByName, done_parts).select(
+            F.col("u").alias("ptr"), F.col("root").alias("r"), F.col("depth").alias("d"),
+            F.col("broken").alias("b"))
         hop = active.join(finished, "ptr", "left")
         newly = hop.where(F.col("r").isNotNull()).select(
             "u", F.col("r").alias("root"), (F.col("dist") + F.col("d")).cast("int").alias("depth"),
@@ -59,10 +63,10 @@ def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "re
             ahead = F.broadcast(ahead)
         jumped = pending.join(ahead, "ptr", "inner").select(
             "u", F.col("ptr2").alias("ptr"), (F.col("dist") + F.col("dist2")).alias("dist"))
-        done = cut_lineage(done.unionByName(newly))
+        done_parts.append(cut_lineage(newly))
         active = cut_lineage(jumped.where(F.col("dist") <= total))
-    if active.count() > 0:
-        raise RuntimeError(f"retry chains did not resolve within {max_rounds} rounds")
+        n_active = active.count()
+    done = reduce(DataFrame.unionByName, done_parts)
     out = done.select(F.col("u").alias(node), F.col("root").alias(f"root_{node}"),
                       F.col("depth").cast("int").alias("depth"), F.col("broken"))
     # Attempts never resolved took more steps than there are attempts, or point at
