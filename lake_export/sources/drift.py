@@ -47,7 +47,12 @@ def _footer_reader():
             out = []
             for uri in batch["file"]:
                 parsed = _urlparse(uri)
-                path = _unquote(parsed.path) if parsed.scheme in ("", "file") else uri
+                if parsed.scheme in ("", "file"):
+                    path = _unquote(parsed.path)
+                elif parsed.scheme in ("s3a", "s3n"):
+                    path = "s3" + uri[len(parsed.scheme):]
+                else:
+                    path = uri
                 schema = from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=False)
                 out.append((uri, schema.json()))
             yield _pd.DataFrame(out, columns=["file", "schema_json"])
