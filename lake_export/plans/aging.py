@@ -59,10 +59,12 @@ def loan_latest_snapshot(spark: SparkSession, root: str, as_of: dt.date = dt.dat
     """Each loan's most recent snapshot on or before ``as_of`` (replays give one row)."""
     cols = ["loan_id", "report_date", "dpd", "loan_bucket", "outstanding_principal_amount_customer",
             "is_written_off"]
-    snaps = table(spark, root, "receivable_aging").where(F.col("report_date") <= F.lit(as_of))
+    # Copies collapse in the map-side half of the distinct before rows meet per loan.
+    snaps = (table(spark, root, "receivable_aging").where(F.col("report_date") <= F.lit(as_of))
+             .select(*cols).distinct())
     w = Window.partitionBy("loan_id")
-    latest = snaps.select(*cols).withColumn("_last", F.max("report_date").over(w))
-    return latest.where(F.col("report_date") == F.col("_last")).drop("_last").distinct()
+    latest = snaps.withColumn("_last", F.max("report_date").over(w))
+    return latest.where(F.col("report_date") == F.col("_last")).drop("_last")
 
 
 def loan_bucket_transitions(spark: SparkSession, root: str) -> DataFrame:
