@@ -38,10 +38,6 @@ def text_day(text: Column, fmt: str) -> Column:
     return F.when(text.rlike(pattern), parsed)
 
 
-def _is_dashed(sample_fmt: str | None) -> bool:
-    return sample_fmt == DASHED
-
-
 def day_of(col: Column | str, dtype: T.DataType, key_format: str | None = None) -> Column:
     """The calendar day a key value names, as ``date``.
 
@@ -69,14 +65,6 @@ def day_key_text(col: Column | str, dtype: T.DataType, key_format: str | None =
     return F.date_format(day_of(col, dtype, key_format), COMPACT)
 
 
-def infer_text_format(values: list[str | None]) -> str:
-    """Guess the day-text format from a few non-null sample values."""
-    for v in values:
-        if v and len(v) == 10 and v[4] == "-":
-            return DASHED
-    return COMPACT
-
-
 def day_range_predicate(col_name: str, dtype: T.DataType, lo: dt.date, hi: dt.date,
                         key_format: str | None = None) -> Column:
     """Rows whose key names a day in ``[lo, hi]``; NULL and unreadable keys drop out.

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .days import COMPACT, DASHED, MICROS_PER_DAY, utc_date
+from .days import COMPACT, DASHED, utc_date
 
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
@@ -97,8 +97,3 @@ def rule_failure_aggregates() -> list[Column]:
 def rule_failure_counts(audit: DataFrame) -> DataFrame:
     """One row with the number of rows failing each rule of :func:`audit_time_ranges`."""
     return audit.agg(*rule_failure_aggregates())
-
-
-def unix_micros_day(ts: Column) -> Column:
-    """Whole UTC days since the epoch of an instant."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY))
