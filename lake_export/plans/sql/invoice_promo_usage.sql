@@ -5,4 +5,4 @@ m AS (
          CASE WHEN json_type(doc, '$.promo.code') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
               THEN json_extract_string(doc, '$.promo.code') END AS promo_code
   FROM v)
-SELECT promo_code, count(*) AS invoices, sum(amount) AS amount FROM m WHERE promo_code IS NOT NULL GROUP BY 1
+SELECT promo_code, count(*) AS invoices, sum(amount)::DECIMAL(28, 2) AS amount FROM m WHERE promo_code IS NOT NULL GROUP BY 1
