@@ -173,3 +173,15 @@ def test_upsert_with_many_buckets_prunes_and_stays_exact(spark):
     assert {k: v[1] for k, v in got.items()} == {k: v[1] for k, v in best.items()}
     again = spark.createDataFrame(batches[-1], "id long, seq int, payload string")
     assert merge_changes(spark, target, again, "id", "seq", bucket_width=2) == 0
+
+
+@pytest.mark.parametrize("dialect_name,expected", [
+    ("default", 'id,s\n1,\n2,""\n3,x\n4,"a\\"b"\n5,"a,b"\n6,"l\nb"\n'),
+    ("lossless", 'id,s\n1,\\N\n2,""\n3, x \n4,"a""b"\n5,"a,b"\n6,"l\nb"\n'),
+])
+def test_exact_csv_bytes(spark, dialect_name, expected):
+    # Made-up text values, one per quoting rule.
+    rows = [(1, None), (2, ""), (3, " x "), (4, 'a"b'), (5, "a,b"), (6, "l\nb")]
+    df = spark.createDataFrame(rows, "id int, s string").coalesce(1)
+    path = files.write_single_csv(df, run_dir(spark, "test_bytes"), dialect_name)
+    assert Path(path.replace("file:", "")).read_text() == expected
