@@ -119,7 +119,7 @@ def export_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow
 
 def export_presets(spark: SparkSession, root: str, names: list[str], window: TimeWindow,
                    target_root: str, run_id: str | None = None, csv_dialect: str = "default",
-                   parallel: int = 4) -> list[tuple[str, ExportResult]]:
+                   parallel: int = 8) -> list[tuple[str, ExportResult]]:
     """Export several presets for one window; any unknown name raises before any write."""
     for n in names:
         catalog.preset(n)
