@@ -134,14 +134,19 @@ def invoice_promo_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per day key: rows, rows landing after their event day, and the largest lag."""
+    """Per day key: rows, rows landing after their event day, and the largest lag.
+
+    Rows are first counted per (day key, UTC event day) pair, so the day arithmetic
+    runs on those pairs rather than on every change row.
+    """
     pays = table(spark, root, "payments")
     key_type = pays.schema["created_at_date"].dataType
-    lag = F.datediff(day_of("created_at_date", key_type), utc_date(F.col("updated_at")))
-    staged = pays.select(F.col("created_at_date"), lag.alias("lag_days"))
-    agg = (staged.groupBy("created_at_date")
-                 .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("lag_days") >= 1).alias("late_rows"),
-                      F.max("lag_days").cast("int").alias("max_lag_days")))
+    pairs = (pays.groupBy("created_at_date", utc_date(F.col("updated_at")).alias("event_day"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    lagged = pairs.withColumn("lag_days", F.datediff(day_of("created_at_date", key_type), F.col("event_day")))
+    agg = (lagged.groupBy("created_at_date")
+                 .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("lag_days") >= 1, F.col("n")).otherwise(0))
+                      .alias("late_rows"), F.max("lag_days").cast("int").alias("max_lag_days")))
     return agg.select(day_key_text("created_at_date", key_type).alias("day_key"),
                       "rows", "late_rows", "max_lag_days")
 
