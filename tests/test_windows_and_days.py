@@ -124,3 +124,36 @@ def test_iso_parse_rules(spark):
     assert got == [dt.datetime(2024, 1, 10, 16, 30, tzinfo=UTC), None,
                    dt.datetime(2024, 1, 10, 0, 0, 0, 123456, tzinfo=UTC), None, None, None, None,
                    None, None, None, None, dt.datetime(2024, 1, 10, 10, 0, tzinfo=UTC)]
+
+
+def _python_instant(text):
+    from lake_export.functions.window import parse_instant
+
+    try:
+        return parse_instant(text)
+    except WindowError:
+        return None
+
+
+def test_iso_parse_matches_python_on_generated_texts(spark):
+    import random
+
+    rng = random.Random(5)
+    parts = []
+    for _ in range(400):
+        y = rng.choice(["2023", "2024", "1999", "20245"])
+        mo = rng.choice(["01", "02", "12", "13", "00", "1"])
+        d = rng.choice(["01", "28", "29", "30", "31", "32"])
+        h = rng.choice(["00", "07", "23", "24"])
+        mi = rng.choice(["00", "30", "59", "60"])
+        s = rng.choice(["00", "59", "60", "5"])
+        frac = rng.choice(["", ".1", ".123456", ".123456789", ".1234567890", "."])
+        zone = rng.choice(["Z", "+00:00", "+07:00", "-05:30", "+18:00", "+19:00", "z", "+0700", ""])
+        sep = rng.choice(["T", "T", "T", " "])
+        parts.append(f"{y}-{mo}-{d}{sep}{h}:{mi}:{s}{frac}{zone}")
+    df = spark.createDataFrame([(t,) for t in parts], "s string")
+    got = [r[0] for r in df.select(parse_iso_instant("s")).collect()]
+    for text, value in zip(parts, got):
+        want = _python_instant(text)
+        value = value.astimezone(UTC) if value is not None else None
+        assert value == want, text
