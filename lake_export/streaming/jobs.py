@@ -35,7 +35,9 @@ def export_new_days(spark: SparkSession, source: str, schema, dest: str, checkpo
     """
     def write_batch(df: DataFrame, batch_id: int) -> None:
         out = f"{dest}/batch={batch_id}"
-        (files.flatten_for_csv(df).repartition(key).write.mode("overwrite").partitionBy(key)
+        # No shuffle by day: every task writes its own part of each day, so a day holding
+        # most of a batch is still written in parallel.
+        (files.flatten_for_csv(df).write.mode("overwrite").partitionBy(key)
               .options(**files.DEFAULT.write_options).csv(out))
         counts = (df.where(F.col(key).isNotNull()).groupBy(key)
                     .agg(F.count(F.lit(1)).alias("row_count")))
