@@ -1,10 +1,11 @@
-"""Command line for ``spark-submit``: export one window, or run a table of export requests.
+"""Command line: export one window, or run a table of export requests.
 
-    spark-submit -m lake_export export --lake s3a://bucket/lake --dataset refunds \\
+    python -m lake_export export --lake s3a://bucket/lake --dataset refunds \\
         --start 2024-01-10T00:00:00Z --end 2024-01-12T00:00:00Z --dest s3a://bucket/exports
-    spark-submit -m lake_export requests --lake ... --requests path/to/requests.parquet --dest ...
+    python -m lake_export requests --lake ... --requests path/to/requests.parquet --dest ...
 
-The session comes from ``spark-submit``; nothing here changes its settings.
+The session is the one ``SparkSession.builder.getOrCreate()`` finds (settings from
+spark-defaults.conf or PYSPARK_SUBMIT_ARGS); nothing here changes its settings.
 """
 
 from __future__ import annotations
