@@ -31,6 +31,21 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def as_instant(col: Column | str, dtype: T.DataType) -> Column:
+    """A ``timestamp`` (instant) for a time column; ``timestamp_ntz`` is read as UTC wall time.
+
+    The wall time is rendered and re-read with an explicit ``Z``, so the session time
+    zone plays no part.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    if isinstance(dtype, T.TimestampNTZType):
+        text = F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))
+        return F.to_timestamp(text, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
+    if isinstance(dtype, T.TimestampType):
+        return c
+    raise TypeError(f"not a time column: {dtype.simpleString()}")
+
+
 def text_day(text: Column, fmt: str) -> Column:
     """Date named by day text in ``fmt``; NULL for anything else (never an error)."""
     pattern = r"^\d{8}$" if fmt == COMPACT else r"^\d{4}-\d{2}-\d{2}$"
@@ -118,8 +133,11 @@ def shift_instant(ts: Column, amount: int, unit: str) -> Column:
 
 def interval_bounds(df, ts_col: str, span: int, unit: str, lower: str = "lower",
                     upper: str = "upper"):
-    """Add ``lower = ts - span`` and ``upper = ts + span`` columns (NULL times give NULL)."""
-    ts = F.col(ts_col)
+    """Add ``lower = ts - span`` and ``upper = ts + span`` columns (NULL times give NULL).
+
+    The bounds are instants (``timestamp``); a ``timestamp_ntz`` input is read as UTC.
+    """
+    ts = as_instant(ts_col, df.schema[ts_col].dataType)
     return df.withColumns({lower: shift_instant(ts, -span, unit), upper: shift_instant(ts, span, unit)})
 
 
@@ -146,7 +164,7 @@ def covering_days(df, span: int, unit: str):
     are deduplicated before exploding, so repeated times cost one sequence each.
     """
     first = df.columns[0]
-    t = F.col(first)
+    t = as_instant(first, df.schema[first].dataType)
     pairs = (df.where(t.isNotNull())
              .select(utc_date(shift_instant(t, -span, unit)).alias("lo"),
                      utc_date(shift_instant(t, span, unit)).alias("hi"))

@@ -157,3 +157,11 @@ def test_iso_parse_matches_python_on_generated_texts(spark):
         want = _python_instant(text)
         value = value.astimezone(UTC) if value is not None else None
         assert value == want, text
+
+
+def test_wall_times_without_zone_read_as_utc(spark):
+    ntz = spark.createDataFrame([(dt.datetime(2021, 12, 9, 23, 30),), (None,)], "t timestamp_ntz")
+    aware = spark.createDataFrame([(dt.datetime(2021, 12, 9, 23, 30, tzinfo=UTC),), (None,)], "t timestamp")
+    assert covering_days(ntz, 1, "hour").collect() == covering_days(aware, 1, "hour").collect()
+    a = interval_bounds(ntz, "t", 1, "month").where(F.col("t").isNotNull()).first()
+    assert a["lower"].astimezone(UTC) == dt.datetime(2021, 11, 9, 23, 30, tzinfo=UTC)
