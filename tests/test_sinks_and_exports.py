@@ -185,3 +185,31 @@ def test_exact_csv_bytes(spark, dialect_name, expected):
     df = spark.createDataFrame(rows, "id int, s string").coalesce(1)
     path = files.write_single_csv(df, run_dir(spark, "test_bytes"), dialect_name)
     assert Path(path.replace("file:", "")).read_text() == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_single_csv_job_is_the_lossy_image_of_its_rows(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    got = sorted((tuple(r) for r in exports.write_refunds_single_csv(spark, root).collect()), key=repr)
+    src = spark.read.parquet(f"{root}/refunds.parquet")
+    rows = src.where(F.col("refund_time_date").between("2024-01-10", "2024-01-12")).collect()
+
+    def lossy(v):
+        if isinstance(v, str):
+            t = v.strip(" \t")
+            return t or None
+        if isinstance(v, dt.datetime):
+            return v.replace(microsecond=v.microsecond // 1000 * 1000)
+        return v
+
+    want = sorted((tuple(lossy(v) for v in r) for r in rows), key=repr)
+    assert got == want
+
+
+@pytest.mark.parametrize("table", ["refunds", "delivery_items", "payments"])
+def test_lossless_round_trip_of_whole_tables(spark, odd, table):
+    src = spark.read.parquet(f"{odd}/{table}.parquet")
+    folder = run_dir(spark, "test_lossless_table")
+    files.write_single_csv(src, folder, "lossless")
+    back = files.read_csv(spark, folder, src.schema, "lossless", require_single=True)
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
