@@ -39,3 +39,23 @@ def test_folder_window_skips_other_days(spark, drifting):
     df = scan_drift_tolerant(spark, drifting, {"v": "bigint"}, partition_days=days)
     assert sorted(r["id"] for r in df.collect()) == [1, 2, 3]
     assert {f.split("/day=")[1][:8] for f in df.inputFiles()} == {"20240101", "20240102"}
+
+
+def test_glob_with_base_path_keeps_the_folder_column(spark, drifting):
+    from lake_export.sources.scans import scan_all
+
+    with_base = scan_all(spark, f"{drifting}/day=2024010[12]", base_path=drifting)
+    assert "day" in with_base.columns
+    assert sorted(r["id"] for r in with_base.select("id", "day").collect()) == [1, 2, 3]
+
+
+def test_dataset_folder_with_spaces(spark, sf):
+    from lake_export.catalog import DatasetSpec
+    from lake_export.sources.scans import read_spec
+
+    root = run_dir(spark, "test_spaces")
+    src = spark.read.parquet(f"{sf}/fulfillment_map.parquet")
+    src.write.parquet(f"{root}/sheet fulfillment id")
+    spec = DatasetSpec(name="mapping", folder="sheet fulfillment id", policy="snapshot")
+    back = read_spec(spark, root, spec)
+    assert back.columns == src.columns and back.exceptAll(src).count() == 0 and back.count() == src.count()
