@@ -213,3 +213,19 @@ def test_lossless_round_trip_of_whole_tables(spark, odd, table):
     files.write_single_csv(src, folder, "lossless")
     back = files.read_csv(spark, folder, src.schema, "lossless", require_single=True)
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_verify_fails_unless_one_csv_file(spark, sf):
+    from lake_export.functions.window import TimeWindow as Window
+
+    src = spark.read.parquet(f"{sf}/invoices.parquet").where(F.col("created_at_date").between(20240110, 20240112))
+    folder = run_dir(spark, "test_verify_two_files")
+    files.write_csv(src.repartition(2), folder, "lossless", single_file=False)
+    if len(files.csv_files(spark, folder)) < 2:
+        pytest.skip("the window fits one file")
+    ledger = run_dir(spark, "test_verify_ledger")
+    manifest.append_manifest(spark, ledger, [manifest.manifest_row(
+        "j", "s", None, None, "x", "invoices", "created_at_date", folder, src.count(), "20240110", "20240112")])
+    window = Window.parse("2024-01-10T00:00:00Z", "2024-01-12T00:00:00Z")
+    with pytest.raises(RuntimeError):
+        exports.verify_export(spark, folder, ledger, src.schema, "created_at_date", window)
