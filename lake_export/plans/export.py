@@ -33,6 +33,11 @@ class ExportTarget:
     table_name: str
     ledger: str | None = None
 
+    def __post_init__(self) -> None:
+        for field_name in ("root", "schema_name", "table_name"):
+            if not (getattr(self, field_name) or "").strip():
+                raise ValueError(f"export target {field_name} must not be empty")
+
     @property
     def ledger_path(self) -> str:
         return self.ledger or f"{self.root.rstrip('/')}/_manifest"

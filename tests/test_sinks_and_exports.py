@@ -229,3 +229,9 @@ def test_verify_fails_unless_one_csv_file(spark, sf):
     window = Window.parse("2024-01-10T00:00:00Z", "2024-01-12T00:00:00Z")
     with pytest.raises(RuntimeError):
         exports.verify_export(spark, folder, ledger, src.schema, "created_at_date", window)
+
+
+@pytest.mark.parametrize("root,schema,table", [("", "s", "t"), ("/x", " ", "t"), ("/x", "s", "")])
+def test_export_target_needs_root_schema_and_table(root, schema, table):
+    with pytest.raises(ValueError):
+        ExportTarget(root, schema, table)
