@@ -67,3 +67,30 @@ def test_covering_days_ignore_order_and_duplicates(spark, seconds, span, seed):
     want = sorted({(dt.datetime.fromtimestamp(x, UTC).date() + dt.timedelta(days=d)).strftime("%Y%m%d")
                    for x in seconds for d in range(-span, span + 1)})
     assert one == want
+
+
+@SETTINGS
+@given(noise=st.lists(st.text(alphabet="0123456789- a", min_size=0, max_size=10), max_size=20),
+       near=st.lists(st.integers(min_value=-3, max_value=200), min_size=1, max_size=20),
+       start=days, span=spans)
+def test_text_key_predicate_matches_python(spark, noise, near, start, span):
+    from lake_export.functions.days import day_range_predicate
+
+    lo = FIRST + dt.timedelta(days=start)
+    hi = lo + dt.timedelta(days=span)
+    for fmt, py in (("yyyyMMdd", "%Y%m%d"), ("yyyy-MM-dd", "%Y-%m-%d")):
+        texts = list(noise) + [(FIRST + dt.timedelta(days=d)).strftime(py) for d in near]
+        df = spark.createDataFrame([(t,) for t in texts], "k string")
+        got = sorted(r[0] for r in df.where(day_range_predicate("k", df.schema["k"].dataType, lo, hi, fmt)).collect())
+        want = []
+        for t in texts:
+            try:
+                ok = len(t) == (8 if fmt == "yyyyMMdd" else 10) and t.strip() == t and \
+                    lo <= dt.datetime.strptime(t, py).date() <= hi and \
+                    all(c.isdigit() for c in t.replace("-", "")) and \
+                    (fmt == "yyyyMMdd" or (t[4] == "-" and t[7] == "-"))
+            except ValueError:
+                ok = False
+            if ok:
+                want.append(t)
+        assert got == sorted(want)
