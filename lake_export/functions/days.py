@@ -93,10 +93,12 @@ def day_range_predicate(col_name: str, dtype: T.DataType, lo: dt.date, hi: dt.da
         raw = c.between(int(lo.strftime("%Y%m%d")), int(hi.strftime("%Y%m%d")))
         return raw & day_of(c, dtype).between(F.lit(lo), F.lit(hi))
     if isinstance(dtype, T.StringType):
-        fmt = key_format or COMPACT
-        py = _PY_FORMAT[fmt]
+        if key_format is None:
+            # Unknown text format: read either form, at the cost of the pushed bounds.
+            return day_of(c, dtype).between(F.lit(lo), F.lit(hi))
+        py = _PY_FORMAT[key_format]
         raw = c.between(lo.strftime(py), hi.strftime(py))
-        return raw & text_day(c, fmt).between(F.lit(lo), F.lit(hi))
+        return raw & text_day(c, key_format).between(F.lit(lo), F.lit(hi))
     if isinstance(dtype, T.DateType):
         return c.between(F.lit(lo), F.lit(hi))
     if isinstance(dtype, T.TimestampType):

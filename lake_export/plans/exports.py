@@ -88,7 +88,7 @@ def export_invoices_manifest(spark: SparkSession, root: str) -> DataFrame:
     spec = catalog.preset("invoices")
     window = standard_window()
     source = scans.read_spec(spark, root, spec)
-    scanned = scans.filter_window(source, window, spec.scan_key, pad=spec.pad_days)
+    scanned = scans.filter_window(source, window, spec.scan_key, pad=spec.pad_days, key_format=spec.key_format)
     target = ExportTarget(run_dir(spark, "export_manifest"), "finance", "invoices")
     export_window(scanned, window, "created_at_date", target, file_name=spec.export_name,
                   source_path=catalog.dataset_path(root, spec))
@@ -151,7 +151,8 @@ def verify_invoices_export(spark: SparkSession, root: str) -> DataFrame:
     window = standard_window()
     source = scans.read_spec(spark, root, spec)
     target = ExportTarget(run_dir(spark, "verify_export"), "finance", "invoices")
-    result = export_window(scans.filter_window(source, window, spec.scan_key, pad=spec.pad_days),
+    result = export_window(scans.filter_window(source, window, spec.scan_key, pad=spec.pad_days,
+                                               key_format=spec.key_format),
                            window, spec.scan_key, target, file_name=spec.export_name,
                            source_path=catalog.dataset_path(root, spec), csv_dialect="lossless")
     return verify_export(spark, result.folder, target.ledger_path, source.schema, spec.scan_key,

@@ -165,3 +165,9 @@ def test_wall_times_without_zone_read_as_utc(spark):
     assert covering_days(ntz, 1, "hour").collect() == covering_days(aware, 1, "hour").collect()
     a = interval_bounds(ntz, "t", 1, "month").where(F.col("t").isNotNull()).first()
     assert a["lower"].astimezone(UTC) == dt.datetime(2021, 11, 9, 23, 30, tzinfo=UTC)
+
+
+def test_text_key_without_a_format_reads_either_form(spark):
+    df = spark.createDataFrame([("20240110",), ("2024-01-11",), ("2024-01-20",), ("bad",), (None,)], "k string")
+    p = day_range_predicate("k", df.schema["k"].dataType, dt.date(2024, 1, 10), dt.date(2024, 1, 12))
+    assert sorted(r[0] for r in df.where(p).collect()) == ["2024-01-11", "20240110"]
