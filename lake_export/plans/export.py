@@ -64,14 +64,15 @@ def export_window(df: DataFrame, window: TimeWindow | None, replace_key: str | N
                   target: ExportTarget, *, file_name: str, source_path: str,
                   run_id: str | None = None, key_format: str | None = None,
                   csv_dialect: str = "default", request_id: int | None = None,
-                  single_file: bool = True) -> ExportResult:
+                  single_file: bool = True, staged: bool = False) -> ExportResult:
     """Filter ``df`` to the window on ``replace_key``, write one CSV, append the manifest.
 
     ``df`` is the dataset as scanned (possibly padded). With no window or no key the
     whole frame is exported. An empty result is still written (header only) and
     recorded. A failed write raises and records nothing. ``single_file=False`` writes
     the CSV as parallel part files for results too large for one writer task;
-    ``csv_file`` is then the folder.
+    ``csv_file`` is then the folder. ``staged`` writes a parallel Parquet copy first
+    (see :func:`lake_export.sinks.files.write_single_csv`).
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     spark = df.sparkSession
@@ -89,7 +90,7 @@ def export_window(df: DataFrame, window: TimeWindow | None, replace_key: str | N
                                    F.lit(None).cast("string").alias("hi"))
     folder = run_folder(target, window, file_name, run_id)
     if single_file:
-        csv_file = files.write_single_csv(exported, folder, csv_dialect)
+        csv_file = files.write_single_csv(exported, folder, csv_dialect, staged=staged)
     else:
         files.write_csv(exported, folder, csv_dialect, single_file=False)
         csv_file = folder

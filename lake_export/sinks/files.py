@@ -14,6 +14,7 @@ Nested columns are written as JSON text, since CSV has no nested values.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,16 +104,37 @@ def copy_file(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not copy {src} to {dst}")
 
 
-def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "default") -> str:
+def _delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created earlier in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "default",
+                     staged: bool = False) -> str:
     """Write exactly one headed CSV file into ``path`` and return that file's path.
 
-    Raises when the folder does not hold exactly one CSV file afterwards.
+    With ``staged`` the rows are first written as Parquet in parallel to a fresh
+    sibling folder, and the single CSV is written from that copy, so a retried writer
+    task re-reads the staged files instead of recomputing ``df``; the staging folder
+    is removed once the CSV is in place. Raises when the folder does not hold exactly
+    one CSV file afterwards.
     """
-    write_csv(df, path, csv_dialect, single_file=True)
-    files = csv_files(df.sparkSession, path)
-    if len(files) != 1:
-        raise RuntimeError(f"expected one CSV file in {path}, found {len(files)}")
-    return files[0]
+    spark = df.sparkSession
+    if staged:
+        staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex}"
+        write_parquet(df, staging)
+        try:
+            write_csv(spark.read.schema(df.schema).parquet(staging), path, csv_dialect, single_file=True)
+        finally:
+            _delete_own_folder(spark, staging)
+    else:
+        write_csv(df, path, csv_dialect, single_file=True)
+    found = csv_files(spark, path)
+    if len(found) != 1:
+        raise RuntimeError(f"expected one CSV file in {path}, found {len(found)}")
+    return found[0]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,

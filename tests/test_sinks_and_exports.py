@@ -235,3 +235,21 @@ def test_verify_fails_unless_one_csv_file(spark, sf):
 def test_export_target_needs_root_schema_and_table(root, schema, table):
     with pytest.raises(ValueError):
         ExportTarget(root, schema, table)
+
+
+def test_staged_single_csv_leaves_no_staging_folder(spark, sf):
+    src = spark.read.parquet(f"{sf}/refunds.parquet")
+    base = run_dir(spark, "test_staged")
+    out = f"{base}/csv"
+    files.write_single_csv(src, out, "lossless", staged=True)
+    assert sorted(p.name for p in Path(base).iterdir()) == ["csv"]
+    back = files.read_csv(spark, out, src.schema, "lossless", require_single=True)
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_staged_export_counts_like_a_direct_one(spark):
+    rows = [(1, "20190501"), (1, "20190502"), (1, "20190502"), (1, "20190430")]
+    df = spark.createDataFrame(rows, "tenant_id int, date string")
+    target = ExportTarget(run_dir(spark, "test_export_staged"), "s", "t")
+    res = export_window(df, _window(), "date", target, file_name="n", source_path="src", staged=True)
+    assert (res.rows_before, res.rows_after) == (4, 3)
