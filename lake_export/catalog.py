@@ -119,18 +119,19 @@ PRESETS: dict[str, DatasetSpec] = {
 
 # Daily report datasets the export job also knows. Their folders are deployment
 # settings; they are resolved only through ``preset(name, include_reports=True)``
-# because a lake need not hold them.
+# because a lake need not hold them. Four of them have files that disagree on column
+# types, so they are read with the drift-tolerant scan, widening drifting columns.
 REPORT_PRESETS: dict[str, DatasetSpec] = {
     "report_a01": _spec("report_a01", "report_a01.parquet", scan_key="report_date",
                         export_name="SLP_CSF01"),
     "report_a03": _spec("report_a03", "report_a03.parquet", tier="warehouse",
-                        scan_key="report_date_date", export_name="SLP_CSF03"),
+                        scan_key="report_date_date", schema_mode=DRIFTING, export_name="SLP_CSF03"),
     "report_a07": _spec("report_a07", "report_a07.parquet", tier="warehouse",
-                        scan_key="report_date_date", export_name="SLP_CSF07"),
+                        scan_key="report_date_date", schema_mode=DRIFTING, export_name="SLP_CSF07"),
     "report_b01": _spec("report_b01", "report_b01.parquet", scan_key="report_date",
-                        export_name="SLP_PLUTUS_PLT01"),
+                        schema_mode=DRIFTING, export_name="SLP_PLUTUS_PLT01"),
     "report_b03": _spec("report_b03", "report_b03.parquet", scan_key="report_date",
-                        export_name="SLP_PLUTUS_PLT03"),
+                        schema_mode=DRIFTING, export_name="SLP_PLUTUS_PLT03"),
     "report_b07": _spec("report_b07", "report_b07.parquet", scan_key="report_date",
                         export_name="SLP_PLUTUS_PLT07"),
 }

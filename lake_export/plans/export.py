@@ -112,7 +112,7 @@ def export_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow
 
     The replace key defaults to the preset's scan key; undated presets export all rows.
     """
-    spec = catalog.preset(name)
+    spec = catalog.preset(name, include_reports=True)
     df = scans.load_dataset(spark, root, name, window if spec.dated else None)
     key = (replace_key or spec.scan_key) if spec.dated else None
     key_format = spec.key_format if key == spec.scan_key else None
@@ -128,7 +128,7 @@ def export_presets(spark: SparkSession, root: str, names: list[str], window: Tim
                    parallel: int = 8) -> list[tuple[str, ExportResult]]:
     """Export several presets for one window; any unknown name raises before any write."""
     for n in names:
-        catalog.preset(n)
+        catalog.preset(n, include_reports=True)
     run_id = run_id or uuid.uuid4().hex[:12]
 
     def one(n: str) -> ExportResult:

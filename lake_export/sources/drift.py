@@ -70,11 +70,32 @@ def _partition_fields(files: list[str], root: str) -> list[str]:
     return names
 
 
-def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str],
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def widest_type(types: list[T.DataType]) -> str:
+    """One type that holds every stored type of a drifting column.
+
+    Integers widen to ``bigint``; integers and decimals to a decimal with the largest
+    scale; any float or double to ``double``; anything else to ``string``.
+    """
+    if all(isinstance(t, _INTEGRAL) for t in types):
+        return "bigint"
+    if all(isinstance(t, _INTEGRAL + (T.DecimalType,)) for t in types):
+        scale = max((t.scale for t in types if isinstance(t, T.DecimalType)), default=0)
+        return f"decimal(38,{scale})"
+    if all(isinstance(t, _INTEGRAL + (T.DecimalType, T.FloatType, T.DoubleType)) for t in types):
+        return "double"
+    return "string"
+
+
+def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str] | None = None,
                         partition_types: dict[str, str] | None = None, strict: bool = False,
                         partition_days: tuple | None = None) -> DataFrame:
     """Read ``path`` returning each column of ``targets`` under its target type.
 
+    Without ``targets``, every column stored with more than one type gets the
+    :func:`widest_type` of its stored types.
     A stored value that does not convert gives NULL, or an error when ``strict``.
     Columns missing from some files are NULL there. ``partition_days`` =
     ``(key, first_day, last_day, key_format)`` keeps only files under ``key=value``
@@ -107,9 +128,17 @@ def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str],
     if not groups:
         return spark.read.parquet(path).limit(0)
 
+    group_schemas = {fp: T.StructType.fromJson(json.loads(schemas[fp])) for fp in groups}
+    if targets is None:
+        seen: dict[str, list[T.DataType]] = {}
+        for schema in group_schemas.values():
+            for f in schema.fields:
+                if f.dataType not in seen.setdefault(f.name, []):
+                    seen[f.name].append(f.dataType)
+        targets = {name: widest_type(types) for name, types in seen.items() if len(types) > 1}
     parts = []
     for fingerprint, group_files in sorted(groups.items()):
-        file_schema = T.StructType.fromJson(json.loads(schemas[fingerprint]))
+        file_schema = group_schemas[fingerprint]
         fields = [f for f in file_schema.fields if f.name not in part_types]
         fields += [T.StructField(n, T._parse_datatype_string(t)) for n, t in part_types.items()]
         reader = spark.read.schema(T.StructType(fields))
@@ -131,7 +160,7 @@ def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str],
 
 
 def _convert(col, stored: T.DataType, target: str, strict: bool):
-    if isinstance(stored, T.StringType):
+    if isinstance(stored, T.StringType) and target != "string":
         converted = F.trim(col).try_cast(target)
     else:
         converted = col.try_cast(target)

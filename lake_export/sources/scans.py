@@ -120,7 +120,7 @@ def read_spec(spark: SparkSession, root: str, spec: DatasetSpec,
     if spec.schema_mode == catalog.DRIFTING:
         from .drift import scan_drift_tolerant
         window = (spec.scan_key, days[0], days[1], spec.key_format) if days and spec.scan_key else None
-        return scan_drift_tolerant(spark, path, spec.drift_targets, partition_days=window)
+        return scan_drift_tolerant(spark, path, spec.drift_targets or None, partition_days=window)
     if spec.schema_mode == catalog.DECLARED:
         return scan_declared(spark, path, spec.schema, keep=[spec.scan_key] if spec.scan_key else None)
     return scan_all(spark, path, merge_schema=spec.schema_mode == catalog.MERGED)
@@ -149,7 +149,7 @@ def load_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow |
     Dated presets need a window and are scanned with their padding; snapshots are
     read whole. Unknown names raise ``KeyError``.
     """
-    spec = catalog.preset(name)
+    spec = catalog.preset(name, include_reports=True)
     if not spec.dated:
         return read_spec(spark, root, spec)
     if window is None:

@@ -59,3 +59,36 @@ def test_dataset_folder_with_spaces(spark, sf):
     spec = DatasetSpec(name="mapping", folder="sheet fulfillment id", policy="snapshot")
     back = read_spec(spark, root, spec)
     assert back.columns == src.columns and back.exceptAll(src).count() == 0 and back.count() == src.count()
+
+
+def test_without_targets_drifting_columns_take_their_widest_type(spark, drifting):
+    df = scan_drift_tolerant(spark, drifting)
+    assert dict(df.dtypes)["v"] == "string" and dict(df.dtypes)["id"] == "bigint"
+    got = sorted((r["id"], r["v"]) for r in df.collect())
+    assert got == [(1, "10"), (2, None), (3, str(2**40)), (4, " 42 "), (5, "x"), (6, "7")]
+
+
+def test_widest_types():
+    from pyspark.sql import types as T
+
+    from lake_export.sources.drift import widest_type
+
+    assert widest_type([T.IntegerType(), T.LongType()]) == "bigint"
+    assert widest_type([T.IntegerType(), T.DecimalType(18, 2)]) == "decimal(38,2)"
+    assert widest_type([T.IntegerType(), T.DoubleType()]) == "double"
+    assert widest_type([T.IntegerType(), T.BinaryType()]) == "string"
+
+
+def test_report_preset_with_drifting_files_exports(spark):
+    from lake_export.functions.window import TimeWindow
+    from lake_export.plans.export import export_dataset
+
+    lake = run_dir(spark, "test_report_lake")
+    folder = f"{lake}/report_b01.parquet"
+    # Made-up report rows: the amount is stored as int on one day and as text on the next.
+    spark.createDataFrame([(1, 100)], "row_id long, amount int").write.parquet(f"{folder}/report_date=20240110")
+    spark.createDataFrame([(2, "250")], "row_id long, amount string").write.parquet(f"{folder}/report_date=20240111")
+    spark.createDataFrame([(3, "9")], "row_id long, amount string").write.parquet(f"{folder}/report_date=20240120")
+    window = TimeWindow.parse("2024-01-10T00:00:00Z", "2024-01-11T00:00:00Z")
+    res = export_dataset(spark, lake, "report_b01", window, run_dir(spark, "test_report_dest"))
+    assert (res.rows_after, res.min_key, res.max_key) == (2, "20240110", "20240111")
