@@ -40,11 +40,11 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Return ``df`` with a broadcast hint when its row count is within ``max_rows``.
 
-    The count is an action over ``df``; callers use it on sides derived from small
-    dimension tables. Above the limit the frame is returned unchanged and Spark
-    plans a shuffle join.
+    The check is an action over ``df`` that stops counting past the limit; callers use
+    it on sides derived from small dimension tables. Above the limit the frame is
+    returned unchanged and Spark plans a shuffle join.
     """
-    n = df.count()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
