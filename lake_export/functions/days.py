@@ -56,8 +56,9 @@ def text_day(text: Column, fmt: str) -> Column:
 def day_of(col: Column | str, dtype: T.DataType, key_format: str | None = None) -> Column:
     """The calendar day a key value names, as ``date``.
 
-    Integers and text are read as ``yyyyMMdd`` (or ``key_format``), dates as they
-    are, timestamps at their UTC day and ``timestamp_ntz`` as UTC wall time.
+    Integers are read as ``yyyyMMdd``; text in ``key_format``, or when that is not
+    given as ``yyyyMMdd``, ``yyyy-MM-dd`` or an ISO zoned instant (its UTC day); dates
+    as they are, timestamps at their UTC day and ``timestamp_ntz`` as UTC wall time.
     """
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
@@ -65,7 +66,9 @@ def day_of(col: Column | str, dtype: T.DataType, key_format: str | None = None)
     if isinstance(dtype, T.StringType):
         if key_format is not None:
             return text_day(c, key_format)
-        return F.coalesce(text_day(c, COMPACT), text_day(c, DASHED))
+        from .times import parse_iso_instant
+
+        return F.coalesce(text_day(c, COMPACT), text_day(c, DASHED), utc_date(parse_iso_instant(c)))
     if isinstance(dtype, T.DateType):
         return c
     if isinstance(dtype, T.TimestampType):

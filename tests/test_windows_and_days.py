@@ -171,3 +171,9 @@ def test_text_key_without_a_format_reads_either_form(spark):
     df = spark.createDataFrame([("20240110",), ("2024-01-11",), ("2024-01-20",), ("bad",), (None,)], "k string")
     p = day_range_predicate("k", df.schema["k"].dataType, dt.date(2024, 1, 10), dt.date(2024, 1, 12))
     assert sorted(r[0] for r in df.where(p).collect()) == ["2024-01-11", "20240110"]
+
+
+def test_iso_text_keys_name_their_utc_day(spark):
+    df = spark.createDataFrame([("2024-01-11T23:30:00-05:00",), ("2024-01-12T05:00:00+07:00",), ("N/A",)], "k string")
+    p = day_range_predicate("k", df.schema["k"].dataType, dt.date(2024, 1, 10), dt.date(2024, 1, 11))
+    assert [r[0] for r in df.where(p).collect()] == ["2024-01-12T05:00:00+07:00"]
