@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the command in the current session, print a JSON summary."""
     args = _parser().parse_args(argv)
     from pyspark.sql import SparkSession
 

@@ -155,6 +155,7 @@ def preset(name: str, include_reports: bool = False) -> DatasetSpec:
 
 
 def dataset_path(root: str, spec: DatasetSpec) -> str:
+    """Path of a preset's dataset folder under a lake root."""
     return f"{root.rstrip('/')}/{spec.folder}"
 
 

@@ -8,4 +8,5 @@ from ..catalog import table_path
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``name`` of a lake root, with the schema of its files."""
     return spark.read.parquet(table_path(root, name))

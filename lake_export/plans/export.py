@@ -55,6 +55,7 @@ class ExportResult:
 
 
 def run_folder(target: ExportTarget, window: TimeWindow | None, file_name: str, run_id: str) -> str:
+    """``<root>/<schema>/<table>/<start>_<end>_<name>_<run>/csv``, with colon-free instants."""
     span = window.folder_name() if window is not None else "all"
     return (f"{target.root.rstrip('/')}/{target.schema_name}/{target.table_name}/"
             f"{span}_{file_name.replace('/', '_')}_{run_id}/csv")
@@ -145,4 +146,5 @@ def exported_rows(spark: SparkSession, result: ExportResult, schema, csv_dialect
 
 
 def default_as_of() -> dt.datetime:
+    """The current instant, the default "now" of window validation."""
     return dt.datetime.now(dt.timezone.utc)

@@ -28,6 +28,7 @@ EXPORTED_PRESETS = ["exchange_rates", "invoices", "payments", "payment_fees", "d
 
 
 def standard_window() -> TimeWindow:
+    """The window of 10 to 12 January 2024 that the export jobs use."""
     return TimeWindow.parse(WINDOW_START, WINDOW_END)
 
 

@@ -20,6 +20,7 @@ MONEY = "decimal(28,2)"
 
 
 def captured(status_col: str = "status"):
+    """True when the status, trimmed and upper-cased, is CAPTURED."""
     return normalized(status_col) == "CAPTURED"
 
 

@@ -49,6 +49,7 @@ DIALECTS = {"default": DEFAULT, "lossless": LOSSLESS}
 
 
 def dialect(name: str | CsvDialect) -> CsvDialect:
+    """A dialect by name (``default`` or ``lossless``), or the dialect given."""
     return name if isinstance(name, CsvDialect) else DIALECTS[name]
 
 

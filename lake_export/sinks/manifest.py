@@ -38,6 +38,7 @@ def manifest_row(job_id: str, source_path: str, range_start: dt.datetime | None,
                  range_end: dt.datetime | None, schema_name: str, table_name: str,
                  replace_key: str | None, destination_path: str, row_count: int,
                  min_key: str | None, max_key: str | None, request_id: int | None = None) -> tuple:
+    """One hand-off row in the ledger's column order, with status UNPROCESSED."""
     return (job_id, source_path, range_start, range_end, UNPROCESSED, schema_name, table_name,
             replace_key, destination_path, int(row_count), min_key, max_key, request_id)
 

@@ -18,6 +18,7 @@ from ..sinks import files
 
 
 def stream_source(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of the Parquet files arriving in ``folder``, with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
