@@ -108,6 +108,12 @@ def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str]
         return spark.read.parquet(path)
     part_names = _partition_fields(files, path)
     part_types = {n: (partition_types or {}).get(n, "string") for n in part_names}
+    if len(files) == 1 and not part_names:
+        # One file has one schema: read it directly, casting only declared targets.
+        single = spark.read.parquet(path)
+        return single.select(*[
+            _convert(F.col(f"`{f.name}`"), f.dataType, targets[f.name], strict).alias(f.name)
+            if targets and f.name in targets else F.col(f"`{f.name}`") for f in single.schema.fields])
     file_df = spark.createDataFrame([(f,) for f in files], "file string")
     if partition_days is not None and partition_days[0] in part_names:
         key, lo, hi, key_format = partition_days
