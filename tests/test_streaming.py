@@ -62,3 +62,26 @@ def test_exported_days_count_each_row_once(spark):
     _feed(spark, lambda inbox, ck: jobs.export_new_days(spark, inbox, schema, dest, ck))
     got = {r["created_at_date"]: r["row_count"] for r in jobs.exported_day_counts(spark, dest).collect()}
     assert got == {20240101: 4, 20240102: 3}
+
+
+def test_hourly_counts_close_hours_and_drop_late_rows(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    inbox, checkpoint = run_dir(spark, "test_hourly_inbox"), run_dir(spark, "test_hourly_ck")
+    target = run_dir(spark, "test_hourly_out")
+    schema = "payment_id long, updated_at timestamp"
+
+    def arrive(*times):
+        rows = [(i, dt.datetime(2024, 1, 10, h, m, tzinfo=utc)) for i, (h, m) in enumerate(times)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        jobs.hourly_counts(spark, inbox, spark.createDataFrame([], schema).schema, target, checkpoint,
+                           lateness="1 hour").awaitTermination()
+
+    # Made-up change times: two in hour 10, one in hour 11, then time moves to 13:00,
+    # then a row for hour 10 arrives after that hour has closed.
+    arrive((10, 5), (10, 30), (11, 10))
+    arrive((13, 0))
+    arrive((10, 50))
+    got = {r["hour_start"].astimezone(utc).hour: r["changes"] for r in spark.read.parquet(target).collect()}
+    assert got == {10: 2, 11: 1}
