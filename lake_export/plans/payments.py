@@ -8,6 +8,8 @@ or grouped. Amounts are never converted between currencies here.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -185,3 +187,24 @@ def payments_upsert(spark: SparkSession, root: str, target: str | None = None) -
                           else F.col("created_at_date") == F.lit(day))
         merge_changes(spark, target, batch, "payment_id", "change_seq")
     return read_current(spark, target, "payment_id", "change_seq", schema=log.schema)
+
+
+def invoice_receivable_aging(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    """Open invoice balances as of a day, in the aging buckets of the loan snapshots.
+
+    An invoice is open when its amount is known and its captured payments (current
+    state, as in the reconciliation) fall short of it. Days past due are ``as_of``
+    minus the UTC day of ``due_at``; invoices not yet due are ``Current``. One row per
+    bucket and currency (trimmed, upper-cased): open invoices and outstanding amount.
+    """
+    from .aging import dpd_bucket
+
+    recon = invoice_payment_reconciliation(spark, root)
+    inv = table(spark, root, "invoices").select("invoice_id", "currency", "due_at")
+    open_ = recon.where(F.col("outcome").isin("unpaid", "under")).join(inv, "invoice_id")
+    dpd = F.greatest(F.datediff(F.lit(as_of), utc_date(F.col("due_at"))), F.lit(0))
+    staged = open_.select(dpd_bucket(dpd).alias("bucket"), normalized("currency").alias("currency"),
+                          (F.col("amount") - F.col("captured_amount")).alias("outstanding"))
+    return (staged.groupBy("bucket", "currency")
+                  .agg(F.count(F.lit(1)).alias("invoices"),
+                       F.sum("outstanding").cast(MONEY).alias("outstanding_amount")))
