@@ -208,3 +208,17 @@ def invoice_receivable_aging(spark: SparkSession, root: str, as_of: dt.date = dt
     return (staged.groupBy("bucket", "currency")
                   .agg(F.count(F.lit(1)).alias("invoices"),
                        F.sum("outstanding").cast(MONEY).alias("outstanding_amount")))
+
+
+def payment_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often each status follows another in the payment change log.
+
+    Replayed copies count once; statuses are trimmed and upper-cased. For each payment,
+    consecutive changes (by ``change_seq``) form one transition; the first change
+    forms one from a NULL status.
+    """
+    changes = (table(spark, root, "payments")
+               .select("payment_id", "change_seq", normalized("status").alias("status")).distinct())
+    w = Window.partitionBy("payment_id").orderBy("change_seq")
+    steps = changes.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
+    return steps.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
