@@ -73,15 +73,15 @@ def top_customers_by_payments(spark: SparkSession, root: str, k: int = 10) -> Da
     return top.select(F.row_number().over(w).alias("rank"), "customer_id", "captured_payments")
 
 
-def invoice_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Each invoice with its payment attempts, captured amount and outcome."""
+def _reconciled(spark: SparkSession, root: str, extra: list[str]) -> DataFrame:
+    """Invoices with attempts, captured amount and outcome, plus ``extra`` invoice columns."""
     cur = current_state(table(spark, root, "payments"))
     per_invoice = (cur.where(F.col("invoice_id").isNotNull())
                    .groupBy("invoice_id")
                    .agg(F.count(F.lit(1)).alias("attempts"),
                         F.count_if(captured()).alias("captures"),
                         F.sum(F.when(captured(), F.col("amount"))).alias("captured_sum")))
-    inv = table(spark, root, "invoices").select("invoice_id", "amount")
+    inv = table(spark, root, "invoices").select("invoice_id", "amount", *extra)
     joined = inv.join(per_invoice, "invoice_id", "left")
     cap = F.coalesce(F.col("captured_sum"), F.lit(0)).cast(MONEY)
     outcome = (F.when(F.col("amount").isNull(), F.lit("unknown"))
@@ -91,7 +91,12 @@ def invoice_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                 .otherwise(F.lit("over")))
     return joined.select("invoice_id", "amount",
                          F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
-                         cap.alias("captured_amount"), outcome.alias("outcome"))
+                         cap.alias("captured_amount"), outcome.alias("outcome"), *extra)
+
+
+def invoice_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each invoice with its payment attempts, captured amount and outcome."""
+    return _reconciled(spark, root, [])
 
 
 def payment_method_daily_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -199,9 +204,7 @@ def invoice_receivable_aging(spark: SparkSession, root: str, as_of: dt.date = dt
     """
     from .aging import dpd_bucket
 
-    recon = invoice_payment_reconciliation(spark, root)
-    inv = table(spark, root, "invoices").select("invoice_id", "currency", "due_at")
-    open_ = recon.where(F.col("outcome").isin("unpaid", "under")).join(inv, "invoice_id")
+    open_ = _reconciled(spark, root, ["currency", "due_at"]).where(F.col("outcome").isin("unpaid", "under"))
     dpd = F.greatest(F.datediff(F.lit(as_of), utc_date(F.col("due_at"))), F.lit(0))
     staged = open_.select(dpd_bucket(dpd).alias("bucket"), normalized("currency").alias("currency"),
                           (F.col("amount") - F.col("captured_amount")).alias("outstanding"))
