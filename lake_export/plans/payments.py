@@ -199,13 +199,16 @@ def invoice_receivable_aging(spark: SparkSession, root: str, as_of: dt.date = dt
 
     An invoice is open when its amount is known and its captured payments (current
     state, as in the reconciliation) fall short of it. Days past due are ``as_of``
-    minus the UTC day of ``due_at``; invoices not yet due are ``Current``. One row per
-    bucket and currency (trimmed, upper-cased): open invoices and outstanding amount.
+    minus the UTC day of ``due_at``; invoices not yet due are ``Current`` and those
+    without a due date form a NULL bucket. One row per bucket and currency (trimmed,
+    upper-cased): open invoices and outstanding amount.
     """
     from .aging import dpd_bucket
 
     open_ = _reconciled(spark, root, ["currency", "due_at"]).where(F.col("outcome").isin("unpaid", "under"))
-    dpd = F.greatest(F.datediff(F.lit(as_of), utc_date(F.col("due_at"))), F.lit(0))
+    # Unknown due dates stay unbucketed (greatest() would skip the NULL).
+    dpd = F.when(F.col("due_at").isNotNull(),
+                 F.greatest(F.datediff(F.lit(as_of), utc_date(F.col("due_at"))), F.lit(0)))
     staged = open_.select(dpd_bucket(dpd).alias("bucket"), normalized("currency").alias("currency"),
                           (F.col("amount") - F.col("captured_amount")).alias("outstanding"))
     return (staged.groupBy("bucket", "currency")

@@ -6,7 +6,9 @@ WITH c AS (SELECT * FROM payments
                   coalesce(sum(amount) FILTER (WHERE upper(trim(status)) = 'CAPTURED'), 0) AS cap
            FROM c WHERE invoice_id IS NOT NULL GROUP BY 1),
      o AS (SELECT i.invoice_id, upper(trim(i.currency)) AS currency, i.amount - coalesce(a.cap, 0) AS outstanding,
-                  greatest(datediff('day', (i.due_at AT TIME ZONE 'UTC')::DATE, DATE '2024-03-31'), 0) AS dpd
+                  CASE WHEN i.due_at IS NOT NULL
+                       THEN greatest(datediff('day', (i.due_at AT TIME ZONE 'UTC')::DATE, DATE '2024-03-31'), 0)
+                  END AS dpd
            FROM invoices i LEFT JOIN a ON i.invoice_id = a.invoice_id
            WHERE i.amount IS NOT NULL AND (coalesce(a.caps, 0) = 0 OR coalesce(a.cap, 0) < i.amount))
 SELECT CASE WHEN dpd IS NULL THEN NULL WHEN dpd <= 0 THEN 'Current' WHEN dpd <= 30 THEN '1-30'
