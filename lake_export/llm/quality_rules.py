@@ -34,28 +34,35 @@ def rule_votes(counts: Column) -> dict[str, Column]:
     }
 
 
-def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[float, np.ndarray]:
-    """Fit by expectation-maximisation what each vote says about quality.
+def estimate(patterns: np.ndarray, counts: np.ndarray, good_share: float = 0.8,
+             rounds: int = 100) -> tuple[float, np.ndarray]:
+    """Fit by expectation-maximisation how accurate each rule is.
 
     ``patterns`` holds the distinct vote combinations (one column per rule) and ``counts``
-    how many documents show each. Starts from "every rule must pass". Returns the prior
-    log odds of good quality and, per rule and vote, the log odds that the vote adds;
-    an abstention adds nothing.
+    how many documents show each. ``good_share`` is the share of good documents before any
+    vote. Each rule starts with the credit of having been right as often as it voted, so
+    only contradicting votes of other rules can take away its weight; without that, rules
+    that see different faults would count as noise beside rules that see the same one.
+
+    Returns the prior log odds of a good document and, per rule and vote, the log odds that
+    the vote adds. An abstention adds nothing.
     """
     votes = np.stack([patterns == v for v in (BAD, GOOD, ABSTAIN)], axis=2).astype(float)
+    prior = float(np.log(good_share / (1 - good_share)))
+    cast = np.einsum("p,prv->rv", counts, votes)
+    credit = np.zeros((2, *cast.shape))
+    credit[BAD, :, BAD], credit[GOOD, :, GOOD] = cast[:, BAD], cast[:, GOOD]
     good = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
         weights = np.stack([1 - good, good]) * counts
-        totals = weights.sum(axis=1)
-        given = (np.einsum("cp,prv->crv", weights, votes) + 0.5) / (totals[:, None, None] + 1.5)
-        prior = np.log((totals[1] + 1) / (totals[0] + 1))
-        added = np.log(given[1] / given[0])
+        right = np.einsum("cp,prv->crv", weights, votes) + credit + 0.5
+        share = right / (weights.sum(axis=1)[:, None, None] + credit.sum(axis=2, keepdims=True) + 1.5)
+        added = np.log(share[GOOD] / share[BAD])
         added[:, ABSTAIN] = 0.0
-        odds = prior + np.einsum("prv,rv->p", votes, added)
-        before, good = good, 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+        before, good = good, 1 / (1 + np.exp(-(prior + np.einsum("prv,rv->p", votes, added))))
         if np.abs(good - before).max() < 1e-9:
             break
-    return float(prior), added
+    return prior, added
 
 
 def judge(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
