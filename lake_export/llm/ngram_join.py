@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ..session import broadcast_if_small
 from .components import components
 from .texts import TO_LOWER, row_key, same_row, slices, written
 
@@ -76,7 +77,7 @@ def front_grams(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarr
     return grams[:count]
 
 
-def common_grams(docs: DataFrame, n: int, sample: int = 50_000, most: int = 1_000_000) -> np.ndarray:
+def common_grams(docs: DataFrame, n: int, sample: int = 10_000, most: int = 1_000_000) -> np.ndarray:
     """N-grams that many texts hold, as far as about ``sample`` texts tell; at most ``most``.
 
     They only decide an order. A missing one costs time, never a link.
@@ -87,8 +88,7 @@ def common_grams(docs: DataFrame, n: int, sample: int = 50_000, most: int = 1_00
     def grams(text: pa.Array) -> pa.Array:
         return pa.array([gram_set(t, n).view(np.int64) for part in slices(text) for t in part], pa.list_(pa.int64()))
 
-    found = (docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text").distinct()
-             .select(F.explode(grams("text")).alias("gram")).groupBy("gram").count().where(F.col("count") >= 4)
+    found = (docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select(F.explode(grams("text")).alias("gram")).groupBy("gram").count().where(F.col("count") >= 4)
              .orderBy(F.desc("count"), "gram").limit(most).toPandas())
     return np.sort(found["gram"].to_numpy(np.int64).view(np.uint64))
 
@@ -206,9 +206,9 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
     first = F.min(F.struct(F.col("_doc").isNull().alias("unnamed"), "_doc", "_body")).alias("first")
     classes = sets.where(F.col("size") > 0).groupBy("digest", "key").agg(first, F.max("size").alias("size"))
     parts = sets.select("key", F.explode("parts").alias("part"))
-    heads = (parts.groupBy("part").agg(F.min("key").alias("head"), F.max("key").alias("top"))
-             .where(F.col("head") != F.col("top")).select("part", "head"))
-    members = written(parts.join(heads, "part").select("head", "key").distinct().join(classes, "key"), "groups")
+    heads = written(parts.groupBy("part").agg(F.min("key").alias("head"), F.max("key").alias("top"))
+                    .where(F.col("head") != F.col("top")).select("part", "head"), "heads")
+    members = written(parts.join(broadcast_if_small(heads), "part").select("head", "key").distinct().join(classes, "key"), "groups")
     blocks = members.groupBy("head").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS)).cast("int").alias("blocks"))
     placed = (members.join(blocks, "head")
@@ -216,7 +216,9 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("head", "digest", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
                       "first._doc", "first._body"))
-    rows = placed.join(keyed, same_row(placed, keyed)).select("head", "a", "b", "own", "digest", "text")
+    wanted = broadcast_if_small(members.select("first._doc", "first._body").distinct())
+    texts = keyed.join(wanted, same_row(keyed, wanted), "left_semi")
+    rows = placed.join(texts, same_row(placed, texts)).select("head", "a", "b", "own", "digest", "text")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("digest")
@@ -242,10 +244,13 @@ def keep_one(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
 
     Rows without words all stay, repeated ones too.
     """
-    groups = near_duplicates(docs, n, percent)
-    chosen = groups.where((F.col("n_shingles") == 0) | F.col("component_id").eqNullSafe(F.col("doc_id"))
-                          & (F.col("_leader") == F.col("_body"))).select("_doc", "_body", "n_shingles").distinct()
+    groups = written(near_duplicates(docs, n, percent).where(F.col("n_shingles") > 0).withColumn(
+        "_first", F.col("component_id").eqNullSafe(F.col("doc_id")) & (F.col("_leader") == F.col("_body")))
+        .groupBy("_doc", "_body", "_first").count(), "near_duplicates")
+    others = broadcast_if_small(groups.where(~F.col("_first")))
+    repeated = broadcast_if_small(groups.where(F.col("_first") & (F.col("count") > 1)))
     keyed = row_key(docs)
-    kept = keyed.join(chosen, same_row(keyed, chosen)).select(
-        *[keyed[c] for c in keyed.columns], F.when(F.col("n_shingles") == 0, F.monotonically_increasing_id()).alias("_row"))
-    return kept.dropDuplicates(["_doc", "_body", "_row"]).select(*docs.columns)
+    kept = keyed.join(others, same_row(keyed, others), "left_anti")
+    once = kept.join(repeated, same_row(kept, repeated), "left_anti")
+    again = kept.join(repeated, same_row(kept, repeated), "left_semi").dropDuplicates(["_doc", "_body"])
+    return once.unionByName(again).select(*docs.columns)
