@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -122,37 +122,43 @@ def part_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def linked(sets: list[np.ndarray], percent: int, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs that connect what the pairs of similar sets connect, one of ``left`` and one of ``right``.
+def similar(sets: list[np.ndarray], needed: np.ndarray, left: np.ndarray,
+            right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the overlap of a set of ``left`` and one of ``right`` reaches ``needed``.
 
-    N-grams of a single set are left out; the rest form columns, added up block by block.
-    After each block, sets drop out that no longer reach the overlap which the smaller
-    possible partner asks for, even if all columns to come agree.
+    N-grams of a single set are left out; the rest form columns of the incidence matrix,
+    multiplied and added up block by block. After each block, rows drop out that can't reach
+    what they need even if all columns to come agree. Returns the rows left and their matrix.
     """
-    sizes = np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(len(sets)), sizes)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[columns] > 1
     rows, columns = rows[shared], (np.cumsum(counts > 1) - 1)[columns[shared]]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    overlap = np.zeros((len(left), len(right)), np.float32)
-    # 100 * overlap >= percent * (a + b - overlap)
-    needed = percent * (sizes[left][:, None] + sizes[right][None, :]) / (100 + percent) - 1e-6
     width = int(columns[-1]) + 1 if len(columns) else 0
     to_come = np.bincount(rows, minlength=len(sets))
+    overlap = np.zeros((len(left), len(right)), np.float32)
     for start in range(0, width, COLUMNS):
         low, high = np.searchsorted(columns, [start, start + COLUMNS])
         block = np.zeros((len(sets), min(COLUMNS, width - start)), np.float32)
         block[rows[low:high], columns[low:high] - start] = 1
         overlap += block[left] @ block[right].T
         to_come -= np.bincount(rows[low:high], minlength=len(sets))
-        if start + COLUMNS < width:
-            open_ = overlap + np.minimum(to_come[left][:, None], to_come[right][None, :]) >= needed
-            keep = open_.any(axis=1)
-            overlap, needed, left = overlap[keep], needed[keep], left[keep]
-            if not len(left):
-                return []
+        keep = (overlap + np.minimum(to_come[left][:, None], to_come[right][None, :]) >= needed).any(axis=1)
+        overlap, needed, left = overlap[keep], needed[keep], left[keep]
+    return left, (overlap >= needed) & (left[:, None] != right[None, :])
+
+
+def overlap_needed(sizes: np.ndarray, percent: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest ``o`` with 100 * o >= percent * (a + b - o), for sizes ``a`` and ``b``."""
+    return percent * (sizes[left][:, None] + sizes[right][None, :]) / (100 + percent) - 1e-6
+
+
+def linked(sets: list[np.ndarray], percent: int, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that connect whatever the pairs of similar sets of ``left`` and ``right`` connect."""
+    sizes = np.array([len(s) for s in sets])
+    left, found = similar(sets, overlap_needed(sizes, percent, left, right), left, right)
     parent = list(range(len(sets)))
 
     def root(x: int) -> int:
@@ -161,7 +167,7 @@ def linked(sets: list[np.ndarray], percent: int, left: np.ndarray, right: np.nda
         return x
 
     edges = []
-    for i, j in zip(*(x.tolist() for x in np.nonzero(overlap >= needed))):
+    for i, j in zip(*(x.tolist() for x in np.nonzero(found))):
         a, b = int(left[i]), int(right[j])
         if root(a) != root(b):
             parent[root(a)] = root(b)
@@ -169,6 +175,22 @@ def linked(sets: list[np.ndarray], percent: int, left: np.ndarray, right: np.nda
     return edges
 
 
+def with_partner(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The sets of a block that may reach ``percent`` with another, judged by ``front_grams`` alone.
+
+    N-grams in both sets are in both fronts or behind the end of the shorter-reaching one, so
+    the overlap is at most that of the fronts and the longer rest.
+    """
+    group = group.drop_duplicates("digest").reset_index(drop=True)
+    own, sizes = group["own"].to_numpy(), group["size"].to_numpy()
+    left, right = (np.flatnonzero(own == group[c].iat[0]) for c in ("a", "b"))
+    rest = sizes - group["parts"].str.len().to_numpy()
+    needed = overlap_needed(sizes, percent, left, right) - np.maximum(rest[left][:, None], rest[right][None, :])
+    left, found = similar(group["parts"].tolist(), needed, left, right)
+    some = np.union1d(left[found.any(axis=1)], right[found.any(axis=0)])
+    return group.loc[some, ["head", "a", "b", "own", "digest"]]
+
+
 def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """One row per document with ``n_shingles`` and ``component_id``.
 
@@ -208,15 +230,27 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
     parts = sets.select("key", F.explode("parts").alias("part"))
     heads = written(parts.groupBy("part").agg(F.min("key").alias("head"), F.max("key").alias("top"))
                     .where(F.col("head") != F.col("top")).select("part", "head"), "heads")
-    members = written(parts.join(broadcast_if_small(heads), "part").select("head", "key").distinct().join(classes, "key"), "groups")
+    members = parts.join(broadcast_if_small(heads), "part").select("head", "key").distinct().join(classes, "key")
+    # A set's nearest sizes in the group tell whether any partner can be similar enough.
+    by_size = Window.partitionBy("head").orderBy("size")
+    fits = ((100 * F.lag("size").over(by_size) >= percent * F.col("size"))
+            | (100 * F.col("size") >= percent * F.lead("size").over(by_size)))
+    members = written(members.withColumn("_fits", fits).where("_fits").drop("_fits"), "groups")
     blocks = members.groupBy("head").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS)).cast("int").alias("blocks"))
     placed = (members.join(blocks, "head")
               .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("head", "digest", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+              .select("head", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "digest",
                       "first._doc", "first._body"))
-    wanted = broadcast_if_small(members.select("first._doc", "first._body").distinct())
+    if not by_parts:
+        fronts = sets.select("digest", "size", "parts").join(broadcast_if_small(
+            placed.select("digest").distinct()), "digest", "left_semi").dropDuplicates(["digest"])
+        kept = placed.select("head", "a", "b", "own", "digest")
+        partners = kept.join(fronts, "digest").groupBy("head", "a", "b").applyInPandas(
+            lambda group: with_partner(group, percent), kept.schema)
+        placed = written(partners.join(classes, "digest").select(*kept.columns, "first._doc", "first._body"), "partners")
+    wanted = broadcast_if_small(placed.select("_doc", "_body").distinct())
     texts = keyed.join(wanted, same_row(keyed, wanted), "left_semi")
     rows = placed.join(texts, same_row(placed, texts)).select("head", "a", "b", "own", "digest", "text")
 
