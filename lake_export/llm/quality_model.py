@@ -92,16 +92,13 @@ def fit(rows: DataFrame, n_features: int = 128, width: float = 3.0, ridge: float
 
     Three quarters of the rows fit the ridge regression, the rest calibrate it: their raw
     scores fall into ``bins`` equal steps, whose shares of label 1 are made monotone.
-    Without labelled rows every score is 0.5.
     """
-    size = len(rows.select("x").first()[0]) if rows.take(1) else 1
+    size = len(rows.select("x").first()[0])
     moments = rows.agg(F.count("*"), *(f(F.col("x")[i]) for f in (F.avg, F.stddev_pop) for i in range(size))).first()
     rng = np.random.default_rng(seed)
     flat = QualityModel(np.array(moments[1:size + 1], float), np.array(moments[size + 1:], float),
                         rng.normal(size=(size, n_features)) / width, rng.uniform(0, 2 * np.pi, n_features),
                         np.zeros(n_features + 1), np.array([0.0]), np.array([0.5]))
-    if not moments[0]:
-        return flat._replace(mean=np.zeros(size), scale=np.ones(size))
     model = flat._replace(scale=np.where(flat.scale > 1e-9, flat.scale, 1.0))
     squares, products = normal_equations(rows.where(F.pmod("fold", F.lit(4)) != 0), model)
     count = max(squares[-1, -1], 1.0)
@@ -128,17 +125,19 @@ def score_documents(docs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame
     share of label 1 among documents like it) and ``predicted`` (1 from 0.5 on). Only
     statistics of the text enter a score. Null texts count as empty and are scored; labels
     other than 0 and 1 and labels of unknown documents are ignored; several labels of one
-    document count as one, their rounded mean; each row of a repeated id is scored.
+    document count as one, their rounded mean; each row of a repeated id is scored. Without
+    any usable label every score is 0.5.
     """
     measured = written(docs.select("doc_id", *keep, features(document_counts("text")).alias("x")), "statistics")
     one = (labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
            .agg(F.round(F.avg("quality")).alias("y")))
     rows = measured.select("doc_id", "x").join(one, "doc_id").withColumn("fold", F.xxhash64("doc_id"))
-    model = fit(written(rows, "labelled"))
+    labelled = written(rows, "labelled")
+    model = None if labelled.isEmpty() else fit(labelled)
 
     @F.arrow_udf("double")
     def score(x: pa.Array) -> pa.Array:
         return pa.array(model.score(_matrix(x)))
 
-    return (measured.withColumn("score", score("x")).drop("x")
+    return (measured.withColumn("score", score("x") if model else F.lit(0.5)).drop("x")
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

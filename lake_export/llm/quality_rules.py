@@ -60,7 +60,7 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, good_share: float = 0.8,
         added = np.log(share[GOOD] / share[BAD])
         added[:, ABSTAIN] = 0.0
         before, good = good, 1 / (1 + np.exp(-(prior + np.einsum("prv,rv->p", votes, added))))
-        if np.abs(good - before).max() < 1e-9:
+        if np.abs(good - before).max(initial=0) < 1e-9:
             break
     return prior, added
 
