@@ -84,36 +84,32 @@ TRAIN_SALES_COLUMNS = [
 
 
 def _spec(name, folder, **kw) -> DatasetSpec:
-    return DatasetSpec(name=name, folder=folder, **kw)
+    return DatasetSpec(name=name, folder=folder, export_name=name, **kw)
 
 
 # Preset name -> how to read it. Names are case-sensitive.
 PRESETS: dict[str, DatasetSpec] = {
     "exchange_rates": _spec("exchange_rates", "exchange_rates.parquet", tier="warehouse",
-                            scan_key="conversion_date_date", pad_days=1,
-                            export_name="oracle.exchange_rates"),
+                            scan_key="conversion_date_date", pad_days=1),
     "invoices": _spec("invoices", "invoices.parquet", scan_key="created_at_date", pad_days=1,
-                      policy=TENANT, export_name="invoices"),
+                      policy=TENANT),
     "payments": _spec("payments", "payments.parquet", scan_key="created_at_date", pad_days=1,
-                      policy=TENANT, export_name="payments"),
+                      policy=TENANT),
     "payment_fees": _spec("payment_fees", "payment_fees.parquet", scan_key="created_at_date",
-                          pad_days=1, export_name="payment_fees"),
+                          pad_days=1),
     "fulfillment_mapping": _spec("fulfillment_mapping", "fulfillment_map.parquet",
-                                 policy=SNAPSHOT, export_name="fulfillment_mapping"),
+                                 policy=SNAPSHOT),
     "train_sales": _spec("train_sales", "train_sales.parquet", tier="warehouse",
-                         policy=SNAPSHOT, export_name="train_sales"),
+                         policy=SNAPSHOT),
     "delivery_items": _spec("delivery_items", "delivery_items.parquet",
                             scan_key="created_at_date", key_format="yyyyMMdd",
-                            schema_mode=MERGED, export_name="SALES_DELIVERY_ITEM"),
+                            schema_mode=MERGED),
     "refunds": _spec("refunds", "refunds.parquet", tier="warehouse", scan_key="refund_time_date",
-                     key_format="yyyy-MM-dd", pad_days=1, schema_mode=MERGED,
-                     export_name="pout.rwcv2"),
+                     key_format="yyyy-MM-dd", pad_days=1, schema_mode=MERGED),
     "aging_a": _spec("aging_a", "receivable_aging.parquet", scan_key="report_date", pad_days=1,
-                     schema_mode=DECLARED, schema=RECEIVABLE_AGING_SCHEMA,
-                     export_name="csf_receivable_aging"),
+                     schema_mode=DECLARED, schema=RECEIVABLE_AGING_SCHEMA),
     "aging_b": _spec("aging_b", "platform_aging.parquet", scan_key="report_date",
                      key_format="yyyyMMdd", pad_days=1, schema_mode=DRIFTING,
-                     export_name="plt_receivable_aging",
                      drift_targets={"outstanding_principal_amount_customer": "bigint"}),
 }
 
@@ -122,18 +118,16 @@ PRESETS: dict[str, DatasetSpec] = {
 # because a lake need not hold them. Four of them have files that disagree on column
 # types, so they are read with the drift-tolerant scan, widening drifting columns.
 REPORT_PRESETS: dict[str, DatasetSpec] = {
-    "report_a01": _spec("report_a01", "report_a01.parquet", scan_key="report_date",
-                        export_name="SLP_CSF01"),
+    "report_a01": _spec("report_a01", "report_a01.parquet", scan_key="report_date"),
     "report_a03": _spec("report_a03", "report_a03.parquet", tier="warehouse",
-                        scan_key="report_date_date", schema_mode=DRIFTING, export_name="SLP_CSF03"),
+                        scan_key="report_date_date", schema_mode=DRIFTING),
     "report_a07": _spec("report_a07", "report_a07.parquet", tier="warehouse",
-                        scan_key="report_date_date", schema_mode=DRIFTING, export_name="SLP_CSF07"),
+                        scan_key="report_date_date", schema_mode=DRIFTING),
     "report_b01": _spec("report_b01", "report_b01.parquet", scan_key="report_date",
-                        schema_mode=DRIFTING, export_name="SLP_PLUTUS_PLT01"),
+                        schema_mode=DRIFTING),
     "report_b03": _spec("report_b03", "report_b03.parquet", scan_key="report_date",
-                        schema_mode=DRIFTING, export_name="SLP_PLUTUS_PLT03"),
-    "report_b07": _spec("report_b07", "report_b07.parquet", scan_key="report_date",
-                        export_name="SLP_PLUTUS_PLT07"),
+                        schema_mode=DRIFTING),
+    "report_b07": _spec("report_b07", "report_b07.parquet", scan_key="report_date"),
 }
 
 # Table names of the presets' datasets, as reports label them.

@@ -20,10 +20,17 @@ def _json_path(path: str) -> str:
     return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
 
 
+_END = "#end"
+
+
 def parse_json(text: Column | str) -> Column:
     """Variant of a JSON text; NULL for invalid text, repeated keys, empty or NULL input."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    # The parser ignores what follows a complete value. Inside an array, such a rest moves or
+    # hides the end mark, which must be the second and last element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == _END) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def node_at(doc: Column, path: str) -> Column:
@@ -41,9 +48,15 @@ def node_kind(node: Column) -> Column:
 
 def _plain_double(node: Column) -> Column:
     """A JSON double as plain decimal text without trailing zeros (1e3 gives 1000)."""
-    fixed = F.try_variant_get(node, "$", "decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), "\\.$", "")
-    return F.coalesce(trimmed, F.try_variant_get(node, "$", "string"))
+    text = F.try_variant_get(node, "$", "double").cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d+)\.(\d*?)0*(?:E(-?\d+))?$", i)
+    digits, exponent = F.concat(part(2), part(3)), F.coalesce(F.try_to_number(part(4), F.lit("S99999")).cast("int"), F.lit(0))
+    # Where the point goes, counted from the first digit; zeros fill up to it on either side.
+    point = F.length(part(2)) + exponent
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
+    at = F.greatest(point, F.lit(1))
+    plain = F.concat(part(1), F.substring(padded, F.lit(1), at), F.lit("."), F.substring(padded, at + 1, F.length(padded)))
+    return F.when(digits != "", F.regexp_replace(plain, r"\.$", "")).otherwise(text)
 
 
 def scalar_text(doc: Column, path: str) -> Column:

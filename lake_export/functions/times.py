@@ -69,9 +69,13 @@ def audit_time_ranges(df: DataFrame, start_col: str, end_col: str, as_of: dt.dat
                        F.col(end_col).alias("_e_text"), s.alias("_s"), e.alias("_e"))
     ok = F.col("_s").isNotNull() & F.col("_e").isNotNull()
     limit = F.lit(as_of.astimezone(dt.timezone.utc))
+    # Instants hold microseconds; what the text says below that still counts.
+    finer = lambda text: F.col(text).rlike(r"\.\d{6}\d*[1-9]")
+    whole = lambda ts, text: is_whole_hour(F.col(ts)) & ~finer(text)
+    past = lambda ts, text: (F.col(ts) < limit) | (F.col(ts) == limit) & ~finer(text)
     flags = {
-        "whole_hour": is_whole_hour(F.col("_s")) & is_whole_hour(F.col("_e")),
-        "not_future": (F.col("_s") <= limit) & (F.col("_e") <= limit),
+        "whole_hour": whole("_s", "_s_text") & whole("_e", "_e_text"),
+        "not_future": past("_s", "_s_text") & past("_e", "_e_text"),
         "ordered": F.col("_s") <= F.col("_e"),
         "utc": is_utc_text(F.col("_s_text")) & is_utc_text(F.col("_e_text")),
     }

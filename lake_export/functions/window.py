@@ -28,7 +28,7 @@ def parse_instant(text: str | None) -> dt.datetime:
     """Parse one strict ISO-8601 zoned instant into an aware UTC datetime."""
     if text is None:
         raise WindowError("missing instant")
-    m = ISO_INSTANT.match(text)
+    m = ISO_INSTANT.fullmatch(text)
     if not m:
         raise WindowError(f"not an ISO zoned instant: {text!r}")
     year, month, day, hour, minute, second = (int(m.group(i)) for i in range(1, 7))
@@ -56,7 +56,7 @@ def is_whole_hour(instant: dt.datetime, text: str | None = None) -> bool:
     if instant.minute or instant.second or instant.microsecond:
         return False
     if text is not None:
-        m = ISO_INSTANT.match(text)
+        m = ISO_INSTANT.fullmatch(text)
         frac = (m.group(7) or "") if m else ""
         if frac.strip(".0"):
             return False

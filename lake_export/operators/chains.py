@@ -21,8 +21,7 @@ from ..session import cut_lineage
 _SMALL = 2_000_000
 
 
-def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "retry_of",
-                   max_rounds: int = 64) -> DataFrame:
+def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "retry_of") -> DataFrame:
     """``(node, parent)`` pairs to ``node, root_<node>, depth, broken``.
 
     A walk follows ``parent`` until an attempt whose parent is NULL (``broken`` false)
@@ -43,12 +42,8 @@ def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "re
         F.col("p").isNotNull().alias("broken")))]
     active = cut_lineage(classified.where(F.col("p").isNotNull() & F.col("k").isNotNull())
                          .select("u", F.col("p").alias("ptr"), F.lit(1).cast("long").alias("dist")))
-    rounds = 0
     n_active = active.count()
     while n_active > 0:
-        if rounds == max_rounds:
-            raise RuntimeError(f"retry chains did not resolve within {max_rounds} rounds")
-        rounds += 1
         finished = reduce(DataFrame.unionByName, done_parts).select(
             F.col("u").alias("ptr"), F.col("root").alias("r"), F.col("depth").alias("d"),
             F.col("broken").alias("b"))

@@ -78,20 +78,23 @@ def export_window(df: DataFrame, window: TimeWindow | None, replace_key: str | N
     run_id = run_id or uuid.uuid4().hex[:12]
     spark = df.sparkSession
     before, after = Observation("rows_before"), Observation("rows_after")
+    # The ledger's counts are taken behind the shuffle into the writer: a map stage that runs
+    # again after a lost executor would count its rows twice.
+    gathered = (lambda df: df.repartition(1)) if single_file and not staged else (lambda df: df)
     scanned = df.observe(before, F.count(F.lit(1)).alias("n"))
     if window is not None and replace_key is not None:
         key_type = df.schema[replace_key].dataType
         exported = scans.filter_window(scanned, window, replace_key, key_format=key_format)
         key_text = day_key_text(replace_key, key_type, key_format)
-        exported = exported.observe(after, F.count(F.lit(1)).alias("n"),
+        exported = gathered(exported).observe(after, F.count(F.lit(1)).alias("n"),
                                     F.min(key_text).alias("lo"), F.max(key_text).alias("hi"))
     else:
-        exported = scanned.observe(after, F.count(F.lit(1)).alias("n"),
+        exported = gathered(scanned).observe(after, F.count(F.lit(1)).alias("n"),
                                    F.lit(None).cast("string").alias("lo"),
                                    F.lit(None).cast("string").alias("hi"))
     folder = run_folder(target, window, file_name, run_id)
     if single_file:
-        csv_file = files.write_single_csv(exported, folder, csv_dialect, staged=staged)
+        csv_file = files.write_single_csv(exported, folder, csv_dialect, staged=staged, gathered=not staged)
     else:
         files.write_csv(exported, folder, csv_dialect, single_file=False)
         csv_file = folder

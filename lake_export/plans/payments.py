@@ -197,7 +197,7 @@ def payments_upsert(spark: SparkSession, root: str, target: str | None = None) -
 def invoice_receivable_aging(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Open invoice balances as of a day, in the aging buckets of the loan snapshots.
 
-    An invoice is open when its amount is known and its captured payments (current
+    An invoice is open when it is neither void nor expired, its amount is known and its captured payments (current
     state, as in the reconciliation) fall short of it. Days past due are ``as_of``
     minus the UTC day of ``due_at``; invoices not yet due are ``Current`` and those
     without a due date form a NULL bucket. One row per bucket and currency (trimmed,
@@ -205,7 +205,9 @@ def invoice_receivable_aging(spark: SparkSession, root: str, as_of: dt.date = dt
     """
     from .aging import dpd_bucket
 
-    open_ = _reconciled(spark, root, ["currency", "due_at"]).where(F.col("outcome").isin("unpaid", "under"))
+    open_ = _reconciled(spark, root, ["currency", "due_at", "status"]).where(
+        F.col("outcome").isin("unpaid", "under")
+        & ~F.coalesce(normalized("status").isin("VOID", "EXPIRED"), F.lit(False)))
     # Unknown due dates stay unbucketed (greatest() would skip the NULL).
     dpd = F.when(F.col("due_at").isNotNull(),
                  F.greatest(F.datediff(F.lit(as_of), utc_date(F.col("due_at"))), F.lit(0)))

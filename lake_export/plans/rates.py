@@ -40,9 +40,9 @@ def exchange_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
 
     Codes are trimmed and upper-cased. The corrected rate is the one with the latest
     ``last_update_date`` (then the highest ``rate_id``), as the daily rate table uses;
-    the superseded rate is the earliest entry's.
+    the superseded rate is the earliest entry's. Entries without a rate correct nothing.
     """
-    rates = table(spark, root, "exchange_rates")
+    rates = table(spark, root, "exchange_rates").where(F.col("conversion_rate").isNotNull())
     day_type = rates.schema["conversion_date_date"].dataType
     keyed = rates.select(normalized("from_currency").alias("from_currency"),
                          normalized("to_currency").alias("to_currency"), "conversion_type",

@@ -10,7 +10,8 @@ WITH c AS (SELECT * FROM payments
                        THEN greatest(datediff('day', (i.due_at AT TIME ZONE 'UTC')::DATE, DATE '2024-03-31'), 0)
                   END AS dpd
            FROM invoices i LEFT JOIN a ON i.invoice_id = a.invoice_id
-           WHERE i.amount IS NOT NULL AND (coalesce(a.caps, 0) = 0 OR coalesce(a.cap, 0) < i.amount))
+           WHERE i.amount IS NOT NULL AND coalesce(upper(trim(i.status)) NOT IN ('VOID', 'EXPIRED'), true)
+             AND (coalesce(a.caps, 0) = 0 OR coalesce(a.cap, 0) < i.amount))
 SELECT CASE WHEN dpd IS NULL THEN NULL WHEN dpd <= 0 THEN 'Current' WHEN dpd <= 30 THEN '1-30'
             WHEN dpd <= 60 THEN '31-60' WHEN dpd <= 90 THEN '61-90' ELSE '>90' END AS bucket,
        currency, count(*) AS invoices, sum(outstanding)::DECIMAL(28, 2) AS outstanding_amount

@@ -113,13 +113,14 @@ def _delete_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "default",
-                     staged: bool = False) -> str:
+                     staged: bool = False, gathered: bool = False) -> str:
     """Write exactly one headed CSV file into ``path`` and return that file's path.
 
     With ``staged`` the rows are first written as Parquet in parallel to a fresh
     sibling folder, and the single CSV is written from that copy, so a retried writer
     task re-reads the staged files instead of recomputing ``df``; the staging folder
-    is removed once the CSV is in place. Raises when the folder does not hold exactly
+    is removed once the CSV is in place. ``gathered`` says that ``df`` has a single
+    partition already, so no further shuffle is needed. Raises when the folder does not hold exactly
     one CSV file afterwards.
     """
     spark = df.sparkSession
@@ -131,7 +132,7 @@ def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "
         finally:
             _delete_own_folder(spark, staging)
     else:
-        write_csv(df, path, csv_dialect, single_file=True)
+        write_csv(df, path, csv_dialect, single_file=not gathered)
     found = csv_files(spark, path)
     if len(found) != 1:
         raise RuntimeError(f"expected one CSV file in {path}, found {len(found)}")

@@ -17,15 +17,16 @@ AS_OF = dt.datetime(2024, 4, 1, tzinfo=UTC)
 
 def test_whole_hours():
     with pytest.raises(WindowError):
-        TimeWindow.parse("2019-02-01T01:02:03Z", "2019-02-01T02:00:00Z", AS_OF)
-    w = TimeWindow.parse("2019-02-01T01:00:00Z", "2019-02-01T01:00:00Z", AS_OF)
-    assert w.first_day == w.last_day == dt.date(2019, 2, 1)
+        TimeWindow.parse("2023-12-31T22:30:00Z", "2023-12-31T23:00:00Z", AS_OF)
+    w = TimeWindow.parse("2023-12-31T23:00:00Z", "2024-01-01T00:00:00Z", AS_OF)
+    assert (w.first_day, w.last_day) == (dt.date(2023, 12, 31), dt.date(2024, 1, 1))
 
 
 @pytest.mark.parametrize("start,end", [
-    ("2019-05-28", "2019-06-01T00:00:00Z"), ("2019-05-28T00:00:00Z", "2019-05-28"),
-    ("3000-01-01T00:00:00Z", "3000-01-02T00:00:00Z"), ("2019-07-20T00:00:00Z", "2019-07-19T00:00:00Z"),
-    (" 2019-05-28T00:00:00Z", "2019-06-01T00:00:00Z"), ("2019-02-30T00:00:00Z", "2019-03-01T00:00:00Z"),
+    ("2024-01-05", "2024-01-06T00:00:00Z"), ("2024-01-05T00:00:00Z", "2024-01-06"),  # no time of day
+    ("2024-04-01T01:00:00Z", "2024-04-01T02:00:00Z"),  # after the day of the run
+    ("2024-01-06T01:00:00Z", "2024-01-06T00:00:00Z"),  # ends before it starts
+    ("2024-01-05T00:00:00Z\n", "2024-01-06T00:00:00Z"), ("2023-02-29T00:00:00Z", "2023-03-01T00:00:00Z"),
 ])
 def test_rejected_windows(start, end):
     with pytest.raises(WindowError):
