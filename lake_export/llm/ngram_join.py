@@ -67,14 +67,15 @@ def size_classes(percent: int) -> tuple[list[int], list[int]]:
 def front_grams(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """The first n-grams of a set, as many as similar sets can't all miss.
 
-    The order is by hash, with ``common`` n-grams last, so few unrelated texts meet.
+    The order is by hash, with ``common`` n-grams last, so few unrelated texts meet. The top
+    bit of a returned value marks a common n-gram: numeric order is that common order.
     """
     count = len(grams) - -(-percent * len(grams) // 100) + 1
+    placed = grams >> np.uint64(1)
     if len(common) and len(grams):
         places = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        frequent = common[places] == grams
-        grams = np.concatenate([grams[~frequent], grams[frequent]])
-    return grams[:count]
+        placed |= (common[places] == grams).astype(np.uint64) << np.uint64(63)
+    return np.sort(placed)[:count]
 
 
 def common_grams(docs: DataFrame, n: int, sample: int = 10_000, most: int = 1_000_000) -> np.ndarray:
@@ -175,18 +176,33 @@ def linked(sets: list[np.ndarray], percent: int, left: np.ndarray, right: np.nda
     return edges
 
 
+def beyond_fronts(fronts: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The most n-grams that two sets can share behind the end of the front that ends first."""
+    ends = np.array([front[-1] for front in fronts])
+
+    def rest(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.stack([sizes[i] - np.searchsorted(fronts[i], ends[other]) for i in own])
+
+    return np.minimum(rest(left, right), rest(right, left).T)
+
+
 def with_partner(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """The sets of a block that may reach ``percent`` with another, judged by ``front_grams`` alone.
 
-    N-grams in both sets are in both fronts or behind the end of the shorter-reaching one, so
-    the overlap is at most that of the fronts and the longer rest.
+    Up to the end of the front that ends first, both fronts hold all that the sets share.
+    Behind it they share at most what the one with less left still has. ``parts`` holds the
+    upper half of each hash; where that makes n-grams of a set equal, as many more may be shared.
     """
     group = group.drop_duplicates("digest").reset_index(drop=True)
     own, sizes = group["own"].to_numpy(), group["size"].to_numpy()
     left, right = (np.flatnonzero(own == group[c].iat[0]) for c in ("a", "b"))
-    rest = sizes - group["parts"].str.len().to_numpy()
-    needed = overlap_needed(sizes, percent, left, right) - np.maximum(rest[left][:, None], rest[right][None, :])
-    left, found = similar(group["parts"].tolist(), needed, left, right)
+    if not len(left) or not len(right):
+        return group.loc[[], ["head", "a", "b", "own", "digest"]]
+    fronts = [np.asarray(front, np.int32).view(np.uint32) for front in group["parts"]]
+    equal = np.array([len(front) - len(np.unique(front)) for front in fronts])
+    needed = (overlap_needed(sizes, percent, left, right) - beyond_fronts(fronts, sizes, left, right)
+              - np.minimum(equal[left][:, None], equal[right][None, :]))
+    left, found = similar(fronts, needed, left, right)
     some = np.union1d(left[found.any(axis=1)], right[found.any(axis=0)])
     return group.loc[some, ["head", "a", "b", "own", "digest"]]
 
@@ -244,7 +260,8 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
               .select("head", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "digest",
                       "first._doc", "first._body"))
     if not by_parts:
-        fronts = sets.select("digest", "size", "parts").join(broadcast_if_small(
+        halves = F.transform("parts", lambda part: F.shiftright(part, 32).cast("int")).alias("parts")
+        fronts = sets.select("digest", "size", halves).join(broadcast_if_small(
             placed.select("digest").distinct()), "digest", "left_semi").dropDuplicates(["digest"])
         kept = placed.select("head", "a", "b", "own", "digest")
         partners = kept.join(fronts, "digest").groupBy("head", "a", "b").applyInPandas(
