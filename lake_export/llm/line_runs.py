@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from .texts import LOWER, SPACES, UPPER, row_key, same_row, written
+from .texts import LOWER, SPACES, UPPER, row_key, written
 
 #: The id of a document without one: below every real id.
 NO_ID = -(2**63)
@@ -70,29 +70,33 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     are replaced). A null text counts as one empty line and comes back empty; a document
     whose lines all go keeps its row with an empty text; a null id ranks below all others.
 
-    Only hashes and line numbers are shuffled by line; the texts meet their kept line
-    numbers in one join.
+    Only hashes and line numbers of long lines are shuffled by line; the texts meet the
+    numbers of those that stay in one join.
     """
     spark = docs.sparkSession
+    keyed = row_key(docs).withColumn("_doc", F.coalesce("_doc", F.lit(NO_ID)))
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    keyed = row_key(docs)
-    bare = F.btrim("line", F.lit(SPACES))
-    key = F.when(F.char_length(bare) >= min_chars, F.translate(bare, UPPER, LOWER))
-    found = written(
-        keyed.select("_doc", "_body", F.posexplode(lines).alias("pos", "line")).withColumn("key", key)
-        .select("_doc", "_body", "pos", F.coalesce("_doc", F.lit(NO_ID)).alias("doc"),
-                F.when(F.col("key").isNotNull(), F.xxhash64("key")).alias("h1"),
-                F.when(F.col("key").isNotNull(), F.xxhash64(F.lit(1), "key")).alias("h2")), "line_hashes")
-    long_lines = found.where(F.col("h1").isNotNull())
+
+    def is_long(line: Column) -> Column:
+        return F.char_length(F.btrim(line, F.lit(SPACES))) >= min_chars
+
+    key = F.translate(F.btrim("line", F.lit(SPACES)), UPPER, LOWER)
+    long_lines = written(
+        keyed.select("_doc", "_body", F.posexplode(lines).alias("pos", "line")).where(is_long(F.col("line")))
+        .select(F.col("_doc").alias("doc"), F.col("_body").alias("body"), "pos",
+                F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")), "line_hashes")
     runs = LineRuns(spark)
     for batch in range(batches):
         runs.add(long_lines.where(F.pmod(F.xxhash64("doc"), F.lit(batches)) == batch))
-    columns = ["_doc", "_body", "pos"]
-    kept = (runs.without_repeated(long_lines, min_docs).select(*columns)
-            .unionByName(found.where(F.col("h1").isNull()).select(*columns))
-            .groupBy("_doc", "_body").agg(F.array_sort(F.collect_set("pos")).alias("_kept")))
-    joined = keyed.join(kept, same_row(keyed, kept), "left").select(*[keyed[c] for c in docs.columns], "_kept")
-    rest = F.transform(F.coalesce("_kept", F.array().cast("array<int>")), lambda p: F.get("_lines", p))
+    # Single rows are smaller than partly collected sets, so they move before they are grouped.
+    kept = (runs.without_repeated(long_lines, min_docs).select("doc", "body", "pos").repartition("doc", "body")
+            .groupBy("doc", "body").agg(F.collect_set("pos").alias("_kept")))
+    joined = keyed.join(kept, (F.col("_doc") == F.col("doc")) & (F.col("_body") == F.col("body")), "left").select(
+        *[keyed[c] for c in docs.columns], "_kept")
+    numbers = F.sequence(F.lit(0), F.size("_lines") - 1)
+    long_numbers = F.filter(numbers, lambda p: is_long(F.get("_lines", p)))
+    dropped = F.array_except(long_numbers, F.coalesce("_kept", F.array().cast("array<int>")))
+    rest = F.transform(F.array_except(numbers, dropped), lambda p: F.get("_lines", p))
     return (joined.withColumn("_lines", lines)
             .withColumns({"n_lines": F.size("_lines").cast("long"), "_rest": rest})
             .withColumns({"n_dropped": F.col("n_lines") - F.size("_rest"), "text": F.array_join("_rest", "\n")})
