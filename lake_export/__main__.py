@@ -29,11 +29,15 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--dest", required=True, help="destination root for CSV folders and the manifest")
     e.add_argument("--replace-key", default=None, help="filter column; defaults to the scan key")
     e.add_argument("--run-id", default=None)
+    e.add_argument("--schema", default="lake", help="destination schema, recorded in the manifest")
+    e.add_argument("--table", default=None, help="destination table; defaults to the dataset's own name")
     e.add_argument("--dialect", default="default", choices=["default", "lossless"])
     r = sub.add_parser("requests", help="run a table of export requests")
     r.add_argument("--lake", required=True)
     r.add_argument("--requests", required=True, help="Parquet table of export requests")
     r.add_argument("--dest", required=True)
+    for command in (e, r):
+        command.add_argument("--warehouse", default=None, help="root of warehouse datasets, if not the lake's")
     r.add_argument("--as-of", default=None, help="instant that counts as now (default: now)")
     return p
 
@@ -44,12 +48,14 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.getOrCreate()
+    roots = {"lake": args.lake, "warehouse": args.warehouse or args.lake}
     if args.command == "export":
         from .plans.export import export_dataset
 
         window = TimeWindow.parse(args.start, args.end)
-        res = export_dataset(spark, args.lake, args.dataset, window, args.dest, run_id=args.run_id,
-                             replace_key=args.replace_key, csv_dialect=args.dialect)
+        res = export_dataset(spark, roots, args.dataset, window, args.dest, run_id=args.run_id,
+                             replace_key=args.replace_key, csv_dialect=args.dialect,
+                             schema_name=args.schema, table_name=args.table)
         print(json.dumps({"folder": res.folder, "csv_file": res.csv_file, "rows_before": res.rows_before,
                           "rows_after": res.rows_after, "min_key": res.min_key, "max_key": res.max_key}))
         return 0
@@ -60,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         from .functions.window import parse_instant
 
         as_of = parse_instant(args.as_of)
-    out = run_request_batch(spark, args.lake, spark.read.parquet(args.requests), args.dest, as_of=as_of)
+    out = run_request_batch(spark, roots, spark.read.parquet(args.requests), args.dest, as_of=as_of)
     summary = out.groupBy("reason").count().collect()
     print(json.dumps({(r["reason"] or "exported"): r["count"] for r in summary}))
     return 0

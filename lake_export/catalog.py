@@ -8,6 +8,7 @@ schema is obtained, and its scan policy (see :mod:`lake_export.sources.scans`).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -148,9 +149,10 @@ def preset(name: str, include_reports: bool = False) -> DatasetSpec:
         raise KeyError(f"unknown dataset preset {name!r}; known: {sorted(known)}") from None
 
 
-def dataset_path(root: str, spec: DatasetSpec) -> str:
-    """Path of a preset's dataset folder under a lake root."""
-    return f"{root.rstrip('/')}/{spec.folder}"
+def dataset_path(root: str | Mapping[str, str], spec: DatasetSpec) -> str:
+    """Path of a preset's dataset folder; ``root`` is one folder for all, or one by storage tier."""
+    folder = root if isinstance(root, str) else root[spec.tier]
+    return f"{folder.rstrip('/')}/{spec.folder}"
 
 
 def table_path(root: str, table: str) -> str:

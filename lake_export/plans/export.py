@@ -9,7 +9,6 @@ that the filter still reaches the Parquet scan.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -111,16 +110,18 @@ def export_window(df: DataFrame, window: TimeWindow | None, replace_key: str | N
 
 def export_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow | None,
                    target_root: str, *, run_id: str | None = None, replace_key: str | None = None,
-                   csv_dialect: str = "default", schema_name: str = "lake") -> ExportResult:
+                   csv_dialect: str = "default", schema_name: str = "lake",
+                   table_name: str | None = None) -> ExportResult:
     """Resolve a preset by name to its scan, then export the window from it.
 
     The replace key defaults to the preset's scan key; undated presets export all rows.
+    ``root`` may name one folder by storage tier. ``table_name`` defaults to the dataset's own.
     """
     spec = catalog.preset(name, include_reports=True)
     df = scans.load_dataset(spark, root, name, window if spec.dated else None)
     key = (replace_key or spec.scan_key) if spec.dated else None
     key_format = spec.key_format if key == spec.scan_key else None
-    target = ExportTarget(target_root, schema_name, catalog.TABLE_NAMES.get(name, name))
+    target = ExportTarget(target_root, schema_name, table_name or catalog.TABLE_NAMES.get(name, name))
     return export_window(df, window if spec.dated else None, key, target,
                          file_name=spec.export_name or name,
                          source_path=catalog.dataset_path(root, spec), run_id=run_id,
@@ -146,8 +147,3 @@ def export_presets(spark: SparkSession, root: str, names: list[str], window: Tim
 def exported_rows(spark: SparkSession, result: ExportResult, schema, csv_dialect: str) -> DataFrame:
     """The rows of an export, read back from its single CSV file with the source schema."""
     return files.read_csv(spark, result.folder, schema, csv_dialect, require_single=True)
-
-
-def default_as_of() -> dt.datetime:
-    """The current instant, the default "now" of window validation."""
-    return dt.datetime.now(dt.timezone.utc)

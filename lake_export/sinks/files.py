@@ -5,9 +5,9 @@ CSV dialects:
 * ``default`` - headed CSV with Spark's defaults: NULL is a bare empty field, an
   empty string is ``""``, outer spaces are trimmed, quotes are escaped with a
   backslash, timestamps keep milliseconds. Both NULL and empty text read back NULL.
-* ``lossless`` - NULL is written as ``\\N``, quotes are doubled, outer spaces are
-  kept, timestamps keep microseconds; read back with the same dialect and schema,
-  every value returns unchanged.
+* ``lossless`` - NULL is written as ``\\N``, text that starts with a backslash gets a
+  second one, quotes are doubled, outer spaces are kept, timestamps keep microseconds;
+  read back by :func:`read_csv` with the same schema, every value returns unchanged.
 
 Nested columns are written as JSON text, since CSV has no nested values.
 """
@@ -15,9 +15,10 @@ Nested columns are written as JSON text, since CSV has no nested values.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +70,12 @@ def flatten_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _change_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Apply ``change`` to the text columns."""
+    columns = [(f, F.col(f"`{f.name}`")) for f in df.schema.fields]
+    return df.select(*[(change(c) if isinstance(f.dataType, T.StringType) else c).alias(f.name) for f, c in columns])
+
+
 def write_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "default",
               single_file: bool = True) -> None:
     """Headed CSV into ``path``, replacing it.
@@ -79,6 +86,8 @@ def write_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "default
     """
     d = dialect(csv_dialect)
     out = flatten_for_csv(df)
+    if d is LOSSLESS:
+        out = _change_text(out, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
     if single_file:
         out = out.repartition(1)
     out.write.mode("overwrite").options(**d.write_options).csv(path)
@@ -96,7 +105,7 @@ def csv_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def copy_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file through Hadoop's file system (a server-side copy on object stores)."""
+    """Copy one small file; its content passes through the calling process."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src_path, dst_path = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
@@ -147,4 +156,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
         if len(files) != 1:
             raise RuntimeError(f"expected one CSV file in {path}, found {len(files)}")
     d = dialect(csv_dialect)
-    return spark.read.schema(schema).options(**d.read_options).csv(path)
+    rows = spark.read.schema(schema).options(**d.read_options).csv(path)
+    return _change_text(rows, lambda c: F.regexp_replace(c, r"^\\", "")) if d is LOSSLESS else rows

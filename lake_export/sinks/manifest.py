@@ -70,23 +70,3 @@ def read_manifest(spark: SparkSession, ledger_path: str) -> DataFrame:
     if not fs.exists(hpath):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     return spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger_path)
-
-
-def summarize_export(df: DataFrame, key: str | None, key_text, **fields) -> DataFrame:
-    """One hand-off row summarising an exported frame: row count and key range.
-
-    ``key_text`` renders the key as ``yyyyMMdd`` text; ``fields`` fill the other
-    manifest columns as literals.
-    """
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    if key is None:
-        aggs += [F.lit(None).cast("string").alias("min_key"), F.lit(None).cast("string").alias("max_key")]
-    else:
-        aggs += [F.min(key_text).alias("min_key"), F.max(key_text).alias("max_key")]
-    stats = df.agg(*aggs)
-    lits = {name: F.lit(fields.get(name)).cast(MANIFEST_SCHEMA[name].dataType)
-            for name in MANIFEST_SCHEMA.fieldNames()
-            if name not in ("row_count", "min_key", "max_key", "status")}
-    return stats.select(*[lits[n] if n in lits else (F.lit(UNPROCESSED).alias("status") if n == "status"
-                          else F.col(n)) for n in MANIFEST_SCHEMA.fieldNames()]) \
-                .toDF(*MANIFEST_SCHEMA.fieldNames())

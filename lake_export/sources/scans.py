@@ -110,11 +110,12 @@ def filter_tenant(df: DataFrame, tenant: str, column: str = "tenant_id") -> Data
 
 
 def read_spec(spark: SparkSession, root: str, spec: DatasetSpec,
-              days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+              days: tuple[dt.date, dt.date] | None = None, keep: str | None = None) -> DataFrame:
     """The dataset of a preset, with the preset's schema mode.
 
     ``days`` lets the type-drift reader skip folders outside the range before it reads
     any footer; other modes leave pruning to Spark's own partition filters.
+    ``keep`` names a column to read even if the preset's declared schema leaves it out.
     """
     path = catalog.dataset_path(root, spec)
     if spec.schema_mode == catalog.DRIFTING:
@@ -122,7 +123,7 @@ def read_spec(spark: SparkSession, root: str, spec: DatasetSpec,
         window = (spec.scan_key, days[0], days[1], spec.key_format) if days and spec.scan_key else None
         return scan_drift_tolerant(spark, path, spec.drift_targets or None, partition_days=window)
     if spec.schema_mode == catalog.DECLARED:
-        return scan_declared(spark, path, spec.schema, keep=[spec.scan_key] if spec.scan_key else None)
+        return scan_declared(spark, path, spec.schema, keep=[c for c in dict.fromkeys((spec.scan_key, keep)) if c])
     return scan_all(spark, path, merge_schema=spec.schema_mode == catalog.MERGED)
 
 

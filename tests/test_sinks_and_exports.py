@@ -254,3 +254,36 @@ def test_staged_export_counts_like_a_direct_one(spark):
     staged, direct = (export_window(df, _window(), "booked_on", target, file_name=f"staged_{s}", source_path="src", staged=s)
                       for s in (True, False))
     assert (staged.rows_before, staged.rows_after) == (direct.rows_before, direct.rows_after) == (100, 32)
+
+
+def test_lossless_keeps_text_like_the_null_marker(spark):
+    from lake_export.sinks import files
+
+    path = run_dir(spark, "test_null_marker")
+    rows = [(1, "\\N"), (2, None), (3, "\\\\N"), (4, "\\"), (5, ""), (6, "a\\N")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    files.write_csv(df, path, "lossless")
+    assert sorted(tuple(r) for r in files.read_csv(spark, path, df.schema, "lossless").collect()) == rows
+
+
+def test_datasets_from_two_roots(spark, sf):
+    from lake_export.functions.window import TimeWindow
+    from lake_export.plans.export import export_dataset
+
+    roots = {tier: run_dir(spark, f"test_root_{tier}") for tier in ("lake", "warehouse")}
+    for tier, name in (("lake", "invoices"), ("warehouse", "exchange_rates")):
+        spark.read.parquet(f"{sf}/{name}.parquet").write.parquet(f"{roots[tier]}/{name}.parquet")
+    window = TimeWindow.parse("2024-01-10T00:00:00Z", "2024-01-12T00:00:00Z")
+    dest = run_dir(spark, "test_two_roots")
+    for name in ("invoices", "exchange_rates"):
+        res = export_dataset(spark, roots, name, window, dest, schema_name="finance", table_name=f"{name}_in")
+        assert res.rows_after > 0 and f"/finance/{name}_in/" in res.folder
+
+
+def test_quarantine_keeps_readable_rows(spark, sf):
+    from lake_export.plans.quality import quarantine_unparseable_times
+
+    path = run_dir(spark, "test_quarantine")
+    bad = quarantine_unparseable_times(spark, sf, path, datasets=("invoices",)).count()
+    readable = spark.read.parquet(f"{path}/readable/invoices").count()
+    assert readable + bad == spark.read.parquet(f"{sf}/invoices.parquet").count()
