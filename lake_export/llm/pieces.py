@@ -36,6 +36,7 @@ class Pieces(NamedTuple):
     texts: list[bytes]
     byte_ids: np.ndarray
     longest: int
+    units: re.Pattern
 
 
 def build_trie(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,6 +77,26 @@ def build_trie(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return base, check, piece
 
 
+def unit_pattern(words: list[bytes]) -> re.Pattern:
+    """Matches the units that a text can be cut into without cutting any piece of ``words``.
+
+    A unit is a run of spaces with the word after it. ASCII marks that no piece joins to the
+    letter before them open a unit of their own, and marks without longer pieces stand alone,
+    so "end", "end." and "end," share the work for "end".
+    """
+    joined = {pair for w in words for pair in zip(w.replace(MARK, b" "), w.replace(MARK, b" ")[1:])}
+    marks = {b for b in range(128) if not bytes([b]).isalnum()} - {ord(" ")}
+    alone = marks - {b for pair in joined for b in pair}
+    tied = {a for a, b in joined if b in marks} - marks - {ord(" ")}
+
+    def any_of(found: set[int]) -> bytes:
+        return b"".join(b"\\x%02x" % b for b in sorted(found)) or rb"\xff"  # a byte that no text has
+
+    opened = b"[%s]+[^ %s]*" % (any_of(marks - alone), any_of(marks))
+    return re.compile(b" *(?:[%s]+|%s|[^ %s]+)(?:(?<=[%s])%s)*| +" % (
+        any_of(alone), opened, any_of(marks), any_of(tied), opened))
+
+
 def load_pieces(path: str) -> Pieces:
     """Read the vocabulary of a SentencePiece model with byte pieces.
 
@@ -103,11 +124,10 @@ def load_pieces(path: str) -> Pieces:
     others = np.ones(len(texts), bool)
     others[plain] = False
     scores[others] = scores[plain].min() - UNKNOWN_PENALTY
-    return Pieces(*trie, scores, shown, byte_ids, max(len(texts[i]) for i in plain))
+    words = [texts[i] for i in plain]
+    return Pieces(*trie, scores, shown, byte_ids, max(map(len, words)), unit_pattern(words))
 
 
-#: A run of spaces with the word after it: no piece reaches beyond one.
-UNITS = re.compile(rb" *[^ ]+| +")
 #: Stands for a marker character that a text itself contains; no UTF-8 text has this byte.
 OWN_MARK = b"\xf8"
 #: Bytes of the character that starts with a given byte.
@@ -115,8 +135,8 @@ CHAR_BYTES = np.array([1] * 0xC0 + [2] * 0x20 + [3] * 0x10 + [4] * 8 + [1] * 8,
 UNKNOWN = -2
 
 
-def best_paths(units: list[bytes], pieces: Pieces) -> list[list[int]]:
-    """The ids of the highest-scoring split of each unit, all units searched side by side.
+def best_paths(units: list[bytes], pieces: Pieces) -> list[bytes]:
+    """The packed ids of the highest-scoring split of each unit, all units searched side by side.
 
     ``best[i]`` holds, for each unit, the best score of a split that ends at byte ``i``.
     From every byte, all units walk the trie together and improve the ends they reach.
@@ -154,24 +174,37 @@ def best_paths(units: list[bytes], pieces: Pieces) -> list[list[int]]:
         more = score > best[start + width, to]
         to, width = to[more], width[more]
         best[start + width, to], last[start + width, to], step[start + width, to] = score[more], UNKNOWN, width
-    paths = []
-    for unit, end, ids, steps in zip(units, lengths.tolist(), last.T.tolist(), step.T.tolist()):
-        path: list[int] = []
-        while end:
-            start = end - steps[end]
-            if ids[end] == UNKNOWN:
-                char = unit[start:end].replace(OWN_MARK, MARK)
-                path += pieces.byte_ids[list(reversed(char))].tolist()
-            else:
-                path.append(ids[end])
-            end = start
-        paths.append(path[::-1])
+    at, end, found = np.arange(len(units)), lengths, []
+    while len(at):
+        found.append((at, last[end, at]))
+        end = end - step[end, at]
+        at, end = at[end > 0], end[end > 0]
+    rows, ids = (np.concatenate(x) for x in zip(*reversed(found)))
+    packed = ids[np.argsort(rows, kind="stable")].tobytes()
+    ends = (4 * np.cumsum(np.bincount(rows))).tolist()
+    paths = [packed[i:j] for i, j in zip([0, *ends], ends)]
+    for i in np.unique(rows[ids == UNKNOWN]).tolist():
+        paths[i] = path_with_bytes(units[i], last[:, i].tolist(), step[:, i].tolist(), pieces)
     return paths
 
 
+def path_with_bytes(unit: bytes, ids: list[int], steps: list[int], pieces: Pieces) -> bytes:
+    """The packed ids of a unit that has characters without a piece."""
+    path, end = [], len(unit)
+    while end:
+        start = end - steps[end]
+        if ids[end] == UNKNOWN:
+            char = unit[start:end].replace(OWN_MARK, MARK)
+            path += pieces.byte_ids[list(reversed(char))].tolist()
+        else:
+            path.append(ids[end])
+        end = start
+    return np.array(path[::-1], np.int32).tobytes()
+
+
 def encode_texts(texts: list[bytes], pieces: Pieces, known: dict[bytes, bytes]) -> list[np.ndarray]:
     """Ids of each text. ``known`` remembers units as packed ids and is emptied when full."""
-    split = [UNITS.findall(b" " + t.replace(MARK, OWN_MARK)) if t else [] for t in texts]
+    split = [pieces.units.findall(b" " + t.replace(MARK, OWN_MARK)) if t else [] for t in texts]
     new = sorted({u for units in split for u in units}.difference(known), key=len)
     if len(known) + len(new) > REMEMBERED:
         known.clear()
@@ -182,15 +215,14 @@ def encode_texts(texts: list[bytes], pieces: Pieces, known: dict[bytes, bytes])
         while stop < len(new) and stop - start < 20_000 and len(new[stop]) <= len(new[start]) + 8:
             stop += 1
         marked = [u.replace(b" ", MARK) for u in new[start:stop]]
-        for unit, ids in zip(new[start:stop], best_paths(marked, pieces)):
-            known[unit] = np.array(ids, np.int32).tobytes()
+        known.update(zip(new[start:stop], best_paths(marked, pieces)))
         start = stop
     return [np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32) for units in split]
 
 
 def decode_ids(ids: list[int], pieces: Pieces) -> str:
     """The text of a list of ids, without the space that encoding puts in front."""
-    return b"".join([pieces.texts[i] for i in ids]).removeprefix(b" ").decode(errors="replace")
+    return b"".join(map(pieces.texts.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -220,7 +252,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else decode_ids(x.as_py(), shared.value) if x.is_valid else None for x in ids],
-                        pa.string())
+        rows = (ids.slice(i, 1) for i in range(len(ids)))
+        return pa.array([None if row.null_count else decode_ids(row.flatten().to_numpy().tolist(), shared.value)
+                         for row in rows], pa.string())
 
     return encoded.withColumn("decoded", text("piece_ids"))
