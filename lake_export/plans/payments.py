@@ -73,16 +73,23 @@ def top_customers_by_payments(spark: SparkSession, root: str, k: int = 10) -> Da
     return top.select(F.row_number().over(w).alias("rank"), "customer_id", "captured_payments")
 
 
-def _reconciled(spark: SparkSession, root: str, extra: list[str]) -> DataFrame:
-    """Invoices with attempts, captured amount and outcome, plus ``extra`` invoice columns."""
-    cur = current_state(table(spark, root, "payments"))
+def _reconciled(spark: SparkSession, root: str, extra: list[str], as_of: dt.date | None = None) -> DataFrame:
+    """Invoices with attempts, captured amount and outcome, plus ``extra`` invoice columns.
+
+    With ``as_of``, later invoices and payment changes are left out; undated ones count.
+    """
+    changes, inv = table(spark, root, "payments"), table(spark, root, "invoices")
+    if as_of is not None:
+        key_type = inv.schema["created_at_date"].dataType
+        changes = changes.where(F.coalesce(utc_date(F.col("updated_at")) <= F.lit(as_of), F.lit(True)))
+        inv = inv.where(F.coalesce(day_of("created_at_date", key_type) <= F.lit(as_of), F.lit(True)))
+    cur = current_state(changes)
     per_invoice = (cur.where(F.col("invoice_id").isNotNull())
                    .groupBy("invoice_id")
                    .agg(F.count(F.lit(1)).alias("attempts"),
                         F.count_if(captured()).alias("captures"),
                         F.sum(F.when(captured(), F.col("amount"))).alias("captured_sum")))
-    inv = table(spark, root, "invoices").select("invoice_id", "amount", *extra)
-    joined = inv.join(per_invoice, "invoice_id", "left")
+    joined = inv.select("invoice_id", "amount", *extra).join(per_invoice, "invoice_id", "left")
     cap = F.coalesce(F.col("captured_sum"), F.lit(0)).cast(MONEY)
     outcome = (F.when(F.col("amount").isNull(), F.lit("unknown"))
                 .when(F.coalesce(F.col("captures"), F.lit(0)) == 0, F.lit("unpaid"))
@@ -197,15 +204,16 @@ def payments_upsert(spark: SparkSession, root: str, target: str | None = None) -
 def invoice_receivable_aging(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Open invoice balances as of a day, in the aging buckets of the loan snapshots.
 
-    An invoice is open when it is neither void nor expired, its amount is known and its captured payments (current
-    state, as in the reconciliation) fall short of it. Days past due are ``as_of``
+    An invoice is open when it is neither void nor expired, its amount is known and its
+    captured payments, in their state on that day, fall short of it. Invoices and payment
+    changes after ``as_of`` don't count; an invoice's own status has no history. Days past due are ``as_of``
     minus the UTC day of ``due_at``; invoices not yet due are ``Current`` and those
     without a due date form a NULL bucket. One row per bucket and currency (trimmed,
     upper-cased): open invoices and outstanding amount.
     """
     from .aging import dpd_bucket
 
-    open_ = _reconciled(spark, root, ["currency", "due_at", "status"]).where(
+    open_ = _reconciled(spark, root, ["currency", "due_at", "status"], as_of).where(
         F.col("outcome").isin("unpaid", "under")
         & ~F.coalesce(normalized("status").isin("VOID", "EXPIRED"), F.lit(False)))
     # Unknown due dates stay unbucketed (greatest() would skip the NULL).

@@ -30,13 +30,26 @@ def test_fractions_below_a_microsecond_count(spark):
     assert [(r["whole_hour"], r["not_future"]) for r in got] == [(False, True), (False, False)]
 
 
-def test_void_invoices_are_not_open(spark, tmp_path):
+@pytest.fixture
+def billing(spark, tmp_path):
+    """Four invoices of January 2024 and one of March; the first is paid in February."""
+    due = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    invoices = [(i, 10.0, s, "IDR", due, 20240102) for i, s in enumerate(["OPEN", "VOID", " expired", None])]
+    invoices.append((4, 10.0, "OPEN", "IDR", due, 20240301))
+    spark.createDataFrame(invoices, "invoice_id long, amount double, status string, currency string, "
+                                    "due_at timestamp, created_at_date int").withColumn(
+        "amount", F.col("amount").cast("decimal(18,2)")).write.parquet(f"{tmp_path}/invoices.parquet")
+    changes = [(1, 1, 0, "PENDING", 10.0, dt.datetime(2024, 1, 3, tzinfo=UTC)),
+               (1, 2, 0, "CAPTURED", 10.0, dt.datetime(2024, 2, 1, tzinfo=UTC))]
+    spark.createDataFrame(changes, "payment_id long, change_seq int, invoice_id long, status string, "
+                                   "amount double, updated_at timestamp").withColumn(
+        "amount", F.col("amount").cast("decimal(18,2)")).write.parquet(f"{tmp_path}/payments.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("as_of,open_invoices", [
+    (dt.date(2024, 1, 31), 2), (dt.date(2024, 2, 1), 1), (dt.date(2024, 3, 1), 2)])
+def test_open_invoices_of_a_day(spark, billing, as_of, open_invoices):
     from lake_export.plans.payments import invoice_receivable_aging
 
-    due = dt.datetime(2024, 1, 1, tzinfo=UTC)
-    invoices = spark.createDataFrame([(i, 10.0, s, "IDR", due) for i, s in enumerate(["OPEN", "VOID", " expired", None])],
-                                     "invoice_id long, amount double, status string, currency string, due_at timestamp")
-    invoices.withColumn("amount", F.col("amount").cast("decimal(18,2)")).write.parquet(f"{tmp_path}/invoices.parquet")
-    spark.createDataFrame([], "payment_id long, change_seq int, invoice_id long, status string, amount decimal(18,2)"
-                          ).write.parquet(f"{tmp_path}/payments.parquet")
-    assert invoice_receivable_aging(spark, str(tmp_path)).first()["invoices"] == 2
+    assert invoice_receivable_aging(spark, billing, as_of).agg(F.sum("invoices")).first()[0] == open_invoices
