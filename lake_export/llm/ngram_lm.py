@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -19,17 +19,20 @@ from .texts import TO_LOWER, slices, written
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
 #: The filter: blocks of 512 bits, so that all probes of one count level touch one cache line;
-#: bits set per level; bits planned per stored level; parts it is built in.
-BLOCK_BITS, PROBES, BITS_PER_LEVEL, PARTS = 512, 6, 12, 64
+#: bits set per level; bits planned per stored level. An n-gram's first bits name its part of the filter.
+BLOCK_BITS, PROBES, BITS_PER_LEVEL, PART_BITS = 512, 6, 12, 14
 
 
 class Model(NamedTuple):
-    """What scoring needs on every worker. ``words`` (sorted) and ``counts`` hold the most
-    frequent words exactly; ``bits`` holds the logarithmic counts of everything else."""
+    """What scoring needs on every worker besides the filter's volumes. ``words`` (sorted) and
+    ``counts`` hold the most frequent words exactly; ``volumes``, ``starts`` and ``sizes`` tell
+    for each part of the filter its volume, and its first block and number of blocks there."""
 
     words: np.ndarray
     counts: np.ndarray
-    bits: np.ndarray
+    volumes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
     tokens: int
     distinct: int
     texts: int
@@ -54,7 +57,10 @@ def bigrams(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_grams(docs: DataFrame, buffer: int = 4_000_000) -> DataFrame:
-    """Rows (``n``, ``gram``, ``count``): words and bigrams of all texts with their counts."""
+    """Rows (``part``, ``n``, ``gram``, ``count``): words and bigrams of all texts with their counts.
+
+    All rows of a part of the filter are in the same partition.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -78,13 +84,18 @@ def count_grams(docs: DataFrame, buffer: int = 4_000_000) -> DataFrame:
         yield from flush()
 
     return (docs.select("text").mapInArrow(count, "n int, gram long, count long")
-            .groupBy("n", "gram").agg(F.sum("count").alias("count")))
+            .withColumn("part", F.shiftrightunsigned("gram", 64 - PART_BITS).cast("int")).repartition("part")
+            .groupBy("part", "n", "gram").agg(F.sum("count").alias("count")))
+
 
+def _parts(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - PART_BITS)).astype(np.int64)
 
-def _probes(grams: np.ndarray, level: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+
+def _probes(grams: np.ndarray, level: int, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of each n-gram's block, and a hash with the bit numbers of a count level."""
     mixed = mix(grams)
-    return ((mixed >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64) * (BLOCK_BITS // 8), mix(mixed + np.uint64(level))
+    return (starts + ((mixed >> np.uint64(20)) % sizes.astype(np.uint64)).astype(np.int64)) * (BLOCK_BITS // 8), mix(mixed + np.uint64(level))
 
 
 def _bit(hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,12 +103,18 @@ def _bit(hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
     return (number >> np.uint64(3)).astype(np.int64), np.uint8(1) << (number & np.uint64(7)).astype(np.uint8)
 
 
-def levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """How many count levels of each n-gram the filter holds, found by probing one after another."""
+def levels(bits: np.ndarray, grams: np.ndarray, starts: np.ndarray | None = None,
+           sizes: np.ndarray | None = None) -> np.ndarray:
+    """How many count levels of each n-gram the filter holds, found by probing one after another.
+
+    ``starts`` and ``sizes`` say in which blocks each n-gram can be; by default in any.
+    """
+    starts = np.zeros(len(grams), np.int64) if starts is None else starts
+    sizes = np.full(len(grams), len(bits) * 8 // BLOCK_BITS) if sizes is None else sizes
     found = np.zeros(len(grams), np.int64)
     left, level = np.arange(len(grams)), 1
     while len(left):
-        places, hashes = _probes(grams[left], level, len(bits) * 8 // BLOCK_BITS)
+        places, hashes = _probes(grams[left], level, starts[left], sizes[left])
         for probe in range(PROBES):
             byte, mask = _bit(hashes, probe)
             on = (bits[places + byte] & mask) > 0
@@ -107,52 +124,100 @@ def levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return found
 
 
-def build_filter(counts: DataFrame, stored_levels: int, max_bytes: int) -> np.ndarray:
-    """The filter over ``counts``: an n-gram seen ``c`` times sets levels 1 to 1 + log2(c).
+def fill_parts(counts: DataFrame) -> DataFrame:
+    """A row for each part of the filter over ``count_grams`` rows, as large as its n-grams need.
 
-    Parts of the filter are filled on the executors; the driver only joins them, at most
-    ``max_bytes`` in all.
+    An n-gram seen ``c`` times sets levels 1 to 1 + log2(c) in ``bits``. ``single`` is the number
+    of bigrams seen once; ``gram`` and ``count`` list the part's words.
     """
-    size = min(max_bytes, stored_levels * BITS_PER_LEVEL // 8)
-    blocks = max(1, size // (PARTS * BLOCK_BITS // 8)) * PARTS
-    part_bytes = blocks * BLOCK_BITS // 8 // PARTS
-
-    @F.arrow_udf("int")
-    def part(gram: pa.Array) -> pa.Array:
-        places, _ = _probes(gram.to_numpy(zero_copy_only=False).view(np.uint64), 1, blocks)
-        return pa.array((places // part_bytes).astype(np.int32))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            number = batch.column(0).to_numpy()
-            grams, top = batch.column(1).to_numpy().view(np.uint64), np.log2(batch.column(2).to_numpy()).astype(int) + 1
-            for p in np.unique(number).tolist():
-                own, bits = number == p, parts.setdefault(p, np.zeros(part_bytes, np.uint8))
-                for level in range(1, int(top[own].max()) + 1):
-                    places, hashes = _probes(grams[own & (top >= level)], level, blocks)
-                    for probe in range(PROBES):
-                        byte, mask = _bit(hashes, probe)
-                        np.bitwise_or.at(bits, places - p * part_bytes + byte, mask)
-        if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array(
-                [b.tobytes() for b in parts.values()], pa.binary())], ["part", "bits"])
-
-    filled = (counts.select(part("gram").alias("part"), "gram", "count").repartition(PARTS, "part")
-              .mapInArrow(fill, "part int, bits binary"))
-    bits = np.zeros(blocks * BLOCK_BITS // 8, np.uint8)
-    for row in filled.toLocalIterator():
-        bits[row["part"] * part_bytes:(row["part"] + 1) * part_bytes] |= np.frombuffer(row["bits"], np.uint8)
-    return bits
-
-
-def _cutoff(histogram: list[tuple[int, int, int]], most: int, by: int) -> int:
-    """The lowest count level from which on at most ``most`` entries remain."""
+        rows = [[c.to_numpy() for c in batch.columns] for batch in batches if len(batch)]
+        if not rows:
+            return
+        n, grams, counts = (np.concatenate(c) for c in zip(*rows))
+        rows.clear()
+        order = np.argsort(_parts(grams.view(np.uint64)).astype(np.uint16), kind="stable")
+        n, grams, counts = n[order], grams[order].view(np.uint64), counts[order]
+        numbers, first, many = np.unique(_parts(grams), return_index=True, return_counts=True)
+        top = np.where((n == 1) | (counts > 1), np.log2(counts).astype(np.int64) + 1, 0)
+        sizes = np.maximum(1, -(-np.add.reduceat(top, first) * BITS_PER_LEVEL // BLOCK_BITS))
+        ends = np.cumsum(sizes)
+        starts, sizes = np.repeat(ends - sizes, many), np.repeat(sizes, many)
+        bits = np.zeros(ends[-1] * BLOCK_BITS // 8, np.uint8)
+        for level in range(1, int(top.max()) + 1):
+            own = np.flatnonzero(top >= level)
+            places, hashes = _probes(grams[own], level, starts[own], sizes[own])
+            for probe in range(PROBES):
+                byte, mask = _bit(hashes, probe)
+                np.bitwise_or.at(bits, places + byte, mask)
+        word = n == 1
+        cuts = pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(word.astype(np.int64), first))]), pa.int32())
+        lists = [pa.ListArray.from_arrays(cuts, pa.array(x[word])) for x in (grams.view(np.int64), counts)]
+        stops = (ends * (BLOCK_BITS // 8)).tolist()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(numbers, pa.int32()), pa.array([bits[a:b].tobytes() for a, b in zip([0, *stops], stops)], pa.binary()),
+             pa.array(np.add.reduceat((~word & (counts == 1)).astype(np.int64), first)), *lists],
+            ["part", "bits", "single", "gram", "count"])
+
+    return counts.select("n", "gram", "count").mapInArrow(
+        fill, "part int, bits binary, single long, gram array<long>, count array<long>")
+
+
+def send_filter(parts: DataFrame, max_bytes: int) -> tuple[list[Broadcast], np.ndarray, np.ndarray, np.ndarray]:
+    """Broadcast the filter in volumes of at most ``max_bytes``, or one part where that is larger.
+
+    The driver holds one volume at a time. Also returns ``volumes``, ``starts`` and ``sizes`` of ``Model``.
+    """
+    sent: list[Broadcast] = []
+    held: list[bytes] = []
+    volumes, starts, sizes = (np.full(1 << PART_BITS, x) for x in (1 << PART_BITS, 0, 1))
+
+    def send() -> None:
+        sent.append(parts.sparkSession.sparkContext.broadcast(np.frombuffer(b"".join(held), np.uint8)))
+        held.clear()
+
+    size = 0
+    for part, bits in parts.select("part", "bits").toLocalIterator(prefetchPartitions=True):
+        if held and size + len(bits) > max_bytes:
+            send()
+            size = 0
+        volumes[part], starts[part], sizes[part] = len(sent), size * 8 // BLOCK_BITS, len(bits) * 8 // BLOCK_BITS
+        held.append(bytes(bits))
+        size += len(bits)
+    if held:
+        send()
+    return sent, volumes.astype(np.uint16), starts, sizes
+
+
+def _opened(volume: Broadcast) -> np.ndarray:
+    """A volume's bits, read anew: ``value`` would keep every volume in the worker's memory."""
+    path = getattr(volume, "_path", None)  # none if the session encrypts: then the bits are in memory already
+    return volume.load_from_path(path) if path else volume.value
+
+
+def stored_levels(grams: np.ndarray, model: Model, volumes: list[Broadcast], step: int = 1 << 18) -> np.ndarray:
+    """The count levels of n-grams, looked up in one volume of the filter after another."""
+    which = model.volumes[_parts(grams)]
+    order = np.argsort(which, kind="stable")
+    cuts = np.searchsorted(which[order], np.arange(len(volumes) + 1))
+    found = np.zeros(len(grams), np.uint8)
+    for volume, first, last in zip(volumes, cuts[:-1], cuts[1:]):
+        bits = _opened(volume) if last > first else None
+        for i in range(first, last, step):
+            own = order[i:min(i + step, last)]
+            parts = _parts(grams[own])
+            found[own] = levels(bits, grams[own], model.starts[parts], model.sizes[parts])
+    return found
+
+
+def _cutoff(histogram: list[tuple[int, int, int]], most: int) -> int:
+    """The lowest count level from which on at most ``most`` words remain."""
     total = 0
-    for row in sorted(histogram, reverse=True):
-        total += row[by]
+    for level, words, _ in sorted(histogram, reverse=True):
+        total += words
         if total > most:
-            return row[0] + 1
+            return level + 1
     return 0
 
 
@@ -167,56 +232,62 @@ def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: i
     unigram estimates; the unigram share is how often training met a bigram only once,
     which is the Good-Turing estimate for meeting a new one.
 
-    All training texts are counted. The model that goes to the workers has a fixed bound:
-    exact counts of up to ``exact_words`` frequent words, and a Bloom filter of
-    ``max_bytes`` at most with the logarithms of word and bigram counts. If the bigrams
-    don't fit, those below the lowest sufficient count are left to the fallback, as are
-    bigrams seen once. Counts of
-    rarer words join the documents that hold them, so ``base_score`` stays exact.
+    All training texts are counted. Up to ``exact_words`` frequent words go to the workers with
+    exact counts; a Bloom filter holds the logarithms of all word and bigram counts, except
+    bigrams seen once. It is as large as they need and is sent in volumes of at most
+    ``max_bytes``, of which a worker has one in memory at a time. Counts of rarer words join
+    the documents that hold them, so ``base_score`` stays exact.
 
     Null texts count as empty: a single end token. Repeated ids are scored row by row.
     """
     spark = docs.sparkSession
-    counts = written(count_grams(training).where((F.col("n") == 1) | (F.col("count") > 1)), "gram_counts")
+    parts = written(fill_parts(count_grams(training)), "gram_counts")
+    vocabulary = parts.select(F.explode(F.arrays_zip("gram", "count")).alias("word")).select("word.gram", "word.count")
     level = F.floor(F.log2("count")).cast("int").alias("level")
-    sizes = counts.groupBy("n", level).agg(F.count("*"), F.sum("count")).collect()
-    histogram = {n: [(r[1], r[2], r[2] * (r[1] + 1)) for r in sizes if r[0] == n] for n in (1, 2)}
-    room = max_bytes * 8 // BITS_PER_LEVEL
-    frequent = counts.where((F.col("n") == 1) & (F.col("count") >= 2 ** _cutoff(histogram[1], exact_words, 1))).toPandas()
+    histogram = [tuple(r) for r in vocabulary.groupBy(level).agg(F.count("*"), F.sum("count")).collect()]
+    frequent = vocabulary.where(F.col("count") >= 2 ** _cutoff(histogram, exact_words)).toPandas()
     frequent = frequent.sort_values("gram", key=lambda g: g.to_numpy().view(np.uint64))
-    rare = _cutoff(histogram[1], room // 2, 2)
-    pairs = _cutoff(histogram[2], room // 2, 2)
-    stored = counts.where(F.col("count") >= F.when(F.col("n") == 1, 2 ** rare).otherwise(2 ** pairs))
-    used = sum(r[2] for n, low in ((1, rare), (2, pairs)) for r in histogram[n] if r[0] >= low)
-    tokens = sum(r[3] for r in sizes if r[0] == 1)
-    distinct = sum(r[2] for r in sizes if r[0] == 1)
-    again = sum(r[3] for r in sizes if r[0] == 2)
+    distinct, tokens = (sum(r[i] for r in histogram) for i in (1, 2))
+    single = parts.agg(F.sum("single")).first()[0] or 0
     ends = frequent.loc[frequent["gram"] == int(END), "count"]
+    volumes, *places = send_filter(parts, max_bytes)
     shared = spark.sparkContext.broadcast(Model(
-        frequent["gram"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64),
-        build_filter(stored, used, max_bytes), tokens, distinct, int(ends.sum()),
-        (tokens - again + 1) / (tokens + 1)))
+        frequent["gram"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64), *places,
+        tokens, distinct, int(ends.sum()), (single + 1) / (tokens + 1)))
 
     columns = [docs.schema[c] for c in ("doc_id", *keep)]
     names = [c.name for c in columns]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch], buffer: int = 2_000_000) -> Iterator[pa.RecordBatch]:
         model, row = shared.value, TaskContext.get().partitionId() << 33
+        held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            nonlocal row
+            scores = score_slices([tokens for _, *tokens in held], model, volumes)
+            for (batch, *_), (n, known, base, total, unknown) in zip(held, scores):
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(range(row, row + len(n)), pa.int64()), pa.array(n, pa.int64()),
+                     pa.array(known, pa.int64()), pa.array(base), pa.array(total), pa.array(unknown, pa.list_(pa.int64()))],
+                    [*names, "_row", "n_tokens", "_known", "_base", "score", "_rare"])
+                row += len(n)
+            held.clear()
+
         for batch in batches:
-            found = [score_slice(texts, model) for texts in slices(batch.column(len(names)))]
-            if not found:
-                continue
-            n, known, base, total, unknown = (sum(x, []) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(names)], pa.array(range(row, row + len(n)), pa.int64()), pa.array(n, pa.int64()),
-                 pa.array(known, pa.int64()), pa.array(base), pa.array(total), pa.array(unknown, pa.list_(pa.int64()))],
-                [*names, "_row", "n_tokens", "_known", "_base", "score", "_rare"])
-            row += len(n)
+            start, kept = 0, batch.select(list(range(len(names))))
+            for texts in slices(batch.column(len(names))):
+                held.append((kept.slice(start, len(texts)), *text_tokens(texts)))
+                start += len(texts)
+                if sum(len(codes) for _, codes, _ in held) > buffer:
+                    yield from flush()
+        if held:
+            yield from flush()
 
     schema = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns)
     scored = written(docs.select(*names, "text").mapInArrow(score, (
         f"{schema}, _row long, n_tokens long, _known long, _base double, score double, _rare array<long>")), "scores")
-    vocabulary = counts.where(F.col("n") == 1).select("gram", "count")
+    for volume in volumes:
+        volume.destroy()
     rest = (scored.select("_row", F.explode("_rare").alias("gram")).join(vocabulary, "gram")
             .groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("count") + 1)).alias("_sum")))
     zero = lambda c: F.coalesce(c, F.lit(0))
@@ -226,24 +297,34 @@ def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: i
         "score"))
 
 
-def score_slice(texts: list[bytes], model: Model) -> tuple[list, ...]:
-    """Per text: tokens, frequent ones, their log10(count + 1), the score, the other tokens."""
-    codes, ends = text_tokens(texts)
-    before, pairs = bigrams(codes, ends)
+def score_slices(held: list[tuple[np.ndarray, np.ndarray]], model: Model, volumes: list[Broadcast]) -> Iterator[tuple[list, ...]]:
+    """``score_slice`` of each pair of codes and ends, with one reading of the filter for all."""
+    exact = []
+    for codes, _ in held:
+        places = np.minimum(np.searchsorted(model.words, codes), max(len(model.words) - 1, 0))
+        exact.append(np.where(model.words[places] == codes, model.counts[places], 0) if len(model.words) else np.zeros(len(codes), np.int64))
+    grams = [g for (codes, ends), seen in zip(held, exact) for g in (codes[seen == 0], bigrams(codes, ends)[1])]
+    cuts = np.cumsum([len(g) for g in grams])
+    found = np.split(stored_levels(np.concatenate(grams), model, volumes), cuts[:-1])
+    for (codes, ends), seen, words, pairs in zip(held, exact, found[::2], found[1::2]):
+        yield score_slice(codes, ends, seen, words, pairs, model)
+
+
+def score_slice(codes: np.ndarray, ends: np.ndarray, exact: np.ndarray, words: np.ndarray, pairs: np.ndarray,
+                model: Model) -> tuple[list, ...]:
+    """Per text: tokens, frequent ones, their log10(count + 1), the score, the other tokens.
+
+    ``words`` holds the count levels of tokens without an ``exact`` count, ``pairs`` those of all bigrams.
+    """
     starts = np.concatenate([[0], ends[:-1]])
-    exact = np.zeros(len(codes), np.int64)
-    if len(model.words):
-        places = np.minimum(np.searchsorted(model.words, codes), len(model.words) - 1)
-        exact = np.where(model.words[places] == codes, model.counts[places], 0)
     rare = exact == 0
     seen = exact.astype(float)
-    level = levels(model.bits, codes[rare])
-    seen[rare] = np.where(level > 0, 2.0 ** (level - 1), 0)
+    estimated = lambda level: np.where(level > 0, 2.0 ** (level.astype(float) - 1), 0)
+    seen[rare] = estimated(words)
     context = np.concatenate([[0.0], seen[:-1]])
     context[starts] = model.texts
     single = (seen + 1) / (model.tokens + model.distinct + 1)
-    level = levels(model.bits, pairs)
-    both = np.minimum(np.where(level > 0, 2.0 ** (level - 1), 0), np.minimum(context, seen))
+    both = np.minimum(estimated(pairs), np.minimum(context, seen))
     chance = (1 - model.unseen) * both / np.maximum(context, 1) + np.where(context > 0, model.unseen, 1) * single
     sums = lambda x: np.add.reduceat(x, starts).tolist()
     cuts = np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))])

@@ -201,6 +201,11 @@ def test_language_model(docs, rows, empty):
     assert ngram_lm.score_texts(docs, empty).count() == len(rows) and ngram_lm.score_texts(empty, docs).count() == 0
 
 
+def test_language_model_keeps_all_counts_in_small_volumes(docs):
+    scores = lambda **limit: sorted(counted(ngram_lm.score_texts(docs, docs, exact_words=50, **limit), F.coalesce("doc_id", F.lit(-1)), "score"))
+    assert scores(max_bytes=16 << 10) == scores()
+
+
 def test_filter_never_forgets():
     grams = np.random.default_rng(3).integers(0, 2**63, 1000).astype(np.uint64)
     assert (ngram_lm.levels(np.zeros(64, np.uint8), grams) == 0).all()
