@@ -140,7 +140,7 @@ def fill_parts(counts: DataFrame) -> DataFrame:
         order = np.argsort(_parts(grams.view(np.uint64)).astype(np.uint16), kind="stable")
         n, grams, counts = n[order], grams[order].view(np.uint64), counts[order]
         numbers, first, many = np.unique(_parts(grams), return_index=True, return_counts=True)
-        top = np.where((n == 1) | (counts > 1), np.log2(counts).astype(np.int64) + 1, 0)
+        top = np.log2(counts).astype(np.int64) + 1
         sizes = np.maximum(1, -(-np.add.reduceat(top, first) * BITS_PER_LEVEL // BLOCK_BITS))
         ends = np.cumsum(sizes)
         starts, sizes = np.repeat(ends - sizes, many), np.repeat(sizes, many)
@@ -233,10 +233,10 @@ def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: i
     which is the Good-Turing estimate for meeting a new one.
 
     All training texts are counted. Up to ``exact_words`` frequent words go to the workers with
-    exact counts; a Bloom filter holds the logarithms of all word and bigram counts, except
-    bigrams seen once. It is as large as they need and is sent in volumes of at most
-    ``max_bytes``, of which a worker has one in memory at a time. Counts of rarer words join
-    the documents that hold them, so ``base_score`` stays exact.
+    exact counts; a Bloom filter holds the logarithms of all word and bigram counts. It is as
+    large as they need and is sent in volumes of at most ``max_bytes``, of which a worker has
+    one in memory at a time. Counts of rarer words join the documents that hold them, so
+    ``base_score`` stays exact.
 
     Null texts count as empty: a single end token. Repeated ids are scored row by row.
     """

@@ -206,6 +206,14 @@ def test_language_model_keeps_all_counts_in_small_volumes(docs):
     assert scores(max_bytes=16 << 10) == scores()
 
 
+def test_language_model_knows_bigrams_seen_once(spark):
+    words = [f"w{i}" for i in range(200)]
+    made = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(words[::-1]))], "doc_id long, text string")
+    score = dict(ngram_lm.score_texts(made, made.where("doc_id = 0").unionByName(
+        made.selectExpr("doc_id", "'w1 w1 w1' AS text"))).select("doc_id", "score").collect())
+    assert score[0] > score[1] + 20
+
+
 def test_filter_never_forgets():
     grams = np.random.default_rng(3).integers(0, 2**63, 1000).astype(np.uint64)
     assert (ngram_lm.levels(np.zeros(64, np.uint8), grams) == 0).all()
