@@ -16,7 +16,8 @@ def rule_votes(counts: Column) -> dict[str, Column]:
 
     Most rules know one kind of poor text and have no opinion on the rest, because a text
     free of one fault may well have another. No rule votes on length alone: votes that
-    follow length would make the estimate tell long from short texts.
+    follow length would make the estimate tell long from short texts. Repeated lines count
+    by the words they hold, so a short line that occurs twice in a long text is no fault.
     """
     words = F.greatest(counts["n_words"], F.lit(1))
     chars = F.greatest(counts["word_chars"], F.lit(1))
@@ -27,7 +28,7 @@ def rule_votes(counts: Column) -> dict[str, Column]:
         "capitals": fault(counts["n_upper"] / chars > 0.4),
         "exclamations": fault(counts["n_marks"] / words > 0.3),
         "repeated_runs": fault(counts["n_repeat_words"] / words > 0.2),
-        "repeated_lines": fault(counts["n_dup_lines"] / F.greatest(counts["n_lines"], F.lit(1)) > 0.3),
+        "repeated_lines": fault(counts["n_dup_line_words"] / words > 0.3),
         "variety": fault((words >= 20) & (variety < 2.5)),
         "digits": fault(counts["n_digits"] / chars > 0.4),
         "word_length": F.when(length.between(3, 9), GOOD).when(length.between(2, 15), ABSTAIN).otherwise(BAD),

@@ -12,7 +12,7 @@ from .texts import UPPER, slices
 
 #: What ``measure`` counts, in this order.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-          "n_distinct", "n_upper", "n_marks", "n_digits", "n_lines")
+          "n_distinct", "n_upper", "n_marks", "n_digits", "n_lines", "n_dup_line_words")
 FIELDS = StructType([StructField(name, LongType()) for name in COUNTS])
 
 SYMBOLS = b"#*$%&|<>"
@@ -35,11 +35,16 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
 
 
 def measure(text: bytes) -> tuple[int, ...]:
-    """The ``COUNTS`` of one UTF-8 text; words are runs without ASCII white space."""
+    """The ``COUNTS`` of one UTF-8 text; words are runs without ASCII white space.
+
+    ``n_dup_lines`` and ``n_dup_line_words`` count lines that occurred before, and their words.
+    """
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
+    distinct = set(lines)
+    again = len(words) - sum(len(line.split()) for line in distinct) if len(distinct) < len(lines) else 0
     without = lambda chars: len(text) - len(text.translate(None, chars))
-    return (len(words), len(text) - without(BLANK_OR_INNER), without(SYMBOLS), len(lines) - len(set(lines)),
-            repeated_words(words), len(set(words)), without(UPPER.encode()), without(b"!?"), without(DIGITS), len(lines))
+    return (len(words), len(text) - without(BLANK_OR_INNER), without(SYMBOLS), len(lines) - len(distinct),
+            repeated_words(words), len(set(words)), without(UPPER.encode()), without(b"!?"), without(DIGITS), len(lines), again)
 
 
 @F.arrow_udf(FIELDS)

@@ -106,6 +106,16 @@ def test_quality_rules(spark, docs, rows, empty):
     assert judged.where(F.col("kept") != (F.col("label") == 1)).count() == 0
 
 
+def test_repeated_lines_count_by_their_words(spark):
+    text = lambda i, n: " ".join(f"word{(i * 7 + j) % 197}x" for j in range(n))
+    plain_texts = [(i, text(i, 60)) for i in range(40)]
+    made = [(100, f"Read more\n{text(3, 150)}\nRead more"), (101, "\n".join([text(5, 30)] * 3))]
+    docs = spark.createDataFrame(plain_texts + made, "doc_id int, text string")
+    judged = quality_rules.judge(docs).withColumn("vote", quality_rules.rule_votes(F.col("counts"))["repeated_lines"])
+    got = {r["doc_id"]: (r["vote"], r["kept"]) for r in judged.where("doc_id >= 100").collect()}
+    assert got == {100: (quality_rules.ABSTAIN, True), 101: (quality_rules.BAD, False)}
+
+
 @pytest.mark.parametrize("block_bytes", [4 << 20, 200])
 def test_benchmark_passages(spark, docs, rows, empty, block_bytes):
     long = rows[205][1] if len(rows) > 205 else rows[70][1]
