@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from .texts import LOWER, UPPER, written
 
-#: A run of 16 or more key characters with a digit in it, no part of an e-mail address or file name.
-CANDIDATE = r"(?<![\w+/=@.-])(?=[A-Za-z_+/=-]*+[0-9])[\w+/=-]{16,}+(?![@.]\w)"
+#: The password of a URL, or 16 or more key characters with a digit among them, also in runs joined by
+#: dots as in web tokens. File names and addresses can look the same; the forest tells them apart.
+CANDIDATE = (r"(?<=:)(?<=://[^\s:/@]{0,256}:)[^\s/@]++(?=@)"
+             r"|(?<![\w+/=.-])(?=[A-Za-z_+/=.-]*+[0-9])(?=(?:\.?[\w+/=-]){16}+)[\w+/=-]++(?:\.[\w+/=-]++)*+")
 
 #: Words that placeholders and identifiers are made of, where keys are random.
 DICTIONARY = ("access", "admin", "build", "changeme", "client", "config", "data", "default", "demo", "dummy", "example",

@@ -151,6 +151,13 @@ def test_secret_findings(spark, docs, empty):
     assert secret_findings.find_candidates(empty).count() == 0
 
 
+def test_dotted_tokens_and_url_passwords_are_candidates(spark):
+    token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.c2lnbmF0dXJlLW1hZGUtdXA0"  # all made up for the test
+    texts = [(1, f"Bearer {token}."), (2, "postgres://reader:pa$$w0rd!@db.local/x"), (3, "no key. 1.5 of 2.5, see a.b")]
+    found = secret_findings.find_candidates(spark.createDataFrame(texts, "doc_id int, text string").withColumn("source", F.lit("")))
+    assert counted(found, "doc_id", "finding", "after") == Counter([(1, token, "."), (2, "pa$$w0rd!", "@db.local/x")])
+
+
 def test_quality_model(spark, empty):
     rng = random.Random(2)
     make = lambda good: " ".join(("word" if good else "W!!") + rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(rng.randint(20, 90)))
