@@ -220,7 +220,7 @@ def test_language_model(docs, rows, empty):
 
 def test_language_model_keeps_all_counts_in_small_volumes(docs):
     scores = lambda **limit: sorted(counted(ngram_lm.score_texts(docs, docs, exact_words=50, **limit), F.coalesce("doc_id", F.lit(-1)), "score"))
-    assert scores(max_bytes=16 << 10) == scores()
+    assert scores(max_bytes=4 << 10) == scores()
 
 
 def test_language_model_knows_bigrams_seen_once(spark):
