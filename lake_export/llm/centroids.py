@@ -139,7 +139,8 @@ def cluster_vectors(vectors: DataFrame, starts: Sequence[Sequence[int]], rounds:
                     heaps = _Heaps(row if "due" in row else None, len(x), k)
                     gained += heaps.rescan(x, centroids, drift)
                     yield pa.RecordBatch.from_pylist([heaps.row() | {"block": row["block"], "moved": None}], schema)
-            yield pa.RecordBatch.from_pylist([dict.fromkeys(schema.names) | {"moved": gained.ravel().tolist()}], schema)
+            if gained.any():
+                yield pa.RecordBatch.from_pylist([dict.fromkeys(schema.names) | {"moved": gained.ravel().tolist()}], schema)
 
         schema = pa.schema([("block", pa.int64()), ("cluster", pa.binary()), ("due", pa.binary()), ("member", pa.binary()),
                             ("heap_sizes", pa.list_(pa.int32())), ("moved", pa.list_(pa.int64()))])
