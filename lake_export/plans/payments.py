@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ..functions.days import day_key_text, day_of, utc_date
 from ..functions.json_fields import parse_json, scalar_text
 from ..operators.dedupe import current_state, normalized
+from ..operators.upsert import merge_changes, read_current, state_table
+from ..session import run_dir
+from ..sinks.tables import PartitionedTable
 from .common import table
 
 MONEY = "decimal(28,2)"
@@ -182,23 +185,23 @@ def tenant_payments(spark: SparkSession, root: str, tenant: str = "1") -> DataFr
 
 
 
-def payments_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Merge the change log day by day, in ascending day-key order, into a current-state table.
+def apply_daily_changes(table: PartitionedTable, log: DataFrame) -> None:
+    """Merge a payment change log into its current-state table, one day key after the other.
 
-    Each day is one batch applied in place (see :mod:`lake_export.operators.upsert`);
-    the list of day keys is the only thing brought to the driver.
+    The list of day keys is the only thing brought to the driver.
     """
-    from ..operators.upsert import merge_changes, read_current
-    from ..session import run_dir
-
-    log = table(spark, root, "payments")
-    target = target or run_dir(spark, "payments_upsert")
     days = [r[0] for r in log.select("created_at_date").distinct().orderBy("created_at_date").collect()]
     for day in days:
-        batch = log.where(F.col("created_at_date").isNull() if day is None
-                          else F.col("created_at_date") == F.lit(day))
-        merge_changes(spark, target, batch, "payment_id", "change_seq")
-    return read_current(spark, target, "payment_id", "change_seq", schema=log.schema)
+        merge_changes(table, log.where(F.col("created_at_date").eqNullSafe(F.lit(day))), "payment_id", "change_seq")
+
+
+def payments_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current state of every payment, built by merging the change log day by day into a new table."""
+    log = table(spark, root, "payments")
+    folder = run_dir(spark, "payments_upsert")
+    state = state_table(spark, f"payments_current_{folder.rsplit('/', 1)[1]}", log.schema, folder)
+    apply_daily_changes(state, log)
+    return read_current(spark, state)
 
 
 def invoice_receivable_aging(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 3, 31)) -> DataFrame:

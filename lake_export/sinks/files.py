@@ -114,7 +114,7 @@ def copy_file(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not copy {src} to {dst}")
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
+def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created earlier in the same call."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -139,7 +139,7 @@ def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "
         try:
             write_csv(spark.read.schema(df.schema).parquet(staging), path, csv_dialect, single_file=True)
         finally:
-            _delete_own_folder(spark, staging)
+            delete_own_folder(spark, staging)
     else:
         write_csv(df, path, csv_dialect, single_file=not gathered)
     found = csv_files(spark, path)

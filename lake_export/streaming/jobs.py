@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.dedupe import latest_per_key
 from ..operators.upsert import merge_changes
 from ..sinks import files
+from ..sinks.tables import PartitionedTable
 
 
 def stream_source(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,12 +57,16 @@ def exported_day_counts(spark: SparkSession, dest: str, key: str = "created_at_d
     return m.groupBy(key).agg(F.sum("row_count").alias("row_count"))
 
 
-def upsert_changes(spark: SparkSession, source: str, schema, target: str, checkpoint: str,
+def upsert_changes(spark: SparkSession, source: str, schema, table: PartitionedTable, checkpoint: str,
                    key: str = "payment_id", seq: str = "change_seq",
                    max_files_per_trigger: int | None = None, trigger_once: bool = True) -> StreamingQuery:
-    """Keep a current-state table up to date from a change-log stream (see operators.upsert)."""
+    """Keep a current-state table up to date from a change-log stream (see operators.upsert).
+
+    A batch that runs again after a restart changes nothing. The table has to outlive the checkpoint:
+    a stream that continues with an empty table would lack what earlier batches held.
+    """
     def merge_batch(df: DataFrame, batch_id: int) -> None:
-        merge_changes(df.sparkSession, target, df, key, seq)
+        merge_changes(table, df, key, seq)
 
     stream = stream_source(spark, source, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)

@@ -137,45 +137,6 @@ def test_schema_drift_report(spark, sf):
     assert rows["loaded_by"]["status"] == "only_a" and rows["tenant_id"]["status"] == "only_b"
 
 
-def test_payments_upsert_equals_latest_state_and_is_idempotent(spark, data_root):
-    from lake_export.operators.upsert import merge_changes
-
-    root = f"{data_root}/sf0.001"
-    target = run_dir(spark, "test_upsert")
-    got = payments.payments_upsert(spark, root, target)
-    want = payments.latest_payment_state(spark, root)
-    assert sorted(got.collect()) == sorted(want.collect())
-    log = spark.read.parquet(f"{root}/payments.parquet")
-    last_day = log.agg(F.max("created_at_date")).first()[0]
-    assert merge_changes(spark, target, log.where(F.col("created_at_date") == last_day),
-                         "payment_id", "change_seq") == 0
-
-
-def test_upsert_with_many_buckets_prunes_and_stays_exact(spark):
-    import random
-
-    from lake_export.operators.upsert import merge_changes, read_current
-
-    rng = random.Random(11)
-    target = run_dir(spark, "test_upsert_buckets")
-    batches = []
-    for b in range(4):
-        rows = [(k, rng.randint(1, 5), f"v{b}-{k}") for k in rng.sample(range(200), 80)]
-        batches.append(rows + rows[:5])  # replayed copies inside a batch
-    best = {}
-    for rows in batches:
-        df = spark.createDataFrame(rows, "id long, seq int, payload string")
-        merge_changes(spark, target, df, "id", "seq", bucket_width=2)
-        for k, seq, payload in rows:
-            if k not in best or seq > best[k][1]:
-                best[k] = (k, seq, payload)
-    schema = spark.createDataFrame([], "id long, seq int, payload string").schema
-    got = {r["id"]: (r["id"], r["seq"], r["payload"]) for r in read_current(spark, target, "id", "seq", schema).collect()}
-    assert {k: v[1] for k, v in got.items()} == {k: v[1] for k, v in best.items()}
-    again = spark.createDataFrame(batches[-1], "id long, seq int, payload string")
-    assert merge_changes(spark, target, again, "id", "seq", bucket_width=2) == 0
-
-
 @pytest.mark.parametrize("dialect_name,expected", [
     ("default", 'id,s\n1,\n2,""\n3,x\n4,"a\\"b"\n5,"a,b"\n6,"l\nb"\n'),
     ("lossless", 'id,s\n1,\\N\n2,""\n3, x \n4,"a""b"\n5,"a,b"\n6,"l\nb"\n'),

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lake_export.operators.upsert import read_current
+from lake_export.operators.upsert import read_current, state_table
 from lake_export.session import run_dir
 from lake_export.streaming import jobs
 
@@ -34,11 +34,11 @@ def _feed(spark, start):
 
 
 def test_upsert_stream_keeps_highest_sequence(spark):
-    target = run_dir(spark, "test_stream_upsert")
     schema = _frame(spark, FIRST).schema
+    target = state_table(spark, "streamed_state", schema, run_dir(spark, "test_stream_upsert"))
     _feed(spark, lambda inbox, ck: jobs.upsert_changes(spark, inbox, schema, target, ck))
     got = {r["payment_id"]: (r["change_seq"], r["status"]) for r in
-           read_current(spark, target, "payment_id", "change_seq", schema).collect()}
+           read_current(spark, target).collect()}
     assert got == {1: (2, "CAPTURED"), 2: (3, "FAILED"), 3: (1, "PENDING")}
 
 
