@@ -76,6 +76,14 @@ def _change_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame
     return df.select(*[(change(c) if isinstance(f.dataType, T.StringType) else c).alias(f.name) for f, c in columns])
 
 
+def csv_rows(df: DataFrame, csv_dialect: str | CsvDialect = "default") -> DataFrame:
+    """Rows as a CSV writer of the dialect takes them: nested values as JSON text, leading backslashes doubled."""
+    out = flatten_for_csv(df)
+    if dialect(csv_dialect) is LOSSLESS:
+        out = _change_text(out, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    return out
+
+
 def write_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "default",
               single_file: bool = True) -> None:
     """Headed CSV into ``path``, replacing it.
@@ -84,13 +92,10 @@ def write_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "default
     scan and filters upstream still run in parallel (``coalesce(1)`` would pull them
     into that task). An empty result still gives one header-only file.
     """
-    d = dialect(csv_dialect)
-    out = flatten_for_csv(df)
-    if d is LOSSLESS:
-        out = _change_text(out, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    out = csv_rows(df, csv_dialect)
     if single_file:
         out = out.repartition(1)
-    out.write.mode("overwrite").options(**d.write_options).csv(path)
+    out.write.mode("overwrite").options(**dialect(csv_dialect).write_options).csv(path)
 
 
 def csv_files(spark: SparkSession, path: str) -> list[str]:
@@ -148,13 +153,13 @@ def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "
     return found[0]
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             csv_dialect: str | CsvDialect = "default", require_single: bool = False) -> DataFrame:
-    """Read an exported CSV folder or file back with a declared schema."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType,
+             csv_dialect: str | CsvDialect = "default", require_single: bool = False, **options: str) -> DataFrame:
+    """Read exported CSV folders or files back with a declared schema; ``options`` add to the dialect's."""
     if require_single:
         files = csv_files(spark, path)
         if len(files) != 1:
             raise RuntimeError(f"expected one CSV file in {path}, found {len(files)}")
     d = dialect(csv_dialect)
-    rows = spark.read.schema(schema).options(**d.read_options).csv(path)
+    rows = spark.read.schema(schema).options(**d.read_options, **options).csv(path)
     return _change_text(rows, lambda c: F.regexp_replace(c, r"^\\", "")) if d is LOSSLESS else rows
