@@ -59,23 +59,28 @@ def _plain_double(node: Column) -> Column:
     return F.when(digits != "", F.regexp_replace(plain, r"\.$", "")).otherwise(text)
 
 
-def scalar_text(doc: Column, path: str) -> Column:
-    """Text of the scalar at ``path``: strings as they are, numbers in shortest decimal
-    form (12.50 gives 12.5), booleans ``true``/``false``; NULL for containers, JSON
-    null and missing paths."""
-    node = node_at(doc, path)
+def _node_text(node: Column) -> Column:
+    """Text of a scalar node; NULL for any other."""
     kind = F.schema_of_variant(node)
     text = F.when(kind.isin("DOUBLE", "FLOAT"), _plain_double(node)) \
             .otherwise(F.try_variant_get(node, "$", "string"))
     return F.when(node_kind(node) == "scalar", text)
 
 
+def scalar_text(doc: Column, path: str) -> Column:
+    """Text of the scalar at ``path``: strings as they are, numbers in shortest decimal
+    form (12.50 gives 12.5), booleans ``true``/``false``; NULL for containers, JSON
+    null and missing paths."""
+    return _node_text(node_at(doc, path))
+
+
 def typed_value(doc: Column, path: str, type_name: str) -> Column:
     """The value at ``path`` when its JSON type fits ``type_name``, else NULL.
 
-    A JSON string fits ``string``; a JSON whole number fits integral types; true or
-    false fits ``boolean``; JSON numbers fit fractional types. Nothing is converted
-    between kinds (the text "123" is not a number).
+    A JSON string fits ``string``; true or false fits ``boolean``; JSON numbers fit fractional
+    types. A number without a fraction fits integral types however it is written: 12, 12.0 and
+    1.2e1 are all 12. Numbers beyond the type's range give NULL. Nothing is converted between
+    kinds (the text "123" is not a number).
     """
     node = node_at(doc, path)
     t = F.schema_of_variant(node)
@@ -83,7 +88,9 @@ def typed_value(doc: Column, path: str, type_name: str) -> Column:
     if target == "string":
         fits = t == "STRING"
     elif target in ("bigint", "int", "smallint", "tinyint", "long", "integer"):
-        fits = t.isin(*_INTEGRAL) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+        number = F.try_variant_get(node, "$", "double")
+        whole = t.isin("DOUBLE", "FLOAT") & (number == F.rint(number)) & (F.abs(number) < 2.0 ** 63)
+        fits = t.isin(*_INTEGRAL) | t.rlike(r"^DECIMAL\(\d+,0\)$") | whole
     elif target == "boolean":
         fits = t == "BOOLEAN"
     elif target in ("double", "float") or target.startswith("decimal"):
@@ -102,10 +109,16 @@ def column_name(path: str) -> str:
 
 def extract_json_strings(df: DataFrame, json_col: str, paths: list[str],
                          keep: list[str]) -> DataFrame:
-    """Text columns, one per path, next to the ``keep`` columns; never an error."""
+    """Text columns, one per path, next to the ``keep`` columns; never an error.
+
+    All paths share one expression over an array of nodes: a copy for each path would exceed
+    what Spark can compile.
+    """
     doc = parse_json(json_col)
     staged = df.select(*keep, doc.alias("_doc"))
-    return staged.select(*keep, *[scalar_text(F.col("_doc"), p).alias(column_name(p)) for p in paths])
+    texts = F.transform(F.array(*[node_at(F.col("_doc"), p) for p in paths]), _node_text)
+    return staged.select(*keep, texts.alias("_texts")).select(
+        *keep, *[F.col("_texts")[i].alias(column_name(p)) for i, p in enumerate(paths)])
 
 
 def extract_json_typed(df: DataFrame, json_col: str, fields: list[tuple[str, str, str]],

@@ -21,17 +21,21 @@ from ..session import cut_lineage
 _SMALL = 2_000_000
 
 
-def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "retry_of") -> DataFrame:
-    """``(node, parent)`` pairs to ``node, root_<node>, depth, broken``.
+def resolve_chains(edges: DataFrame, node: str = "payment_id", parent: str = "retry_of",
+                   seq: str = "change_seq") -> DataFrame:
+    """``(node, parent, seq)`` rows to ``node, root_<node>, depth, broken``.
+
+    A node's parent is that of its row with the highest ``seq`` among those that name one.
 
     A walk follows ``parent`` until an attempt whose parent is NULL (``broken`` false)
     or whose parent is no known attempt (``broken`` true); that attempt is the root
     and ``depth`` counts the steps. Attempts on or leading into a cycle get NULL root
     and depth and ``broken`` true.
     """
-    # One parent per attempt: rows that lost the parent (NULL) defer to rows that have it.
+    named = F.struct(F.coalesce(seq, F.lit(-1)).alias("seq"), F.col(parent).alias("p"))
+    latest = F.max(F.when(F.col(parent).isNotNull(), named))
     nodes = cut_lineage(edges.where(F.col(node).isNotNull())
-                        .groupBy(F.col(node).alias("u")).agg(F.max(parent).alias("p")))
+                        .groupBy(F.col(node).alias("u")).agg(latest["p"].alias("p")))
     total = nodes.count()
     known = nodes.select(F.col("u").alias("k"))
     classified = nodes.join(known, nodes["p"] == known["k"], "left")

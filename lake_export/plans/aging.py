@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.days import COMPACT, text_day
+from ..functions.days import COMPACT, text_day, utc_date
+from ..session import broadcast_if_small
 from .common import table
 
 
@@ -119,3 +120,68 @@ def aging_bucket_mismatches(spark: SparkSession, root: str) -> DataFrame:
     expected = dpd_bucket(F.col("dpd"))
     return (snaps.where(F.col("dpd").isNotNull() & ~expected.eqNullSafe(F.col("loan_bucket")))
                  .select("loan_id", "report_date", "dpd", "loan_bucket", expected.alias("expected_bucket")))
+
+
+def _balance() -> Column:
+    """A loan's balance among its rows of one report day: the largest known principal, so replays don't count twice."""
+    return F.max(F.col("outstanding_principal_amount_customer").cast("long"))
+
+
+def receivable_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    """How outstanding principal moves from each report day to the next.
+
+    Report days are numbered, so a loan's neighbouring balances tell whether it was there on the day
+    before and stays on the day after. Each balance counts on its own day (opened, increased or repaid)
+    and as the next day's opening (closed if the loan is gone by then). ``opening + opened + increased -
+    repaid - closed`` is ``closing``, and the next day's ``opening``.
+    """
+    snaps = table(spark, root, "receivable_aging")
+    days = snaps.select("report_date").distinct().withColumn("day", F.row_number().over(Window.orderBy("report_date")))
+    days = broadcast_if_small(days)
+    balances = (snaps.groupBy("loan_id", "report_date").agg(_balance().alias("balance")).where(F.col("balance").isNotNull())
+                .join(days, "report_date"))
+    loan = Window.partitionBy("loan_id").orderBy("day")
+    before = F.when(F.lag("day").over(loan) == F.col("day") - 1, F.lag("balance").over(loan))
+    stays = F.coalesce(F.lead("day").over(loan) == F.col("day") + 1, F.lit(False))
+    steps = balances.withColumns({"before": before, "stays": stays})
+    own = steps.select("day", F.lit(0).alias("opening"), F.when(F.col("before").isNull(), F.col("balance")).alias("opened"),
+                       F.greatest(F.col("balance") - F.col("before"), F.when(F.col("before").isNotNull(), 0)).alias("increased"),
+                       F.greatest(F.col("before") - F.col("balance"), F.when(F.col("before").isNotNull(), 0)).alias("repaid"),
+                       F.lit(0).alias("closed"), F.col("balance").alias("closing"))
+    carried = steps.select((F.col("day") + 1).alias("day"), F.col("balance").alias("opening"), F.lit(0).alias("opened"),
+                           F.lit(0).alias("increased"), F.lit(0).alias("repaid"),
+                           F.when(~F.col("stays"), F.col("balance")).alias("closed"), F.lit(0).alias("closing"))
+    parts = ["opening", "opened", "increased", "repaid", "closed", "closing"]
+    sums = own.unionByName(carried).groupBy("day").agg(*[F.sum(c).alias(c) for c in parts])
+    return days.join(sums, "day", "left").select("report_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in parts])
+
+
+def loan_vintages(spark: SparkSession, root: str, overdue_after: int = 30) -> DataFrame:
+    """Loans by month of disbursement, followed through the months of reports: ever overdue, and still owed.
+
+    Each loan adds to the month in which it was first overdue; running sums over the cohort's months follow.
+    """
+    month = lambda day: F.trunc(day, "month")
+    snaps = table(spark, root, "receivable_aging")
+    days = (snaps.groupBy("loan_id", "report_date")
+            .agg(_balance().alias("balance"), F.min("disbursement_date").alias("disbursed"),
+                 F.coalesce(F.bool_or(F.col("dpd") > overdue_after), F.lit(False)).alias("overdue")))
+    loan = Window.partitionBy("loan_id")
+    days = days.select("loan_id", "report_date", "balance", month(utc_date(F.min("disbursed").over(loan))).alias("cohort"),
+                       F.min(F.when(F.col("overdue"), month("report_date"))).over(loan).alias("overdue_from"))
+    months = broadcast_if_small(snaps.groupBy(month("report_date").alias("month")).agg(F.max("report_date").alias("report_date")))
+    last = months.agg(F.max("month")).first()[0]
+    owed = (days.join(months, "report_date").groupBy("cohort", "month").agg(F.sum("balance").alias("outstanding")))
+    loans = days.groupBy("loan_id").agg(F.first("cohort").alias("cohort"), F.first("overdue_from").alias("overdue_from"))
+    fell = loans.groupBy("cohort", F.greatest("cohort", "overdue_from").alias("month"), F.col("overdue_from").isNotNull().alias("fell")).count()
+    sizes = fell.groupBy("cohort").agg(F.sum("count").alias("loans"))
+    every_month = F.explode(F.sequence(F.col("cohort"), F.lit(last), F.expr("interval 1 month"))).alias("month")
+    grid = sizes.where(F.col("cohort") <= F.lit(last)).select("cohort", "loans", every_month)
+    so_far = Window.partitionBy("cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    curve = (grid.join(fell.where("fell").drop("fell"), ["cohort", "month"], "left")
+             .withColumn("ever_overdue", F.coalesce(F.sum("count").over(so_far), F.lit(0)))
+             .join(months.select("month"), "month").join(owed, ["cohort", "month"], "left"))
+    return curve.select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"), F.date_format("month", "yyyy-MM").alias("month"),
+        F.months_between("month", "cohort").cast("int").alias("age"), "loans", "ever_overdue",
+        (F.col("ever_overdue") / F.col("loans")).alias("overdue_share"), F.coalesce("outstanding", F.lit(0)).alias("outstanding"))

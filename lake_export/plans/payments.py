@@ -173,7 +173,7 @@ def retry_chains(spark: SparkSession, root: str) -> DataFrame:
     """Every payment attempt resolved to the first attempt of its retry chain."""
     from ..operators.chains import resolve_chains
 
-    edges = table(spark, root, "payments").select("payment_id", "retry_of")
+    edges = table(spark, root, "payments").select("payment_id", "retry_of", "change_seq")
     return resolve_chains(edges, "payment_id", "retry_of")
 
 

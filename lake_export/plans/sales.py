@@ -46,15 +46,18 @@ def fulfillment_map_clean(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("codes") > 1).alias("conflict"))
 
 
+def wholesaler_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The wholesaler of each normalised fulfillment id (``fid``), from its last sheet row; broadcast if small."""
+    sheet = _mapping(spark, root)
+    return broadcast_if_small(latest_per_key(sheet, ["fid"], [F.col("sheet_row").desc()]).select("fid", "wholesaler_code"))
+
+
 def sales_by_wholesaler(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines and amounts per wholesaler reached through the mapping sheet.
 
-    The sheet is reduced to one code per id and broadcast after a row-count check;
-    lines whose id maps to nothing form one row with a NULL code.
+    Lines whose id maps to nothing form one row with a NULL code.
     """
-    sheet = _mapping(spark, root)
-    mapping = latest_per_key(sheet, ["fid"], [F.col("sheet_row").desc()]).select("fid", "wholesaler_code")
-    mapping = broadcast_if_small(mapping)
+    mapping = wholesaler_codes(spark, root)
     sales = table(spark, root, "train_sales").select(normalized("fulfillment_id").alias("fid"),
                                                       "total_amount_idr")
     return (sales.join(mapping, "fid", "left").groupBy("wholesaler_code")
@@ -82,3 +85,21 @@ def sales_days(spark: SparkSession, root: str) -> DataFrame:
     ts = table(spark, root, "train_sales")
     return expand_days(ts, "purchase_delivery_timestamp", "non_refundable_date", "day",
                        keep=["sales_line_id"])
+
+
+def refund_filing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each refund id, its filings, and the first way in which refund and filings disagree."""
+    refunds = table(spark, root, "refunds").select(
+        "refund_id", F.lit(True).alias("known"), F.coalesce(normalized("refund_status") == "PAID", F.lit(False)).alias("paid"),
+        F.col("refund_amount").alias("amount"), normalized("currency").alias("currency"))
+    filings = table(spark, root, "refund_filings").select(
+        "refund_id", F.lit(True).alias("filed"), F.coalesce(normalized("refund_status") == "PAID", F.lit(False)).alias("filed_paid"),
+        F.col("refund_amount").alias("filed_amount"), normalized("currency").alias("filed_currency"))
+    same = F.col("amount").eqNullSafe(F.col("filed_amount")) & F.col("currency").eqNullSafe(F.col("filed_currency"))
+    sums = refunds.join(filings, "refund_id", "full").groupBy("refund_id").agg(
+        F.count("filed").alias("filings"), F.count_if("filed_paid").alias("paid_filings"),
+        F.count("known").alias("known"), F.coalesce(F.bool_or("paid"), F.lit(False)).alias("paid"), F.count_if(~same).alias("differing"))
+    outcome = (F.when(F.col("known") == 0, "unknown_refund").when(F.col("filings") == 0, "not_filed")
+               .when(F.col("paid_filings") > 1, "paid_twice").when(F.col("paid") != (F.col("paid_filings") > 0), "status_differs")
+               .when(F.col("differing") > 0, "amount_differs").otherwise("agrees"))
+    return sums.select("refund_id", "filings", "paid_filings", outcome.alias("outcome"))

@@ -42,8 +42,10 @@ def test_made_up_chains(spark):
     edges.update({2001: 9999, 2002: 2001, 2003: 2002})
     edges.update({3000 + k: rng.choice([None, *range(1, 301)]) for k in range(50)})
     edges[4000] = 4000
-    rows = [(k, v) for k, v in edges.items()] + [(5, 4)]  # a repeated row
-    df = spark.createDataFrame(rows, "payment_id long, retry_of long")
+    rows = [(k, v, 2) for k, v in edges.items()] + [(5, 4, 2)]  # a repeated row
+    # Other rows of an attempt lack the parent or name another one; the latest that names one counts.
+    rows += [(5, None, 3), (6, 250, 1), (7, 8, None)]
+    df = spark.createDataFrame(rows, "payment_id long, retry_of long, change_seq int")
     got = {r["payment_id"]: (r["root_payment_id"], r["depth"], r["broken"])
            for r in resolve_chains(df).collect()}
     assert got == brute_chains(edges)
@@ -53,7 +55,8 @@ def test_made_up_chains(spark):
 def test_payment_chains_match_brute_force(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     edges = {}
-    for pid, parent in spark.read.parquet(f"{root}/payments.parquet").select("payment_id", "retry_of").collect():
+    log = spark.read.parquet(f"{root}/payments.parquet").orderBy("change_seq", ascending=False)
+    for pid, parent in log.select("payment_id", "retry_of").collect():
         if edges.get(pid) is None:
             edges[pid] = parent
     got = {r["payment_id"]: (r["root_payment_id"], r["depth"], r["broken"])

@@ -68,8 +68,8 @@ def typed_of(node, kind):
     if kind == "string":
         return node if isinstance(node, str) else None
     if kind == "bigint":
-        ok = isinstance(node, int) and not isinstance(node, bool) and -2**63 <= node < 2**63
-        return node if ok else None
+        ok = isinstance(node, (int, Decimal)) and not isinstance(node, bool) and node == int(node) and -2**63 <= node < 2**63
+        return int(node) if ok else None
     if kind == "boolean":
         return node if isinstance(node, bool) else None
     raise ValueError(kind)
@@ -153,3 +153,22 @@ def test_typed_never_converts_between_kinds(spark):
 def test_no_python_evaluation_in_plan(spark, sf):
     plan = quality.delivery_item_attributes(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_whole_numbers_fit_however_written(spark):
+    # Made-up numbers for the test.
+    numbers = {"12": 12, "12.0": 12, "1.2e1": 12, "1e2": 100, "-0.0": 0, "12.5": None, "1e-1": None, "1e19": None,
+               "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "1e400": None}
+    df = spark.createDataFrame([(n, f'{{"n":{n}}}') for n in numbers], "id string, doc string")
+    rows = extract_json_typed(df, "doc", [("n", "bigint", "long"), ("n", "int", "int")], ["id"]).collect()
+    assert {r["id"]: r["long"] for r in rows} == numbers
+    assert {r["id"]: r["int"] for r in rows} == {n: v if v is not None and v < 2**31 else None for n, v in numbers.items()}
+
+
+@pytest.mark.parametrize("job", [quality.delivery_item_attributes, quality.gateway_response_fields, quality.delivery_attribute_profile])
+def test_generated_code_compiles(spark, sf, job):
+    spark.conf.set("spark.sql.codegen.fallback", "false")  # a compile failure is then an error
+    try:
+        job(spark, sf).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
