@@ -114,7 +114,8 @@ def export_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow
                    table_name: str | None = None) -> ExportResult:
     """Resolve a preset by name to its scan, then export the window from it.
 
-    The replace key defaults to the preset's scan key; undated presets export all rows.
+    The replace key defaults to the preset's scan key; undated presets export all rows, and
+    their hand-off row still names the window that was asked for.
     ``root`` may name one folder by storage tier. ``table_name`` defaults to the dataset's own.
     """
     spec = catalog.preset(name, include_reports=True)
@@ -122,7 +123,7 @@ def export_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow
     key = (replace_key or spec.scan_key) if spec.dated else None
     key_format = spec.key_format if key == spec.scan_key else None
     target = ExportTarget(target_root, schema_name, table_name or catalog.TABLE_NAMES.get(name, name))
-    return export_window(df, window if spec.dated else None, key, target,
+    return export_window(df, window, key, target,
                          file_name=spec.export_name or name,
                          source_path=catalog.dataset_path(root, spec), run_id=run_id,
                          key_format=key_format, csv_dialect=csv_dialect)
@@ -130,14 +131,19 @@ def export_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow
 
 def export_presets(spark: SparkSession, root: str, names: list[str], window: TimeWindow,
                    target_root: str, run_id: str | None = None, csv_dialect: str = "default",
-                   parallel: int = 8) -> list[tuple[str, ExportResult]]:
-    """Export several presets for one window; any unknown name raises before any write."""
+                   parallel: int = 8, schema_name: str = "lake", table_prefix: str = "") -> list[tuple[str, ExportResult]]:
+    """Export several presets for one window; any unknown name raises before any write.
+
+    ``root`` may name one folder by storage tier. Each dataset goes to the table of its own name
+    after ``table_prefix``.
+    """
     for n in names:
         catalog.preset(n, include_reports=True)
     run_id = run_id or uuid.uuid4().hex[:12]
 
     def one(n: str) -> ExportResult:
-        return export_dataset(spark, root, n, window, target_root, run_id=run_id, csv_dialect=csv_dialect)
+        return export_dataset(spark, root, n, window, target_root, run_id=run_id, csv_dialect=csv_dialect,
+                              schema_name=schema_name, table_name=table_prefix + catalog.TABLE_NAMES.get(n, n))
 
     # Independent exports are submitted from several threads so their jobs share the cluster.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:

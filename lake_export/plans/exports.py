@@ -175,3 +175,35 @@ def export_refunds_by_time(spark: SparkSession, root: str) -> DataFrame:
     result = export_window(padded, window, "refund_time", target, file_name=spec.export_name,
                            source_path=catalog.dataset_path(root, spec), csv_dialect="lossless")
     return exported_rows(spark, result, source.schema, "lossless")
+
+
+def export_payments_month(spark: SparkSession, root: str) -> DataFrame:
+    """January's payments as parallel CSV part files in one folder, read back from the folder the manifest names."""
+    spec = catalog.preset("payments")
+    window = TimeWindow.parse("2024-01-01T00:00:00Z", "2024-01-31T00:00:00Z")
+    source = scans.read_spec(spark, root, spec)
+    target = ExportTarget(run_dir(spark, "export_payments_month"), "finance", "payments")
+    export_window(scans.filter_window(source, window, spec.scan_key, key_format=spec.key_format), window, spec.scan_key, target,
+                  file_name=spec.export_name, source_path=catalog.dataset_path(root, spec), csv_dialect="lossless", single_file=False)
+    folder = manifest.read_manifest(spark, target.ledger_path).first()["destination_path"]
+    return files.read_csv(spark, folder, source.schema, "lossless")
+
+
+def export_tiers(spark: SparkSession, roots: dict[str, str], window: TimeWindow, dest: str, schema_name: str,
+                 table_prefix: str) -> DataFrame:
+    """Export every preset from the root of its own storage tier; return the hand-off records.
+
+    ``roots`` names the folder of each tier (``lake`` and ``warehouse``). Every parameter must be given.
+    """
+    named = {"lake root": roots.get("lake"), "warehouse root": roots.get("warehouse"), "destination": dest,
+             "schema name": schema_name, "table prefix": table_prefix}
+    empty = [name for name, value in named.items() if not (value or "").strip()]
+    if empty:
+        raise ValueError(f"must not be empty: {', '.join(empty)}")
+    results = export_presets(spark, roots, EXPORTED_PRESETS, window, dest, csv_dialect="lossless",
+                             schema_name=schema_name, table_prefix=table_prefix)
+    tiers = spark.createDataFrame([(table_prefix + catalog.TABLE_NAMES[n], catalog.TABLE_NAMES[n], catalog.preset(n).tier, r.folder)
+                                   for n, r in results], "table_name string, dataset string, tier string, destination_path string")
+    ledger = manifest.read_manifest(spark, f"{dest.rstrip('/')}/_manifest")
+    return ledger.join(F.broadcast(tiers), ["table_name", "destination_path"]).select(
+        "dataset", "tier", "range_start", "range_end", "status", "schema_name", "table_name", "replace_key", "row_count")
