@@ -2,19 +2,18 @@
 
 Spark's Parquet reader needs one type per column: ``mergeSchema`` rejects
 int/string and int/bigint pairs, and a declared type fails on files that store
-text. This scan reads the file footers on executors, groups the files by the
-physical types of the drifting columns, reads each group under its own schema,
-casts the columns to their targets and unions the groups by name. Folder
-partition columns keep the type given in ``partition_types`` (text by default),
-so ``report_date=20240110`` stays ``"20240110"``.
+text. This scan reads the file footers on executors, groups the folders by the
+schema of their files, reads each group under that schema, casts the columns to
+their targets and unions the groups by name. What reaches the driver is one entry
+per folder, however many files it holds; only a folder of mixed schemas is listed
+by file. Folder partition columns keep the type given in ``partition_types`` (text
+by default), so ``report_date=20240110`` stays ``"20240110"``.
 """
 
 from __future__ import annotations
 
 import json
 
-from urllib.parse import unquote, urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,13 +21,6 @@ from pyspark.sql import types as T
 _FOOTER_SCHEMA = "file string, schema_json string"
 
 
-def _local_path(uri: str) -> str:
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return unquote(parsed.path)
-    return uri
-
-
 def _footer_reader():
     """A self-contained function for ``mapInPandas`` that reads Parquet footers.
 
@@ -36,37 +28,36 @@ def _footer_reader():
     """
 
     def read_footers(batches):
-        from urllib.parse import unquote as _unquote
-        from urllib.parse import urlparse as _urlparse
-
         import pandas as _pd
         import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import from_arrow_schema
 
         for batch in batches:
             out = []
-            for uri in batch["file"]:
-                parsed = _urlparse(uri)
-                if parsed.scheme in ("", "file"):
-                    path = _unquote(parsed.path)
-                elif parsed.scheme in ("s3a", "s3n"):
-                    path = "s3" + uri[len(parsed.scheme):]
-                else:
-                    path = uri
+            for file in batch["file"]:
+                # Arrow names the local file system by bare paths and the S3 one by "s3".
+                path = file.removeprefix("file://").removeprefix("file:")
+                path = path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1)
                 schema = from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=False)
-                out.append((uri, schema.json()))
+                out.append((file, schema.json()))
             yield _pd.DataFrame(out, columns=["file", "schema_json"])
 
     return read_footers
 
 
-def _partition_fields(files: list[str], root: str) -> list[str]:
-    """Names of ``key=value`` folders between the root and the files, in order."""
-    root_path = _local_path(root).rstrip("/")
+def dataset_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files under ``path`` as a table of one column ``file``; only their names are read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return found.select(F.col("path").alias("file"))
+
+
+def _partition_fields(folder: str) -> list[str]:
+    """Names of the ``key=value`` folders that end the path ``folder``, in order."""
     names: list[str] = []
-    for uri in files[:1]:
-        rel = _local_path(uri)[len(root_path):].strip("/").split("/")[:-1]
-        names = [part.split("=", 1)[0] for part in rel if "=" in part]
+    for part in reversed(folder.rstrip("/").split("/")):
+        if "=" not in part:
+            break
+        names.insert(0, part.split("=", 1)[0])
     return names
 
 
@@ -103,33 +94,37 @@ def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str]
     """
     from ..functions.days import day_range_predicate
 
-    files = sorted(spark.read.parquet(path).inputFiles())
-    if not files:
+    files = dataset_files(spark, path)
+    some = [r["file"] for r in files.take(2)]
+    if not some:
         return spark.read.parquet(path)
-    part_names = _partition_fields(files, path)
+    part_names = _partition_fields(some[0].rpartition("/")[0])
     part_types = {n: (partition_types or {}).get(n, "string") for n in part_names}
-    if len(files) == 1 and not part_names:
+    if len(some) == 1 and not part_names:
         # One file has one schema: read it directly, casting only declared targets.
         single = spark.read.parquet(path)
         return single.select(*[
             _convert(F.col(f"`{f.name}`"), f.dataType, targets[f.name], strict).alias(f.name)
             if targets and f.name in targets else F.col(f"`{f.name}`") for f in single.schema.fields])
-    file_df = spark.createDataFrame([(f,) for f in files], "file string")
     if partition_days is not None and partition_days[0] in part_names:
         key, lo, hi, key_format = partition_days
-        # Folder values are percent-encoded in file URIs; day keys never need encoding.
-        file_df = (file_df.withColumn(key, F.regexp_extract("file", f"/{key}=([^/]*)/", 1))
-                          .where(day_range_predicate(key, T.StringType(), lo, hi, key_format))
-                          .select("file"))
-    parallel = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    footers = (file_df.repartition(parallel).mapInPandas(_footer_reader(), _FOOTER_SCHEMA)
-               .withColumn("fingerprint", F.xxhash64("schema_json")).cache())
-    # Each distinct file schema once, then the files as (path, fingerprint) pairs.
+        files = (files.withColumn(key, F.regexp_extract("file", f"/{key}=([^/]*)/", 1))
+                      .where(day_range_predicate(key, T.StringType(), lo, hi, key_format)).select("file"))
+    footers = (files.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_footer_reader(), _FOOTER_SCHEMA)
+               .withColumns({"fingerprint": F.xxhash64("schema_json"), "folder": F.regexp_extract("file", "^(.*)/", 1)}).cache())
     schemas = {r["fingerprint"]: r["schema_json"]
                for r in footers.select("fingerprint", "schema_json").distinct().collect()}
+    folders = footers.groupBy("folder").agg(F.min("fingerprint").alias("fingerprint"), F.max("fingerprint").alias("other"))
     groups: dict[int, list[str]] = {}
-    for r in footers.select("file", "fingerprint").collect():
-        groups.setdefault(r["fingerprint"], []).append(r["file"])
+    mixed: list[str] = []
+    for r in folders.collect():
+        if r["fingerprint"] == r["other"]:
+            groups.setdefault(r["fingerprint"], []).append(r["folder"])
+        else:
+            mixed.append(r["folder"])
+    if mixed:
+        for r in footers.where(F.col("folder").isin(mixed)).select("file", "fingerprint").collect():
+            groups.setdefault(r["fingerprint"], []).append(r["file"])
     footers.unpersist()
     if not groups:
         return spark.read.parquet(path).limit(0)
@@ -143,14 +138,14 @@ def scan_drift_tolerant(spark: SparkSession, path: str, targets: dict[str, str]
                     seen[f.name].append(f.dataType)
         targets = {name: widest_type(types) for name, types in seen.items() if len(types) > 1}
     parts = []
-    for fingerprint, group_files in sorted(groups.items()):
+    for fingerprint, paths in sorted(groups.items()):
         file_schema = group_schemas[fingerprint]
         fields = [f for f in file_schema.fields if f.name not in part_types]
         fields += [T.StructField(n, T._parse_datatype_string(t)) for n, t in part_types.items()]
         reader = spark.read.schema(T.StructType(fields))
         if part_names:
             reader = reader.option("basePath", path)
-        df = reader.parquet(*group_files)
+        df = reader.parquet(*sorted(paths))
         cols = []
         for f in df.schema.fields:
             if f.name in targets:

@@ -10,7 +10,9 @@ declared ``StructType`` (extra file columns dropped, absent ones NULL).
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,17 +34,62 @@ def scan_all(spark: SparkSession, path: str, merge_schema: bool = False,
     return reader.parquet(path)
 
 
-def scan_merged(spark: SparkSession, path: str, partition_types: dict[str, str] | None = None) -> DataFrame:
+def _united(known: T.StructType, new: T.StructType) -> T.StructType:
+    """All fields of both schemas, those of ``known`` first; a field of two types raises."""
+    fields = {f.name: f for f in known.fields}
+    for f in new.fields:
+        have = fields.setdefault(f.name, f)
+        if isinstance(have.dataType, T.StructType) and isinstance(f.dataType, T.StructType):
+            fields[f.name] = T.StructField(f.name, _united(have.dataType, f.dataType), True)
+        elif have.dataType != f.dataType:
+            raise TypeError(f"{f.name} is stored as {have.dataType.simpleString()} and as {f.dataType.simpleString()}")
+    return T.StructType(list(fields.values()))
+
+
+def merged_schema(spark: SparkSession, path: str, store: str) -> T.StructType:
+    """The union of all file schemas under ``path``, remembered in the folder ``store``.
+
+    Only files changed since the last call are opened; what they add is appended to the store.
+    Clocks of the storage and of this process should agree to within a second.
+    """
+    began = dt.datetime.now(dt.timezone.utc).replace(microsecond=0) - dt.timedelta(seconds=1)
+    record = "schema_json string, as_of timestamp"
+    try:
+        last = spark.read.schema(record).parquet(store).orderBy(F.desc("as_of")).first()
+    except AnalysisException:  # nothing stored yet
+        last = None
+    reader = spark.read.option("mergeSchema", "true")
+    if last is None:
+        schema = reader.parquet(path).schema
+    else:
+        schema = T.StructType.fromJson(json.loads(last["schema_json"]))
+        since = last["as_of"].astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+        try:
+            schema = _united(schema, reader.option("modifiedAfter", since).option("timeZone", "UTC").parquet(path).schema)
+        except AnalysisException as none_new:
+            if none_new.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return schema
+    spark.createDataFrame([(schema.json(), began)], record).coalesce(1).write.mode("append").parquet(store)
+    return schema
+
+
+def scan_merged(spark: SparkSession, path: str, partition_types: dict[str, str] | None = None,
+                schema_store: str | None = None) -> DataFrame:
     """A whole dataset under the union of all its file schemas (missing values NULL).
 
     ``partition_types`` fixes the type of ``key=value`` folder columns, which Spark
-    would otherwise infer (``20240110`` would become an integer).
+    would otherwise infer (``20240110`` would become an integer). With ``schema_store``, a folder
+    that keeps the union, later scans open only new files to learn the schema (see ``merged_schema``).
     """
-    if not partition_types:
+    if schema_store:
+        merged = merged_schema(spark, path, schema_store)
+    elif partition_types:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    else:
         return scan_all(spark, path, merge_schema=True)
-    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    fields = [T.StructField(f.name, T._parse_datatype_string(partition_types[f.name]), True)
-              if f.name in partition_types else f for f in merged.fields]
+    types = partition_types or {}
+    fields = [T.StructField(f.name, T._parse_datatype_string(types[f.name]), True) if f.name in types else f for f in merged.fields]
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 

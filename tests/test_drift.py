@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from pathlib import Path
 
 import pytest
 
@@ -92,3 +94,39 @@ def test_report_preset_with_drifting_files_exports(spark):
     window = TimeWindow.parse("2024-01-10T00:00:00Z", "2024-01-11T00:00:00Z")
     res = export_dataset(spark, lake, "report_b01", window, run_dir(spark, "test_report_dest"))
     assert (res.rows_after, res.min_key, res.max_key) == (2, "20240110", "20240111")
+
+
+def test_mixed_folder_and_odd_folder_names(spark):
+    """One folder holds files of two types; another has a name that is escaped on disk."""
+    root = run_dir(spark, "test mixed")
+    spark.createDataFrame([(1, 10)], "id long, v int").write.parquet(f"{root}/kind=a")
+    spark.createDataFrame([(2, "20")], "id long, v string").write.mode("append").parquet(f"{root}/kind=a")
+    spark.createDataFrame([(3, 30, "x: 1/2")], "id long, v int, kind string").write.mode("append").partitionBy("kind").parquet(root)
+    got = sorted(tuple(r) for r in scan_drift_tolerant(spark, root, {"v": "bigint"}).select("id", "v", "kind").collect())
+    assert got == [(1, 10, "a"), (2, 20, "a"), (3, 30, "x: 1/2")]
+
+
+def test_stored_schema_opens_new_files_only(spark):
+    from lake_export.sources.scans import scan_merged
+
+    root, store = run_dir(spark, "test_merged"), run_dir(spark, "test_merged_schema")
+    write = lambda rows, schema: spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(root)
+    write([(1, 2)], "id long, old int")
+    assert scan_merged(spark, root, schema_store=store).columns == ["id", "old"]
+    # Old files can't be read while the schema is learnt again: their bytes are replaced for the test.
+    files = {p: p.read_bytes() for p in Path(root.removeprefix("file:")).glob("*.parquet")}
+    for path in files:
+        path.write_bytes(b"not a data file")
+        os.utime(path, (1_600_000_000, 1_600_000_000))
+        path.with_name(f".{path.name}.crc").unlink()
+    assert scan_merged(spark, root, schema_store=store).columns == ["id", "old"]
+    write([(3, "x")], "id long, new string")
+    assert scan_merged(spark, root, schema_store=store).columns == ["id", "old", "new"]
+    for path, data in files.items():
+        path.write_bytes(data)
+        os.utime(path, (1_600_000_000, 1_600_000_000))
+    merged = scan_merged(spark, root, schema_store=store)
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, 2, None), (3, None, "x")]
+    write([(4, 5)], "id long, old long")
+    with pytest.raises(TypeError, match="old is stored as int and as bigint"):
+        scan_merged(spark, root, schema_store=store)
