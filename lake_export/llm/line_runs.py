@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from .texts import LOWER, SPACES, UPPER, row_key, written
+from .texts import LOWER, SPACES, UPPER, packed_rows, unpacked, written
 
 #: The id of a document without one: below every real id.
 NO_ID = -(2**63)
@@ -74,8 +74,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     numbers of those that stay in one join.
     """
     spark = docs.sparkSession
-    keyed = row_key(docs).withColumn("_doc", F.coalesce("_doc", F.lit(NO_ID)))
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
+    keyed = packed_rows(docs).withColumn("_doc", F.coalesce("_doc", F.lit(NO_ID)))
+    lines = F.split(F.coalesce("row.text", F.lit("")), "\n", -1)
 
     def is_long(line: Column) -> Column:
         return F.char_length(F.btrim(line, F.lit(SPACES))) >= min_chars
@@ -92,12 +92,11 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     kept = (runs.without_repeated(long_lines, min_docs).select("doc", "body", "pos").repartition("doc", "body")
             .groupBy("doc", "body").agg(F.collect_set("pos").alias("_kept")))
     joined = keyed.join(kept, (F.col("_doc") == F.col("doc")) & (F.col("_body") == F.col("body")), "left").select(
-        *[keyed[c] for c in docs.columns], "_kept")
+        "row", "_kept", lines.alias("_lines"))
     numbers = F.sequence(F.lit(0), F.size("_lines") - 1)
     long_numbers = F.filter(numbers, lambda p: is_long(F.get("_lines", p)))
     dropped = F.array_except(long_numbers, F.coalesce("_kept", F.array().cast("array<int>")))
     rest = F.transform(F.array_except(numbers, dropped), lambda p: F.get("_lines", p))
-    return (joined.withColumn("_lines", lines)
-            .withColumns({"n_lines": F.size("_lines").cast("long"), "_rest": rest})
-            .withColumns({"n_dropped": F.col("n_lines") - F.size("_rest"), "text": F.array_join("_rest", "\n")})
-            .drop("_kept", "_lines", "_rest"))
+    size = F.size("_lines").cast("long")
+    return unpacked(joined.withColumn("_rest", rest), docs.columns, {
+        "text": F.array_join("_rest", "\n"), "n_lines": size, "n_dropped": size - F.size("_rest")})

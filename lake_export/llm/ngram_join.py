@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from ..session import broadcast_if_small
 from .components import components
-from .texts import TO_LOWER, row_key, same_row, slices, written
+from .texts import TO_LOWER, packed_rows, row_key, same_row, slices, written
 
 SET = "struct<size: bigint, digest: binary, key: bigint, parts: array<bigint>>"
 #: Documents and n-grams that one block of the matrix product holds.
@@ -247,11 +247,14 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
     heads = written(parts.groupBy("part").agg(F.min("key").alias("head"), F.max("key").alias("top"))
                     .where(F.col("head") != F.col("top")).select("part", "head"), "heads")
     members = parts.join(broadcast_if_small(heads), "part").select("head", "key").distinct().join(classes, "key")
-    # A set's nearest sizes in the group tell whether any partner can be similar enough.
+    members = written(members, "groups")
+    # A set's nearest sizes in the group tell whether any partner can be similar enough. A group has few
+    # sizes, however many members, so they are counted first.
     by_size = Window.partitionBy("head").orderBy("size")
-    fits = ((100 * F.lag("size").over(by_size) >= percent * F.col("size"))
+    fits = ((F.col("count") > 1) | (100 * F.lag("size").over(by_size) >= percent * F.col("size"))
             | (100 * F.col("size") >= percent * F.lead("size").over(by_size)))
-    members = written(members.withColumn("_fits", fits).where("_fits").drop("_fits"), "groups")
+    sizes = members.groupBy("head", "size").count().withColumn("_fits", fits).where(~F.col("_fits")).select("head", "size")
+    members = members.join(broadcast_if_small(written(sizes, "lone_sizes")), ["head", "size"], "left_anti")
     blocks = members.groupBy("head").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS)).cast("int").alias("blocks"))
     placed = (members.join(blocks, "head")
@@ -300,8 +303,8 @@ def keep_one(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
         .groupBy("_doc", "_body", "_first").count(), "near_duplicates")
     others = broadcast_if_small(groups.where(~F.col("_first")))
     repeated = broadcast_if_small(groups.where(F.col("_first") & (F.col("count") > 1)))
-    keyed = row_key(docs)
+    keyed = packed_rows(docs)
     kept = keyed.join(others, same_row(keyed, others), "left_anti")
     once = kept.join(repeated, same_row(kept, repeated), "left_anti")
     again = kept.join(repeated, same_row(kept, repeated), "left_semi").dropDuplicates(["_doc", "_body"])
-    return once.unionByName(again).select(*docs.columns)
+    return once.unionByName(again).select("row.*")

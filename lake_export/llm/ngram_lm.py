@@ -24,12 +24,13 @@ BLOCK_BITS, PROBES, BITS_PER_LEVEL, PART_BITS = 512, 6, 12, 14
 
 
 class Model(NamedTuple):
-    """What scoring needs on every worker besides the filter's volumes. ``words`` (sorted) and
-    ``counts`` hold the most frequent words exactly; ``volumes``, ``starts`` and ``sizes`` tell
+    """What scoring needs on every worker besides the filter's volumes. ``words`` (sorted), ``counts`` and
+    ``levels`` hold the most frequent words with their exact counts and the filter's levels; ``volumes``, ``starts`` and ``sizes`` tell
     for each part of the filter its volume, and its first block and number of blocks there."""
 
     words: np.ndarray
     counts: np.ndarray
+    levels: np.ndarray
     volumes: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
@@ -128,7 +129,8 @@ def fill_parts(counts: DataFrame) -> DataFrame:
     """A row for each part of the filter over ``count_grams`` rows, as large as its n-grams need.
 
     An n-gram seen ``c`` times sets levels 1 to 1 + log2(c) in ``bits``. ``single`` is the number
-    of bigrams seen once; ``gram`` and ``count`` list the part's words.
+    of bigrams seen once; ``gram``, ``count`` and ``stored`` list the part's words and the levels
+    that the filter gives them, which chance may raise.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,14 +156,15 @@ def fill_parts(counts: DataFrame) -> DataFrame:
         word = n == 1
         cuts = pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(word.astype(np.int64), first))]), pa.int32())
         lists = [pa.ListArray.from_arrays(cuts, pa.array(x[word])) for x in (grams.view(np.int64), counts)]
+        lists.append(pa.ListArray.from_arrays(cuts, pa.array(levels(bits, grams[word], starts[word], sizes[word]))))
         stops = (ends * (BLOCK_BITS // 8)).tolist()
         yield pa.RecordBatch.from_arrays(
             [pa.array(numbers, pa.int32()), pa.array([bits[a:b].tobytes() for a, b in zip([0, *stops], stops)], pa.binary()),
              pa.array(np.add.reduceat((~word & (counts == 1)).astype(np.int64), first)), *lists],
-            ["part", "bits", "single", "gram", "count"])
+            ["part", "bits", "single", "gram", "count", "stored"])
 
     return counts.select("n", "gram", "count").mapInArrow(
-        fill, "part int, bits binary, single long, gram array<long>, count array<long>")
+        fill, "part int, bits binary, single long, gram array<long>, count array<long>, stored array<long>")
 
 
 def send_filter(parts: DataFrame, max_bytes: int) -> tuple[list[Broadcast], np.ndarray, np.ndarray, np.ndarray]:
@@ -233,7 +236,7 @@ def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: i
     which is the Good-Turing estimate for meeting a new one.
 
     All training texts are counted. Up to ``exact_words`` frequent words go to the workers with
-    exact counts; a Bloom filter holds the logarithms of all word and bigram counts. It is as
+    exact counts, which only ``base_score`` uses; a Bloom filter holds the logarithms of all word and bigram counts. It is as
     large as they need and is sent in volumes of at most ``max_bytes``, of which a worker has
     one in memory at a time. Counts of rarer words join the documents that hold them, so
     ``base_score`` stays exact.
@@ -242,18 +245,19 @@ def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: i
     """
     spark = docs.sparkSession
     parts = written(fill_parts(count_grams(training)), "gram_counts")
-    vocabulary = parts.select(F.explode(F.arrays_zip("gram", "count")).alias("word")).select("word.gram", "word.count")
+    vocabulary = parts.select("part", F.explode(F.arrays_zip("gram", "count", "stored")).alias("word")).select("part", "word.*")
     level = F.floor(F.log2("count")).cast("int").alias("level")
     histogram = [tuple(r) for r in vocabulary.groupBy(level).agg(F.count("*"), F.sum("count")).collect()]
     frequent = vocabulary.where(F.col("count") >= 2 ** _cutoff(histogram, exact_words)).toPandas()
     frequent = frequent.sort_values("gram", key=lambda g: g.to_numpy().view(np.uint64))
     distinct, tokens = (sum(r[i] for r in histogram) for i in (1, 2))
     single = parts.agg(F.sum("single")).first()[0] or 0
-    ends = frequent.loc[frequent["gram"] == int(END), "count"]
+    ends = vocabulary.where((F.col("part") == int(END >> np.uint64(64 - PART_BITS))) & (F.col("gram") == int(END))).first()
     volumes, *places = send_filter(parts, max_bytes)
     shared = spark.sparkContext.broadcast(Model(
-        frequent["gram"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64), *places,
-        tokens, distinct, int(ends.sum()), (single + 1) / (tokens + 1)))
+        frequent["gram"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64),
+        frequent["stored"].to_numpy(np.int64), *places,
+        tokens, distinct, ends["count"] if ends else 0, (single + 1) / (tokens + 1)))
 
     columns = [docs.schema[c] for c in ("doc_id", *keep)]
     names = [c.name for c in columns]
@@ -299,14 +303,17 @@ def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: i
 
 def score_slices(held: list[tuple[np.ndarray, np.ndarray]], model: Model, volumes: list[Broadcast]) -> Iterator[tuple[list, ...]]:
     """``score_slice`` of each pair of codes and ends, with one reading of the filter for all."""
-    exact = []
+    exact, stored = [], []
     for codes, _ in held:
         places = np.minimum(np.searchsorted(model.words, codes), max(len(model.words) - 1, 0))
-        exact.append(np.where(model.words[places] == codes, model.counts[places], 0) if len(model.words) else np.zeros(len(codes), np.int64))
+        found = model.words[places] == codes if len(model.words) else np.zeros(len(codes), bool)
+        for values, out in ((model.counts, exact), (model.levels, stored)):
+            out.append(np.where(found, values[places], 0) if len(values) else np.zeros(len(codes), np.int64))
     grams = [g for (codes, ends), seen in zip(held, exact) for g in (codes[seen == 0], bigrams(codes, ends)[1])]
     cuts = np.cumsum([len(g) for g in grams])
     found = np.split(stored_levels(np.concatenate(grams), model, volumes), cuts[:-1])
-    for (codes, ends), seen, words, pairs in zip(held, exact, found[::2], found[1::2]):
+    for (codes, ends), seen, words, rare, pairs in zip(held, exact, stored, found[::2], found[1::2]):
+        words[seen == 0] = rare
         yield score_slice(codes, ends, seen, words, pairs, model)
 
 
@@ -314,13 +321,13 @@ def score_slice(codes: np.ndarray, ends: np.ndarray, exact: np.ndarray, words: n
                 model: Model) -> tuple[list, ...]:
     """Per text: tokens, frequent ones, their log10(count + 1), the score, the other tokens.
 
-    ``words`` holds the count levels of tokens without an ``exact`` count, ``pairs`` those of all bigrams.
+    ``words`` and ``pairs`` hold the count levels of all tokens and bigrams. The score uses nothing else, so it
+    does not depend on which words have an ``exact`` count.
     """
     starts = np.concatenate([[0], ends[:-1]])
     rare = exact == 0
-    seen = exact.astype(float)
     estimated = lambda level: np.where(level > 0, 2.0 ** (level.astype(float) - 1), 0)
-    seen[rare] = estimated(words)
+    seen = estimated(words)
     context = np.concatenate([[0.0], seen[:-1]])
     context[starts] = model.texts
     single = (seen + 1) / (model.tokens + model.distinct + 1)

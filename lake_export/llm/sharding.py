@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small
-from .texts import written
+from .texts import unpacked, written
 
 #: Bits of a content hash, then as many of a hash of the row's number.
 ALL_BITS = 128
@@ -49,8 +49,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
     own = ("shard", "shard_bytes", "shard_docs")
     hashes = F.concat(*(F.lpad(F.bin(h), ALL_BITS // 2, "0") for h in (
         F.xxhash64("doc_id", "text"), F.xxhash64(F.monotonically_increasing_id()))))
-    rows = written(docs.drop(*own).withColumns(
-        {"_bits": hashes, "_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")}), "shard_rows")
+    rows = written(docs.select(F.struct(*docs.columns).alias("row"), hashes.alias("_bits"),
+                               F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("_bytes")), "shard_rows")
     total = rows.agg(F.sum("_bytes")).first()[0] or 0
     bits = math.ceil(math.log2(max(1, total / max_bytes))) + 6
     placed, depth, rest = [], 0, rows.select("_bits", "_bytes")
@@ -72,9 +72,4 @@ def assign_shards(docs: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
                   .join(entry, F.col("slot_") == F.col("slot"), "left")
                   .withColumns({c: F.coalesce(c, f"_{c}") for c in own})
                   .drop("slot", "slot_", *[f"_{c}" for c in own]))
-    return result.drop("_bits", "_bytes")
-
-
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard of ``assign_shards`` into a folder ``shard=<prefix>`` of its own."""
-    sharded.withColumn("shard", F.concat(F.lit("s"), "shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+    return unpacked(result, [c for c in docs.columns if c not in own], {c: F.col(c) for c in own})

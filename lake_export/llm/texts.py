@@ -26,6 +26,17 @@ def row_key(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({"_doc": F.col("doc_id"), "_body": F.xxhash64(F.col(text))})
 
 
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """``row``, all columns of ``docs`` as a struct so that none of them clashes, with ``_doc`` and ``_body`` of ``row_key``."""
+    return row_key(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))).select("row", "_doc", "_body")
+
+
+def unpacked(rows: DataFrame, columns: list[str], added: dict[str, Column]) -> DataFrame:
+    """The ``columns`` inside ``row`` and the ``added`` ones, which take the place of columns of their names."""
+    named = {c: F.col("row").getField(c) for c in columns} | added
+    return rows.select(*[column.alias(name) for name, column in named.items()])
+
+
 def same_row(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on ``row_key`` columns that also matches null ids."""
     return left["_doc"].eqNullSafe(right["_doc"]) & (left["_body"] == right["_body"])

@@ -158,6 +158,18 @@ def test_dotted_tokens_and_url_passwords_are_candidates(spark):
     assert counted(found, "doc_id", "finding", "after") == Counter([(1, token, "."), (2, "pa$$w0rd!", "@db.local/x")])
 
 
+def test_clashing_columns_come_back_unchanged(spark, rows):
+    names = ["body", "doc", "row", "_kept", "_lines", "_doc", "_body", "slot", "_shard", "_bits", "size", "key"]
+    table = spark.createDataFrame([(*r, *(f"{n}{i}" for n in names)) for i, r in enumerate(rows)],
+                                  ", ".join(["doc_id long, text string", *(f"{n} string" for n in names)]))
+    own = counted(table, *names)
+    lines = line_runs.drop_repeated_lines(table, min_docs=5, min_chars=20)
+    assert counted(lines, *names) == own and lines.columns == [*table.columns, "n_lines", "n_dropped"]
+    assert counted(sharding.assign_shards(table, 3000), *names) == own
+    kept = ngram_join.keep_one(table)
+    assert not counted(kept, *names) - own and 0 < kept.count() < len(rows)
+
+
 def test_quality_model(spark, empty):
     rng = random.Random(2)
     make = lambda good: " ".join(("word" if good else "W!!") + rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(rng.randint(20, 90)))
@@ -175,8 +187,11 @@ def test_near_duplicates(docs, rows, empty, n, percent):
     want = plain.near_groups(rows, n, percent)
     assert counted(ngram_join.near_duplicates(docs, n, percent), "doc_id", "n_shingles", "component_id") == want
     kept = ngram_join.keep_one(docs, n, percent)
-    groups = {k[2] for k in want if k[1] and k[2] is not None}
-    assert {r[0] for r in kept.select("doc_id").collect()} >= groups and kept.columns == docs.columns
+    # One row of each group, the first of its smallest id; rows without words all stay.
+    leaders = Counter(k[2] for k in want if k[1])
+    stays = Counter(set(leaders) | {303, 304}) + Counter(k[0] for k in want.elements() if not k[1])
+    stays += Counter([303, 304])  # two unlike texts share each of these ids
+    assert counted(kept, "doc_id") == Counter({(d,): c for d, c in stays.items()}) and kept.columns == docs.columns
     assert ngram_join.near_duplicates(empty, n, percent).count() == 0
 
 
@@ -219,8 +234,8 @@ def test_language_model(docs, rows, empty):
 
 
 def test_language_model_keeps_all_counts_in_small_volumes(docs):
-    scores = lambda **limit: sorted(counted(ngram_lm.score_texts(docs, docs, exact_words=50, **limit), F.coalesce("doc_id", F.lit(-1)), "score"))
-    assert scores(max_bytes=4 << 10) == scores()
+    scores = lambda **limit: sorted(counted(ngram_lm.score_texts(docs, docs, **limit), F.coalesce("doc_id", F.lit(-1)), "score"))
+    assert scores(exact_words=50, max_bytes=4 << 10) == scores(exact_words=50) == scores(exact_words=1) == scores()
 
 
 def test_language_model_knows_bigrams_seen_once(spark):
