@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -18,8 +19,10 @@ from .texts import slices
 MARK = "▁".encode()
 #: How far below the rarest piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-#: Words whose ids a worker remembers between batches.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers between batches, and the bytes of the longest of them.
+REMEMBERED, REMEMBERED_BYTES = 500_000, 64
+#: Words from this many bytes on are searched in chunks.
+LONG = 8192
 
 
 class Pieces(NamedTuple):
@@ -135,17 +138,17 @@ CHAR_BYTES = np.array([1] * 0xC0 + [2] * 0x20 + [3] * 0x10 + [4] * 8 + [1] * 8,
 UNKNOWN = -2
 
 
-def best_paths(units: list[bytes], pieces: Pieces) -> list[bytes]:
-    """The packed ids of the highest-scoring split of each unit, all units searched side by side.
+def search(units: list[bytes], pieces: Pieces, exact: type = np.float32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Viterbi tables of all units, searched side by side, with a row for each byte and a column for each unit.
 
-    ``best[i]`` holds, for each unit, the best score of a split that ends at byte ``i``.
-    From every byte, all units walk the trie together and improve the ends they reach.
-    A character without a piece of its own costs the unknown score and becomes byte ids.
+    ``best[i]`` is the best score of a split that ends at byte ``i``; ``last[i]`` and ``step[i]`` are
+    the id and length of its last piece. From every byte, all units walk the trie together and improve
+    the ends they reach. A character without a piece of its own costs the unknown score.
     """
     lengths = np.array([len(u) for u in units], np.int32)
     longest = int(lengths.max())
     texts = np.frombuffer(b"".join(u.ljust(longest, b"\0") for u in units), np.uint8).reshape(-1, longest).T.copy()
-    best = np.full((longest + 1, len(units)), -np.inf, np.float32)
+    best = np.full((longest + 1, len(units)), -np.inf, exact)
     best[0] = 0
     step, last = np.zeros((2, longest + 1, len(units)), np.int32)
     unknown = np.float32(pieces.scores.min())
@@ -174,6 +177,13 @@ def best_paths(units: list[bytes], pieces: Pieces) -> list[bytes]:
         more = score > best[start + width, to]
         to, width = to[more], width[more]
         best[start + width, to], last[start + width, to], step[start + width, to] = score[more], UNKNOWN, width
+    return best, last, step
+
+
+def best_paths(units: list[bytes], pieces: Pieces) -> list[bytes]:
+    """The packed ids of the highest-scoring split of each unit; characters without a piece become byte ids."""
+    _, last, step = search(units, pieces)
+    lengths = np.array([len(u) for u in units], np.int32)
     at, end, found = np.arange(len(units)), lengths, []
     while len(at):
         found.append((at, last[end, at]))
@@ -202,13 +212,96 @@ def path_with_bytes(unit: bytes, ids: list[int], steps: list[int], pieces: Piece
     return np.array(path[::-1], np.int32).tobytes()
 
 
+def meeting_point(left: np.ndarray, right: np.ndarray, span: int) -> int | None:
+    """The first byte from which on two searches of the same bytes make the same choices.
+
+    A choice depends on the scores of the last ``span`` bytes. Where those differ by one
+    constant all along, it is the same in both searches, and so are all that follow.
+    """
+    here, there = np.isfinite(left), np.isfinite(right)
+    gap = np.where(here & there, left, 0) - np.where(here & there, right, 0)
+    known = np.maximum.accumulate(np.where(here & there, np.arange(len(gap)), 0))
+    gap = gap[known]
+    breaks = (here != there) | (np.abs(np.diff(gap, prepend=np.inf)) > 1e-6)
+    since = np.arange(len(gap)) - np.maximum.accumulate(np.where(breaks, np.arange(len(gap)), 0))
+    met = np.flatnonzero((since > span) & here)
+    return int(met[0]) if len(met) else None
+
+
+def search_alone(unit: bytes, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tables of ``search`` for a single unit, byte by byte: slower than many units side by side, but
+    far quicker than one of them."""
+    base, check, piece, scores = (x.tolist() for x in (pieces.base, pieces.check, pieces.piece, pieces.scores))
+    n, unknown = len(unit), float(pieces.scores.min())
+    best, last, step = array("d", [-math.inf]) * (n + 1), array("i", [0]) * (n + 1), array("i", [0]) * (n + 1)
+    best[0] = 0.0
+    for start in range(n):
+        before = best[start]
+        if before == -math.inf:
+            continue
+        state, alone, width = 0, False, min(int(CHAR_BYTES[unit[start]]), n - start)
+        for end in range(start + 1, min(start + pieces.longest, n) + 1):
+            target = base[state] + unit[end - 1]
+            if check[target] != state:
+                break
+            state = target
+            if piece[state] >= 0:
+                alone = alone or end - start == width
+                score = before + scores[piece[state]]
+                if score > best[end]:
+                    best[end], last[end], step[end] = score, piece[state], end - start
+        if not alone and before + unknown > best[start + width]:
+            best[start + width], last[start + width], step[start + width] = before + unknown, UNKNOWN, width
+    return np.array(best), np.array(last), np.array(step)
+
+
+def long_path(unit: bytes, pieces: Pieces, chunk: int = LONG // 2) -> bytes:
+    """The packed ids of a long unit, whose chunks are searched side by side.
+
+    Each chunk runs on into the next until both make the same choices; the split then changes from
+    one to the other without loss. Where two chunks never agree, as in a run of one character, the
+    unit is searched as a whole.
+    """
+    overlap, starts = chunk // 4 + 2 * pieces.longest, [0]
+    while starts[-1] + chunk + overlap < len(unit):
+        start = starts[-1] + chunk
+        while unit[start] & 0xC0 == 0x80:  # inside a character
+            start += 1
+        starts.append(start)
+    stops = [start + overlap for start in starts[1:]] + [len(unit)]
+    tables = []
+    for i in range(0, len(starts), 256):
+        tables += zip(*(list(x.T) for x in search([unit[a:b] for a, b in zip(starts[i:i + 256], stops[i:i + 256])], pieces, np.float64)))
+    meets = [0]
+    for (left, *_), (right, *_), a, b, stop in zip(tables, tables[1:], starts, starts[1:], stops):
+        met = meeting_point(left[b - a:stop - a - 3], right[:stop - b - 3], pieces.longest)
+        if met is None:
+            tables, starts, meets = [search_alone(unit, pieces)], [0], [0]
+            break
+        meets.append(b + met)
+    path, end = [], len(unit)
+    for (_, last, step), start, meet in zip(reversed(tables), reversed(starts), reversed(meets)):
+        ids, steps = last.tolist(), step.tolist()
+        while end > meet:
+            piece, size = ids[end - start], steps[end - start]
+            if piece == UNKNOWN:
+                path += pieces.byte_ids[list(reversed(unit[end - size:end].replace(OWN_MARK, MARK)))].tolist()
+            else:
+                path.append(piece)
+            end -= size
+    return np.array(path[::-1], np.int32).tobytes()
+
+
 def encode_texts(texts: list[bytes], pieces: Pieces, known: dict[bytes, bytes]) -> list[np.ndarray]:
-    """Ids of each text. ``known`` remembers units as packed ids and is emptied when full."""
+    """Ids of each text. ``known`` remembers short units as packed ids and is emptied when full."""
     split = [pieces.units.findall(b" " + t.replace(MARK, OWN_MARK)) if t else [] for t in texts]
     new = sorted({u for units in split for u in units}.difference(known), key=len)
     if len(known) + len(new) > REMEMBERED:
         known.clear()
         new = sorted({u for units in split for u in units}, key=len)
+    while new and len(new[-1]) >= LONG:
+        unit = new.pop()
+        known[unit] = long_path(unit.replace(b" ", MARK), pieces)
     start = 0
     while start < len(new):
         stop = start + 1
@@ -217,7 +310,10 @@ def encode_texts(texts: list[bytes], pieces: Pieces, known: dict[bytes, bytes])
         marked = [u.replace(b" ", MARK) for u in new[start:stop]]
         known.update(zip(new[start:stop], best_paths(marked, pieces)))
         start = stop
-    return [np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32) for units in split]
+    found = [np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32) for units in split]
+    for unit in {u for units in split for u in units if len(u) > REMEMBERED_BYTES}:
+        del known[unit]
+    return found
 
 
 def decode_ids(ids: list[int], pieces: Pieces) -> str:

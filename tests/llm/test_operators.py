@@ -222,6 +222,20 @@ def test_pieces_like_the_library(docs, empty):
     assert pieces.encode(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("text", ["random letters", "characters", "x" * 9000, "=" * 9000, "ab" * 5000, "\U0001f600é" * 2000])
+def test_long_words_are_split_like_short_ones(text):
+    own = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(5)
+    letters = {"random letters": "abcdefghijklmnopqrstuvwxyz0123456789+/", "characters": [chr(c) for c in range(0x4E00, 0x5E00)]}
+    text = "".join(rng.choices(letters[text], k=9000)) if text in letters else text
+    word = pieces.MARK + text.encode()
+    whole = pieces.best_paths([word], own)[0]
+    path = pieces.long_path(word, own, chunk=600)
+    score = lambda ids: own.scores[np.frombuffer(ids, np.int32)].sum(dtype=float)
+    assert score(path) >= score(whole) - 1e-6  # rounding may prefer another of two equal splits
+    assert pieces.decode_ids(np.frombuffer(path, np.int32).tolist(), own) == text
+
+
 def test_language_model(docs, rows, empty):
     training = [t for d, t in rows if (d or 0) % 5]
     out = ngram_lm.score_texts(docs, docs.where(F.coalesce("doc_id", F.lit(0)) % 5 != 0), exact_words=50)
