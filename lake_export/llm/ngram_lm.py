@@ -37,7 +37,7 @@ class Model(NamedTuple):
     tokens: int
     distinct: int
     texts: int
-    unseen: float
+    backing: float
 
 
 def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -224,6 +224,22 @@ def _cutoff(histogram: list[tuple[int, int, int]], most: int) -> int:
     return 0
 
 
+def unigram_backing(histogram: list[tuple[int, int, int]], unseen: float) -> float:
+    """How many observations the unigram estimate is worth beside a context's own bigrams.
+
+    A context seen ``c`` times leaves the share ``m / (c + m)`` to the unigrams, so rare
+    contexts lean on them and frequent ones hardly do. ``m`` is chosen so that this share,
+    averaged over all tokens, is ``unseen``. ``histogram`` has words and tokens by count level.
+    """
+    words, tokens = (np.array([row[i] for row in histogram], float) for i in (1, 2))
+    low, high = 1e-3, 1e6
+    for _ in range(60):
+        middle = (low * high) ** 0.5
+        share = (tokens * middle / (tokens / words + middle)).sum() / max(tokens.sum(), 1)
+        low, high = (middle, high) if share < unseen else (low, middle)
+    return high
+
+
 def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: int = 200_000,
                 max_bytes: int = 48 << 20) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``training``.
@@ -232,8 +248,9 @@ def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: i
     Returns ``doc_id``, the columns of ``keep``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one unigram log10 probability, from
     exact counts) and ``score``, the model's log10 probability. The model mixes bigram and
-    unigram estimates; the unigram share is how often training met a bigram only once,
-    which is the Good-Turing estimate for meeting a new one.
+    unigram estimates, with more of the latter after rare words (``unigram_backing``). Their
+    average share is how often training met a bigram only once, which is the Good-Turing
+    estimate for meeting a new one.
 
     All training texts are counted. Up to ``exact_words`` frequent words go to the workers with
     exact counts, which only ``base_score`` uses; a Bloom filter holds the logarithms of all word and bigram counts. It is as
@@ -257,7 +274,7 @@ def score_texts(docs: DataFrame, training: DataFrame, *keep: str, exact_words: i
     shared = spark.sparkContext.broadcast(Model(
         frequent["gram"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64),
         frequent["stored"].to_numpy(np.int64), *places,
-        tokens, distinct, ends["count"] if ends else 0, (single + 1) / (tokens + 1)))
+        tokens, distinct, ends["count"] if ends else 0, unigram_backing(histogram, (single + 1) / (tokens + 1))))
 
     columns = [docs.schema[c] for c in ("doc_id", *keep)]
     names = [c.name for c in columns]
@@ -332,7 +349,7 @@ def score_slice(codes: np.ndarray, ends: np.ndarray, exact: np.ndarray, words: n
     context[starts] = model.texts
     single = (seen + 1) / (model.tokens + model.distinct + 1)
     both = np.minimum(estimated(pairs), np.minimum(context, seen))
-    chance = (1 - model.unseen) * both / np.maximum(context, 1) + np.where(context > 0, model.unseen, 1) * single
+    chance = (both + model.backing * single) / (context + model.backing)
     sums = lambda x: np.add.reduceat(x, starts).tolist()
     cuts = np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))])
     others = codes[rare].view(np.int64)
