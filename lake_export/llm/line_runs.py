@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,19 +51,37 @@ class LineRuns:
             self.levels[level] = []
             level += 1
 
+    def admit(self, lines: DataFrame, min_docs: int) -> DataFrame:
+        """Anti-join a batch with the runs, add the lines that stay, and return those.
+
+        Each run is asked on its own, without merging: a line whose ``min_docs`` documents
+        are spread over several runs stays until they merge, or until ``without_repeated``.
+        Lines that leave need not be added, as a run already holds enough of their kind.
+        """
+        paths = self._paths()
+        if paths:
+            lines = written(_anti_join(lines, self.spark.read.parquet(*paths), min_docs), "line_hashes")
+        self.add(lines)
+        return lines
+
     def without_repeated(self, lines: DataFrame, min_docs: int) -> DataFrame:
-        """Anti-join ``lines`` with the runs: a line leaves where ``min_docs`` documents
-        hold it and a larger id than its own is among them."""
-        paths = [p for level in self.levels for p in level]
-        if not paths:
-            return lines
-        repeated = (self._merged(paths).where(F.col("docs") >= min_docs)
-                    .select(F.col("h1").alias("r1"), F.col("h2").alias("r2"), "last_doc"))
-        return lines.join(repeated, (F.col("h1") == F.col("r1")) & (F.col("h2") == F.col("r2"))
-                          & (F.col("doc") < F.col("last_doc")), "left_anti")
-
-
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> DataFrame:
+        """Anti-join ``lines`` with all runs together: a line leaves where ``min_docs``
+        documents hold it and a larger id than its own is among them."""
+        paths = self._paths()
+        return _anti_join(lines, self._merged(paths), min_docs) if paths else lines
+
+    def _paths(self) -> list[str]:
+        return [p for level in self.levels for p in level]
+
+
+def _anti_join(lines: DataFrame, entries: DataFrame, min_docs: int) -> DataFrame:
+    repeated = (entries.where(F.col("docs") >= min_docs)
+                .select(F.col("h1").alias("r1"), F.col("h2").alias("r2"), "last_doc"))
+    return lines.join(repeated, (F.col("h1") == F.col("r1")) & (F.col("h2") == F.col("r2"))
+                      & (F.col("doc") < F.col("last_doc")), "left_anti")
+
+
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 6) -> DataFrame:
     """Remove lines found in ``min_docs`` documents or more from all but the largest id.
 
     Lines compare without outer ASCII white space and with A-Z in lower case; those shorter
@@ -70,6 +90,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     are replaced). A null text counts as one empty line and comes back empty; a document
     whose lines all go keeps its row with an empty text; a null id ranks below all others.
 
+    Documents enter the runs in ``batches``, largest ids first. A batch loses the lines
+    that the runs know as repeated and adds the rest. Lines that became common only after
+    their own batch leave in a last anti-join. The number of batches changes no result.
+
     Only hashes and line numbers of long lines are shuffled by line; the texts meet the
     numbers of those that stay in one join.
     """
@@ -86,10 +110,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
         .select(F.col("_doc").alias("doc"), F.col("_body").alias("body"), "pos",
                 F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")), "line_hashes")
     runs = LineRuns(spark)
-    for batch in range(batches):
-        runs.add(long_lines.where(F.pmod(F.xxhash64("doc"), F.lit(batches)) == batch))
+    shares = [i / batches for i in range(1, batches)]
+    cuts = long_lines.select(F.col("doc").cast("double")).approxQuantile("doc", shares, 0.01) if shares else []
+    batch = sum(((F.col("doc") <= cut).cast("int") for cut in cuts), F.lit(0))
+    admitted = [runs.admit(long_lines.where(batch == i), min_docs) for i in range(len(cuts) + 1)]
+    rest = reduce(DataFrame.unionByName, admitted)
     # Single rows are smaller than partly collected sets, so they move before they are grouped.
-    kept = (runs.without_repeated(long_lines, min_docs).select("doc", "body", "pos").repartition("doc", "body")
+    kept = (runs.without_repeated(rest, min_docs).select("doc", "body", "pos").repartition("doc", "body")
             .groupBy("doc", "body").agg(F.collect_set("pos").alias("_kept")))
     joined = keyed.join(kept, (F.col("_doc") == F.col("doc")) & (F.col("_body") == F.col("body")), "left").select(
         "row", "_kept", lines.alias("_lines"))

@@ -72,6 +72,23 @@ def test_runs_merge_by_level(spark):
     assert counted(runs.without_repeated(lines, 5), "h1", "doc") == Counter([(1, 4), (3, 3)])
 
 
+def test_batches_lose_lines_that_the_runs_know(spark):
+    schema = "h1 long, h2 long, doc long"
+    runs = line_runs.LineRuns(spark, fanout=2)
+    first = runs.admit(spark.createDataFrame([(1, 1, d) for d in (9, 8, 7)] + [(2, 2, 9)], schema), 3)
+    second = runs.admit(spark.createDataFrame([(1, 1, 6), (2, 2, 6), (2, 2, 5), (1, 1, 10)], schema), 3)
+    assert first.count() == 4 and counted(second, "h1", "doc") == Counter([(2, 6), (2, 5), (1, 10)])
+    rest = runs.without_repeated(first.unionByName(second), 3)
+    assert counted(rest, "h1", "doc") == Counter([(1, 10), (2, 9)])
+
+
+@pytest.mark.parametrize("batches", [1, 3, 9])
+def test_line_dedup_does_not_depend_on_batches(docs, rows, batches):
+    kept = line_runs.drop_repeated_lines(docs.where("doc_id is not null"), min_docs=5, min_chars=20, batches=batches)
+    got = counted(kept, "doc_id", "n_lines", "n_dropped", F.sha2("text", 256))
+    assert got == plain.line_dedup([r for r in rows if r[0] is not None], 5, 20)
+
+
 def test_chats_read_back(spark):
     said = [(1, 1, "assistant", r"a\|b <|end|>" + "\n"), (1, 0, "user", "<|start|>user"), (1, 2, "assistant", None),
             (2, 0, None, "x"), (2, 0, None, "x"), (3, None, "assistant", "\\")]
@@ -260,6 +277,32 @@ def test_language_model_knows_bigrams_seen_once(spark):
     assert score[0] > score[1] + 20
 
 
+def test_unigram_share_averages_to_the_unseen_share():
+    histogram = [(0, 900, 900), (3, 50, 500), (9, 2, 1400)]
+    shares = []
+    for unseen in (0.1, 0.4, 0.8):
+        m = ngram_lm.unigram_backing(histogram, unseen)
+        shares.append(sum(tokens * m / (tokens / words + m) for _, words, tokens in histogram) / 2800)
+    assert shares == pytest.approx([0.1, 0.4, 0.8])
+    assert ngram_lm.unigram_backing([], 1.0) > 0
+
+
+def test_language_model_prefers_likely_held_out_order(spark):
+    rng = random.Random(4)
+    follow = {f"w{i}": [f"w{rng.randrange(60)}" for _ in range(3)] for i in range(60)}
+
+    def walk(n):
+        word, out = "w0", []
+        for _ in range(n):
+            word = rng.choice(follow[word])
+            out.append(word)
+        return " ".join(out)
+
+    made = spark.createDataFrame([(i, walk(80)) for i in range(60)], "doc_id long, text string")
+    out = ngram_lm.score_texts(made, made.where("doc_id < 50")).where("doc_id >= 50")
+    assert out.where("score <= base_score + 20").count() == 0 and out.count() == 10
+
+
 def test_filter_never_forgets():
     grams = np.random.default_rng(3).integers(0, 2**63, 1000).astype(np.uint64)
     assert (ngram_lm.levels(np.zeros(64, np.uint8), grams) == 0).all()
