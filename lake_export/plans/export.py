@@ -12,9 +12,12 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import catalog
 from ..functions.days import day_key_text
@@ -51,6 +54,7 @@ class ExportResult:
     min_key: str | None
     max_key: str | None
     manifest: tuple
+    line_breaks: bool = True
 
 
 def run_folder(target: ExportTarget, window: TimeWindow | None, file_name: str, run_id: str) -> str:
@@ -60,6 +64,12 @@ def run_folder(target: ExportTarget, window: TimeWindow | None, file_name: str,
             f"{span}_{file_name.replace('/', '_')}_{run_id}/csv")
 
 
+def _holds_line_breaks(df: DataFrame) -> Column:
+    """Aggregate that is true when a text value of ``df`` holds a line break."""
+    texts = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return F.bool_or(reduce(or_, [c.contains("\n") | c.contains("\r") for c in texts], F.lit(False)))
+
+
 def export_window(df: DataFrame, window: TimeWindow | None, replace_key: str | None,
                   target: ExportTarget, *, file_name: str, source_path: str,
                   run_id: str | None = None, key_format: str | None = None,
@@ -80,17 +90,18 @@ def export_window(df: DataFrame, window: TimeWindow | None, replace_key: str | N
     # The ledger's counts are taken behind the shuffle into the writer: a map stage that runs
     # again after a lost executor would count its rows twice.
     gathered = (lambda df: df.repartition(1)) if single_file and not staged else (lambda df: df)
+    breaks = _holds_line_breaks(df).alias("breaks")
     scanned = df.observe(before, F.count(F.lit(1)).alias("n"))
     if window is not None and replace_key is not None:
         key_type = df.schema[replace_key].dataType
         exported = scans.filter_window(scanned, window, replace_key, key_format=key_format)
         key_text = day_key_text(replace_key, key_type, key_format)
         exported = gathered(exported).observe(after, F.count(F.lit(1)).alias("n"),
-                                    F.min(key_text).alias("lo"), F.max(key_text).alias("hi"))
+                                    F.min(key_text).alias("lo"), F.max(key_text).alias("hi"), breaks)
     else:
         exported = gathered(scanned).observe(after, F.count(F.lit(1)).alias("n"),
                                    F.lit(None).cast("string").alias("lo"),
-                                   F.lit(None).cast("string").alias("hi"))
+                                   F.lit(None).cast("string").alias("hi"), breaks)
     folder = run_folder(target, window, file_name, run_id)
     if single_file:
         csv_file = files.write_single_csv(exported, folder, csv_dialect, staged=staged, gathered=not staged)
@@ -105,7 +116,7 @@ def export_window(df: DataFrame, window: TimeWindow | None, replace_key: str | N
         destination_path=folder, row_count=a["n"], min_key=a["lo"], max_key=a["hi"],
         request_id=request_id)
     manifest.append_manifest(spark, target.ledger_path, [row])
-    return ExportResult(folder, csv_file, int(b["n"]), int(a["n"]), a["lo"], a["hi"], row)
+    return ExportResult(folder, csv_file, int(b["n"]), int(a["n"]), a["lo"], a["hi"], row, bool(a["breaks"]))
 
 
 def export_dataset(spark: SparkSession, root: str, name: str, window: TimeWindow | None,
@@ -151,5 +162,11 @@ def export_presets(spark: SparkSession, root: str, names: list[str], window: Tim
 
 
 def exported_rows(spark: SparkSession, result: ExportResult, schema, csv_dialect: str) -> DataFrame:
-    """The rows of an export, read back from its single CSV file with the source schema."""
-    return files.read_csv(spark, result.folder, schema, csv_dialect, require_single=True)
+    """The rows of an export, read back from its single CSV file with the source schema.
+
+    Several tasks share the file if each row is one line of it. In a single column, blank
+    lines may be values, so one task reads it.
+    """
+    names = schema.fieldNames()
+    whole = result.line_breaks or len(names) == 1 or any("\n" in n or "\r" in n for n in names)
+    return files.read_csv(spark, result.folder, schema, csv_dialect, require_single=True, multiLine=str(whole).lower())

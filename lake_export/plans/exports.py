@@ -72,7 +72,7 @@ def export_train_sales_columns(spark: SparkSession, root: str) -> DataFrame:
     source = scans.project_columns(scans.read_spec(spark, root, spec), TRAIN_SALES_COLUMNS)
     target = ExportTarget(run_dir(spark, "export_train_sales"), "finance", "train_sales")
     result = export_window(source, None, None, target, file_name=spec.export_name,
-                           source_path=catalog.dataset_path(root, spec), csv_dialect="lossless")
+                           source_path=catalog.dataset_path(root, spec), csv_dialect="lossless", staged=True)
     return exported_rows(spark, result, source.schema, "lossless")
 
 

@@ -132,7 +132,8 @@ def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "
 
     With ``staged`` the rows are first written as Parquet in parallel to a fresh
     sibling folder, and the single CSV is written from that copy, so a retried writer
-    task re-reads the staged files instead of recomputing ``df``; the staging folder
+    task re-reads the staged files instead of recomputing ``df``, and the one task that
+    sees all rows reads them well compressed; the staging folder
     is removed once the CSV is in place. ``gathered`` says that ``df`` has a single
     partition already, so no further shuffle is needed. Raises when the folder does not hold exactly
     one CSV file afterwards.
@@ -140,9 +141,9 @@ def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "
     spark = df.sparkSession
     if staged:
         staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex}"
-        write_parquet(df, staging)
+        df.write.option("compression", "zstd").parquet(staging)
         try:
-            write_csv(spark.read.schema(df.schema).parquet(staging), path, csv_dialect, single_file=True)
+            write_csv(spark.read.schema(df.schema).parquet(staging).coalesce(1), path, csv_dialect, single_file=False)
         finally:
             delete_own_folder(spark, staging)
     else:
@@ -155,11 +156,15 @@ def write_single_csv(df: DataFrame, path: str, csv_dialect: str | CsvDialect = "
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType,
              csv_dialect: str | CsvDialect = "default", require_single: bool = False, **options: str) -> DataFrame:
-    """Read exported CSV folders or files back with a declared schema; ``options`` add to the dialect's."""
+    """Read exported CSV folders or files back with a declared schema; ``options`` add to the dialect's.
+
+    One task reads a whole file, since values may hold line breaks. ``multiLine="false"`` lets
+    Spark split files whose values hold none.
+    """
     if require_single:
         files = csv_files(spark, path)
         if len(files) != 1:
             raise RuntimeError(f"expected one CSV file in {path}, found {len(files)}")
     d = dialect(csv_dialect)
-    rows = spark.read.schema(schema).options(**d.read_options, **options).csv(path)
+    rows = spark.read.schema(schema).options(**{**d.read_options, **options}).csv(path)
     return _change_text(rows, lambda c: F.regexp_replace(c, r"^\\", "")) if d is LOSSLESS else rows

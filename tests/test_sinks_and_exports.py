@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lake_export.functions.window import TimeWindow
 from lake_export.plans import aging, exports, payments
-from lake_export.plans.export import ExportTarget, export_window
+from lake_export.plans.export import ExportTarget, export_window, exported_rows
 from lake_export.session import run_dir
 from lake_export.sinks import files, manifest
 
@@ -248,3 +248,21 @@ def test_quarantine_keeps_readable_rows(spark, sf):
     bad = quarantine_unparseable_times(spark, sf, path, datasets=("invoices",)).count()
     readable = spark.read.parquet(f"{path}/readable/invoices").count()
     assert readable + bad == spark.read.parquet(f"{sf}/invoices.parquet").count()
+
+
+def test_exports_without_line_breaks_are_read_in_parallel(spark):
+    schema = "id long, note string"
+    plain = [(i, [None, "", " a,\"b\" ", "\\N"][i % 4]) for i in range(20_000)]
+    size = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "65536")
+    try:
+        for rows, split in ((plain, True), ([*plain, (-1, "two\nlines"), (-2, "two\rlines")], False)):
+            df = spark.createDataFrame(rows, schema)
+            target = ExportTarget(run_dir(spark, "test_split"), "s", "t")
+            result = export_window(df, None, None, target, file_name="f", source_path="p", csv_dialect="lossless", staged=split)
+            back = exported_rows(spark, result, df.schema, "lossless")
+            assert (back.rdd.getNumPartitions() > 1) == split
+            assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(rows, key=lambda r: r[0])
+    finally:
+        spark.conf.set(size, usual)
