@@ -1,6 +1,7 @@
 """Load exported ranges into destination tables, by what the manifest ledger says of them.
 
-Each ledger row names an export's files, its range of days and the column whose days it replaces. A load
+Each ledger row names an export's files, its range of days and the column whose days it replaces. Exports
+that name the same day share its files, so a day is written once however many ask for it. A load
 removes the table's rows on those days and adds the export's, so ranges that overlap or repeat never
 double rows, and loading again changes nothing. All exports of a table are loaded together: where ranges
 overlap, each day comes from one of them, so every day is read into the table once.
@@ -18,7 +19,7 @@ from ..session import broadcast_if_small, run_dir
 from ..sinks import files, manifest
 from ..sinks.tables import NO_VALUE, PartitionedTable
 from ..sources import scans
-from .batch import ANY_DAY, key_day, run_request_batch
+from .batch import ANY_DAY, BY_DAY, EXPORT_DAY, EXPORT_RUN, key_day, run_request_batch
 from .common import table
 
 #: The destination tables' partition column: the day a row's day key names, as compact text.
@@ -31,16 +32,16 @@ def destination(spark: SparkSession, name: str, schema: T.StructType, folder: st
 
 
 def _winners(entries: DataFrame) -> DataFrame:
-    """(request_id, day) for every day that the entries cover: its latest request's export."""
+    """(day, destination_path) for every day that the entries cover: its latest request's export."""
     days = day_sequence(utc_date(F.col("range_start")), utc_date(F.col("range_end")))
     days = F.when(F.col("replace_key").isNull(), F.array(F.lit(ANY_DAY))).otherwise(days)
-    return (entries.select("request_id", F.explode(days).alias("_day")).groupBy("_day")
-            .agg(F.max("request_id").alias("request_id")))
+    return (entries.select("request_id", "destination_path", F.explode(days).alias("_day")).groupBy("_day")
+            .agg(F.max_by("destination_path", "request_id").alias("destination_path")))
 
 
 def load_exports(spark: SparkSession, target: PartitionedTable, entries: DataFrame, exported: T.StructType,
                  day_key: str | None, key_format: str | None = None, csv_dialect: str = "lossless") -> None:
-    """Load the exports that ``entries`` (ledger rows of one table, made by one batch) describe.
+    """Load the exports that ``entries`` (ledger rows of one table, from batches laid out ``BY_DAY``) describe.
 
     ``exported`` is the schema of the files and ``day_key`` the column whose day partitions the table
     (None for a table without days, which every export replaces whole). Exports that replace days
@@ -64,13 +65,13 @@ def _load_by(spark, target, entries, key, exported, day_key, key_format, csv_dia
         return key_day(column, exported[column].dataType, key_format if column == day_key else None)
 
     winners = _winners(entries).cache()
-    used = entries.join(winners.select("request_id").distinct(), "request_id", "left_semi")
-    paths = sorted(r[0] for r in used.select("destination_path").distinct().collect())
+    paths = sorted(r[0] for r in winners.select("destination_path").distinct().collect())
     if not paths:
         return
-    stored = T.StructType([*exported.fields, T.StructField("request_id", T.LongType())])
+    stored = T.StructType([*exported.fields, T.StructField(EXPORT_RUN, T.StringType()), T.StructField(EXPORT_DAY, T.DateType())])
+    chosen = winners.select(F.substring_index("destination_path", f"{EXPORT_RUN}=", -1).alias(EXPORT_RUN), F.col("_day").alias(EXPORT_DAY))
     rows = (files.read_csv(spark, paths, stored, csv_dialect, basePath=paths[0].rpartition("/")[0])
-            .withColumn("_day", day(key)).join(broadcast_if_small(winners), ["request_id", "_day"]).drop("request_id", "_day"))
+            .join(broadcast_if_small(chosen), [EXPORT_RUN, EXPORT_DAY]).drop(EXPORT_RUN, EXPORT_DAY))
     rows = rows.withColumn(LOAD_DAY, day_key_text(day_key, exported[day_key].dataType, key_format) if day_key
                            else F.lit(None).cast("string"))
     covered = winners.select("_day").distinct()
@@ -95,7 +96,7 @@ def load_requested_exports(spark: SparkSession, root: str, requests: DataFrame,
 
     Returns the tables by dataset preset. They lie under ``<dest>/_tables``.
     """
-    run_request_batch(spark, root, requests, dest, csv_dialect="lossless")
+    run_request_batch(spark, root, requests, dest, csv_dialect="lossless", layout=BY_DAY)
     ledger = manifest.read_manifest(spark, f"{dest}/_manifest").cache()
     presets = {t: name for name, t in catalog.TABLE_NAMES.items()}
     run = dest.rstrip("/").rpartition("/")[2]

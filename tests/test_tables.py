@@ -125,3 +125,18 @@ def test_a_load_replaces_what_the_source_has_changed(spark, sf):
         spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{root}-later/{name}.parquet")
     table = loads.load_requested_exports(spark, f"{root}-later", ask(2, "2024-01-04", "2024-01-05"), dest)["payment_fees"]
     assert loaded({"": table})[""] == Counter(tuple(r) for r in changed.collect())
+
+
+def test_requests_for_the_same_days_share_exported_files(spark, sf):
+    """Made-up requests: twenty for the same week write no more than one does."""
+    ask = lambda n: spark.createDataFrame(
+        [(i, "payments", "2024-01-03T00:00:00Z", "2024-01-09T00:00:00Z", "created_at_date", None) for i in range(n)],
+        "request_id long, source_name string, start_date string, end_date string, partition_key string, run_id string")
+    lines = []
+    for n in (1, 20):
+        dest = run_dir(spark, "test_shared_days")
+        table = loads.load_requested_exports(spark, sf, ask(n), dest)["payments"]
+        ledger = manifest.read_manifest(spark, f"{dest}/_manifest").collect()
+        assert len(ledger) == n and {r["row_count"] for r in ledger} == {table.read(spark).count()}
+        lines.append(sum(len(p.read_text().splitlines()) - 1 for p in Path(dest.removeprefix("file:")).rglob("*.csv")))
+    assert lines[0] == lines[1] == table.read(spark).count()
