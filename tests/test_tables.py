@@ -140,3 +140,26 @@ def test_requests_for_the_same_days_share_exported_files(spark, sf):
         assert len(ledger) == n and {r["row_count"] for r in ledger} == {table.read(spark).count()}
         lines.append(sum(len(p.read_text().splitlines()) - 1 for p in Path(dest.removeprefix("file:")).rglob("*.csv")))
     assert lines[0] == lines[1] == table.read(spark).count()
+
+
+def test_large_tables_are_not_rewritten_for_every_batch(spark):
+    """Made-up changes all over the keys, in forty batches: rows are written a few times, not once per batch."""
+    rng = random.Random(5)
+    schema = "id long, seq int, payload string"
+    table = state_table(spark, "rarely_rewritten", spark.createDataFrame([], schema).schema, run_dir(spark, "test_recent"))
+    best, written = {}, []
+    write = table.write
+    table.write = lambda rows: [folders := write(rows), written.extend(
+        spark.read.parquet(f).count() for f in folders.values())][0]
+    for b in range(40):
+        rows = [(k, rng.randint(1, 9) if rng.random() < 0.9 else None, f"v{b}-{k}") for k in [*rng.sample(range(-400, 400), 30), None]]
+        won = {k for k, seq, _ in rows if k not in best or (seq or 0) > (best[k][1] or 0)}
+        assert merge_changes(table, spark.createDataFrame(rows + rows[:3], schema), "id", "seq", bucket_width=300, outright=20) == len(won)
+        best |= {r[0]: r for r in rows if r[0] in won}
+        if b % 13 == 12:
+            assert sorted(map(str, read_current(spark, table).collect())) == sorted(
+                map(str, spark.createDataFrame(list(best.values()), schema).collect()))
+            before = files_of(table.read(spark))
+            assert merge_changes(table, spark.createDataFrame(rows, schema), "id", "seq", bucket_width=300, outright=20) == 0
+            assert files_of(table.read(spark)) == before
+    assert sum(written) < 5 * 40 * 31
