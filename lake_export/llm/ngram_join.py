@@ -32,6 +32,8 @@ BLOCK_DOCS, BLOCK_GRAMS = 1000, 2_000_000
 COLUMNS = 4096
 #: The lowest similarity at which equal parts hold several n-grams.
 PARTS_FROM = 86
+#: Ranges of n-gram hashes in which common n-grams are counted, and the bits below a range's number.
+GRAM_RANGES, RANGE_SHIFT = 1 << 22, np.uint64(42)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,27 +73,38 @@ def front_grams(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarr
     bit of a returned value marks a common n-gram: numeric order is that common order.
     """
     count = len(grams) - -(-percent * len(grams) // 100) + 1
-    placed = grams >> np.uint64(1)
-    if len(common) and len(grams):
-        places = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        placed |= (common[places] == grams).astype(np.uint64) << np.uint64(63)
+    placed = grams >> np.uint64(1) | common[grams >> RANGE_SHIFT].astype(np.uint64) << np.uint64(63)
     return np.sort(placed)[:count]
 
 
-def common_grams(docs: DataFrame, n: int, sample: int = 10_000, most: int = 1_000_000) -> np.ndarray:
-    """N-grams that many texts hold, as far as about ``sample`` texts tell; at most ``most``.
+def common_grams(docs: DataFrame, n: int, one_in: int = 2500) -> np.ndarray:
+    """Marks the hash ranges of n-grams that four texts hold, and at least one text in ``one_in``.
 
-    They only decide an order. A missing one costs time, never a link.
+    All n-grams of all texts are counted, in ``GRAM_RANGES`` equal ranges of their hashes, so a
+    table of fixed size holds the counts. What a range holds on average is not counted against it.
+    The marks only decide an order: a rare n-gram in a marked range costs time, never a link.
     """
-    every = max(1, docs.count() // sample)
-
-    @F.arrow_udf("array<long>")
-    def grams(text: pa.Array) -> pa.Array:
-        return pa.array([gram_set(t, n).view(np.int64) for part in slices(text) for t in part], pa.list_(pa.int64()))
-
-    found = (docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select(F.explode(grams("text")).alias("gram")).groupBy("gram").count().where(F.col("count") >= 4)
-             .orderBy(F.desc("count"), "gram").limit(most).toPandas())
-    return np.sort(found["gram"].to_numpy(np.int64).view(np.uint64))
+    least = max(4, -(-docs.count() // one_in))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(GRAM_RANGES, np.int64)
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                found = np.concatenate([gram_set(t, n) for t in part])
+                counts += np.bincount((found >> RANGE_SHIFT).astype(np.int64), minlength=GRAM_RANGES)
+        pieces = [piece.tobytes() for piece in np.split(counts, 256)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "counts"])
+
+    def mark(group: pd.DataFrame) -> pd.DataFrame:
+        counts = sum(np.frombuffer(c, np.int64) for c in group["counts"])
+        marks = np.packbits(counts >= least + int(counts.mean())).tobytes()
+        return pd.DataFrame({"piece": group["piece"].iloc[:1], "marks": [marks]})
+
+    marked = docs.select("text").mapInArrow(count, "piece int, counts binary").groupBy("piece").applyInPandas(mark, "piece int, marks binary")
+    common = np.zeros((256, GRAM_RANGES // 256), bool)
+    for piece, marks in marked.collect():
+        common[piece] = np.unpackbits(np.frombuffer(marks, np.uint8))
+    return common.ravel()
 
 
 def part_hashes(grams: np.ndarray, percent: int) -> np.ndarray:

@@ -306,3 +306,11 @@ def test_language_model_prefers_likely_held_out_order(spark):
 def test_filter_never_forgets():
     grams = np.random.default_rng(3).integers(0, 2**63, 1000).astype(np.uint64)
     assert (ngram_lm.levels(np.zeros(64, np.uint8), grams) == 0).all()
+
+
+def test_common_grams_are_counted_over_all_texts(spark):
+    """Made-up texts: a phrase is common from the twelfth of 30,000 texts on, wherever these are."""
+    texts = ["alpha beta gamma"] * 12 + ["delta epsilon zeta"] * 11 + [f"a{i} b{i} c{i}" for i in range(29_977)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = ngram_join.common_grams(docs, 3)
+    assert np.flatnonzero(found).tolist() == (ngram_join.gram_set(b"alpha beta gamma", 3) >> np.uint64(42)).tolist()
