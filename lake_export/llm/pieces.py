@@ -6,14 +6,16 @@ import math
 import re
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import slices
+from .texts import slices, spans
 
 #: Marks a space inside pieces (U+2581).
 MARK = "▁".encode()
@@ -321,6 +323,26 @@ def decode_ids(ids: list[int], pieces: Pieces) -> str:
     return b"".join(map(pieces.texts.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
 
 
+def encode_batches(batches: Iterator[pa.Array], pieces: Pieces) -> Iterator[pa.Array]:
+    """Ids of all texts in ``batches``, given out slice by slice, so that only one slice's ids are held at a time."""
+    known: dict[bytes, bytes] = {}
+    for batch in batches:
+        for texts in slices(batch):
+            found = encode_texts(texts, pieces, known)
+            ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+
+
+def decode_batches(batches: Iterator[pa.Array], pieces: Pieces) -> Iterator[pa.Array]:
+    """Texts of all lists of ids in ``batches``, given out slice by slice; null lists give null."""
+    for batch in batches:
+        sizes = 4 * pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        for start, stop in spans(sizes):
+            rows = (batch.slice(i, 1) for i in range(start, stop))
+            yield pa.array([None if row.null_count else decode_ids(row.flatten().to_numpy().tolist(), pieces)
+                            for row in rows], pa.string())
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``piece_ids`` (array<int>): each whole text in the pieces of a SentencePiece model.
 
@@ -330,14 +352,10 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     column named ``piece_ids`` is replaced. Only the driver reads ``model_file``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
-    known: dict[bytes, bytes] = {}
 
     @F.arrow_udf("array<int>")
-    def ids(text: pa.Array) -> pa.Array:
-        found = [x for part in slices(text) for x in encode_texts(part, shared.value, known)]
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-        flat = np.concatenate([np.empty(0, np.int32), *found])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_batches(texts, shared.value)
 
     return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), ids("text")))
 
@@ -347,9 +365,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_file))
 
     @F.arrow_udf("string")
-    def text(ids: pa.Array) -> pa.Array:
-        rows = (ids.slice(i, 1) for i in range(len(ids)))
-        return pa.array([None if row.null_count else decode_ids(row.flatten().to_numpy().tolist(), shared.value)
-                         for row in rows], pa.string())
+    def text(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return decode_batches(ids, shared.value)
 
     return encoded.withColumn("decoded", text("piece_ids"))

@@ -52,13 +52,19 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[bytes]]:
-    """Cut an Arrow text column into lists of about ``size`` bytes; null texts become empty."""
-    column = column.cast(pa.binary())
-    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+def spans(sizes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """First and last (excluded) row of successive runs of rows whose ``sizes`` add up to about ``size``."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
-    while start < len(column):
+    while start < len(ends):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
-        yield [t or b"" for t in column.slice(start, stop - start).to_pylist()]
+        yield start, stop
         start = stop
+
+
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """Cut an Arrow text column into lists of about ``size`` bytes; null texts become empty."""
+    column = column.cast(pa.binary())
+    for start, stop in spans(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), size):
+        yield [t or b"" for t in column.slice(start, stop - start).to_pylist()]

@@ -10,12 +10,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lake_export.llm import (chat, decontamination, line_runs, ngram_join, ngram_lm, pieces, quality_model,
                              quality_rules, secret_findings, sharding)
 from lake_export.llm.components import components
+from lake_export.llm.texts import SLICE_BYTES
 
 from . import plain
 
@@ -239,6 +241,16 @@ def test_pieces_like_the_library(docs, empty):
     assert pieces.encode(empty, path).count() == 0
 
 
+def test_pieces_are_given_out_in_slices():
+    own = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [None, "", *[f"text {i} " * (SLICE_BYTES // 25) for i in range(6)]]
+    encoded = list(pieces.encode_batches(iter([pa.array([], pa.string()), pa.array(texts)]), own))
+    assert len(encoded) > 1 and sum(map(len, encoded)) == len(texts)
+    decoded = list(pieces.decode_batches(iter([pa.concat_arrays(encoded), pa.array([None], pa.list_(pa.int32()))]), own))
+    assert [t for batch in decoded for t in batch.to_pylist()] == ["", *texts[1:], None]
+    assert max(sum(map(len, batch.drop_null().to_pylist())) for batch in decoded) <= SLICE_BYTES
+
+
 @pytest.mark.parametrize("text", ["random letters", "characters", "x" * 9000, "=" * 9000, "ab" * 5000, "\U0001f600é" * 2000])
 def test_long_words_are_split_like_short_ones(text):
     own = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
