load_exported_ranges: count exported days while writing them, look up the ledger once

Symptom: loading exported ranges read every dataset twice, once to export it and once more to count its rows for the manifest, and asked the ledger for the same days four times per table.
Evidence: over 0.01 GB it read 597,480 rows in 278 jobs and 2,280 tasks; over 0.08 GB the run was stopped at 3,238 MB of an executor's memory.
Fix: exports by day count their rows per day in the pass that writes them, and a load fetches the day-to-file list once, one row per day.
Effect: at 1 GB of input CPU 1690 -> 1406 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.89 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5035 -> 3742 s, shuffle 10.44 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 29.60 -> 29.45 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1538 -> 1571 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.91 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import catalog
-from ..functions.days import COMPACT, day_key_text, day_sequence, utc_date
+from ..functions.days import day_key_text, day_sequence, utc_date
 from ..session import broadcast_if_small, run_dir
 from ..sinks import files, manifest
 from ..sinks.tables import NO_VALUE, PartitionedTable
@@ -64,22 +64,23 @@ def _load_by(spark, target, entries, key, exported, day_key, key_format, csv_dia
             return F.lit(ANY_DAY)
         return key_day(column, exported[column].dataType, key_format if column == day_key else None)
 
-    winners = _winners(entries).cache()
-    paths = sorted(r[0] for r in winners.select("destination_path").distinct().collect())
+    winners = _winners(entries).collect()  # one row per day
+    paths = sorted({r["destination_path"] for r in winners})
     if not paths:
         return
     stored = T.StructType([*exported.fields, T.StructField(EXPORT_RUN, T.StringType()), T.StructField(EXPORT_DAY, T.DateType())])
-    chosen = winners.select(F.substring_index("destination_path", f"{EXPORT_RUN}=", -1).alias(EXPORT_RUN), F.col("_day").alias(EXPORT_DAY))
+    chosen = spark.createDataFrame([(r["destination_path"].rpartition(f"{EXPORT_RUN}=")[2], r["_day"]) for r in winners],
+                                   f"{EXPORT_RUN} string, {EXPORT_DAY} date")
     rows = (files.read_csv(spark, paths, stored, csv_dialect, basePath=paths[0].rpartition("/")[0])
             .join(broadcast_if_small(chosen), [EXPORT_RUN, EXPORT_DAY]).drop(EXPORT_RUN, EXPORT_DAY))
     rows = rows.withColumn(LOAD_DAY, day_key_text(day_key, exported[day_key].dataType, key_format) if day_key
                            else F.lit(None).cast("string"))
-    covered = winners.select("_day").distinct()
     if key == day_key:
-        emptied = ([r[0] for r in covered.select(F.date_format("_day", COMPACT)).collect()] if key else [NO_VALUE])
+        emptied = [r["_day"].isoformat().replace("-", "") for r in winners] if key else [NO_VALUE]
         target.put(spark, target.write(rows), emptied)
     else:
         # Partitions that lose or gain rows are written anew, with the rows that stay.
+        covered = chosen.select(F.col(EXPORT_DAY).alias("_day"))
         held = target.read(spark).withColumn("_day", day(key))
         rows = rows.cache()
         lost = held.join(broadcast_if_small(covered), "_day", "left_semi").select(LOAD_DAY)
@@ -88,7 +89,6 @@ def _load_by(spark, target, entries, key, exported, day_key, key_format, csv_dia
         stays = stays.join(broadcast_if_small(covered), "_day", "left_anti").drop("_day")
         target.put(spark, target.write(stays.unionByName(rows)), [d or NO_VALUE for d in touched])
         rows.unpersist()
-    winners.unpersist()
 
 
 def load_requested_exports(spark: SparkSession, root: str, requests: DataFrame, dest: str) -> dict[str, PartitionedTable]:
