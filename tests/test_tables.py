@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lake_export import catalog
-from lake_export.operators.upsert import merge_changes, read_current, state_table
+from lake_export.operators.upsert import BUCKET, merge_changes, read_current, state_table
 from lake_export.plans import loads, payments
 from lake_export.session import run_dir
 from lake_export.sinks import manifest
@@ -163,3 +163,29 @@ def test_large_tables_are_not_rewritten_for_every_batch(spark):
             assert merge_changes(table, spark.createDataFrame(rows, schema), "id", "seq", bucket_width=300, outright=20) == 0
             assert files_of(table.read(spark)) == before
     assert sum(written) < 5 * 40 * 31
+
+
+def test_merged_rows_are_counted_once_until_recent_changes_join_them(spark, monkeypatch):
+    """Made-up changes with a NULL key and sequence: later batches find the row counts with the table."""
+    frame = lambda rows: spark.createDataFrame(rows, "id long, seq int, payload string")
+    table = state_table(spark, "counted_state", frame([]).schema, run_dir(spark, "test_counted"))
+    merge = lambda rows: merge_changes(table, frame(rows), "id", "seq", bucket_width=30, outright=5)
+    assert merge([]) == 0 and merge([(i, 1, "old") for i in range(100)] + [(None, None, "none")]) == 101
+
+    counted, kind = [], type(frame([]))
+    agg = kind.agg
+
+    def watched(df, *columns):
+        if BUCKET in df.columns:
+            counted.append(df)
+        return agg(df, *columns)
+
+    monkeypatch.setattr(kind, "agg", watched)
+    for b in range(6):
+        assert merge([(i, b + 2, f"new{b}") for i in range(b, b + 10)] + [(None, None, "late")]) == 10
+    assert len(counted) == 1
+    state = {r["id"]: r["payload"] for r in read_current(spark, table).collect()}
+    assert len(state) == 101 and [state[k] for k in (3, 14, 15, None)] == ["new3", "new5", "old", "none"]
+    for b in range(6, 12):  # the eleventh batch makes the recent changes as many as the merged rows
+        assert merge([(i, b + 2, f"new{b}") for i in range(b, b + 10)]) == 10
+    assert len(counted) == 2 and read_current(spark, table).count() == 101
